@@ -430,3 +430,211 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_running_play_counts": _STREAM + _ALBUM_PLAY_COUNTS,
     "play_count_stream_restart": _STREAM + _ALBUM_PLAY_COUNTS,
 }
+
+
+_NONBLANK = f"regexp_matches({{c}}, '{_WS}')"
+
+
+def _nonblank(c: str) -> str:
+    return _NONBLANK.format(c=c)
+
+
+_LEVEL = """CASE
+      WHEN trunc(play_time_s / 60) BETWEEN 1 AND 5 THEN '0_5'
+      WHEN trunc(play_time_s / 60) BETWEEN 11 AND 20 THEN '10_20'
+      WHEN trunc(play_time_s / 60) BETWEEN 21 AND 30 THEN '20_30'
+      WHEN trunc(play_time_s / 60) > 30 THEN '30_plus' END"""
+
+_EVENT_TAGS = f"""
+, interest AS (
+  SELECT row_key, device_id, 'interested_album_id' || album_id AS tag FROM typed
+    WHERE {_nonblank('album_id')}
+  UNION ALL
+  SELECT row_key, device_id, 'interested_anchor_id' || anchor_id FROM typed
+    WHERE {_nonblank('anchor_id')}
+), duration AS (
+  SELECT row_key, device_id, 'interested_program_time_level_' || {_LEVEL} AS tag
+  FROM typed WHERE {_LEVEL} IS NOT NULL
+), area AS (
+  SELECT row_key, device_id, 'area_' || country || '_' || coalesce(province, 'unknown') || '_'
+    || coalesce(city, 'unknown') AS tag
+  FROM typed WHERE {_nonblank('country')}
+), device AS (
+  SELECT DISTINCT row_key, device_id, 'device_' || v AS tag FROM (
+    SELECT row_key, device_id, unnest([device_id, os_name, model_num]) AS v FROM typed
+  ) WHERE {_nonblank('v')}
+)
+"""
+
+
+def _profiles_from(source: str, start: str) -> str:
+    return f"""
+, win AS (SELECT * FROM {source}
+          WHERE event_date >= DATE '{start}' AND event_date < DATE '{start}' + 7),
+wtags AS (
+  SELECT device_id, 'interested_album_id' || album_id AS tag FROM win WHERE {_nonblank('album_id')}
+  UNION ALL
+  SELECT device_id, 'interested_anchor_id' || anchor_id FROM win WHERE {_nonblank('anchor_id')}
+  UNION ALL
+  SELECT device_id, 'interested_program_time_level_' || {_LEVEL} FROM win WHERE {_LEVEL} IS NOT NULL
+)
+SELECT device_id, tag, CAST(count(*) AS BIGINT) AS weight FROM wtags GROUP BY 1, 2
+"""
+
+
+_MERGE_COLS = (
+    "ip country province city request_type behavior_flag behavior_key zong_key album_id "
+    "program_id anchor_id play_time_s os_name os_version model_num"
+).split()
+
+
+def _merged(keys: str, log_date: str) -> str:
+    aggs = ", ".join(
+        f"arg_max({c}, (log_date, file_path, line_no)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+        for c in _MERGE_COLS
+    )
+    return f"""SELECT device_id, access_ts,
+      DATE '1970-01-01' + CAST(floor((epoch(access_ts) + 28800) / 86400) AS INTEGER) AS event_date,
+      {log_date} AS log_date, count(*) AS merged_lines, {aggs}
+      FROM valid GROUP BY {keys}"""
+
+
+_LOG_ACTIVE = ", active AS (SELECT DISTINCT event_date, device_id FROM valid)"
+
+REFERENCE_SQL.update(
+    {
+        "interest_tags": _TYPED_STORE + _EVENT_TAGS
+        + "SELECT row_key, device_id, tag, CAST(1 AS BIGINT) AS weight FROM interest",
+        "duration_tags": _TYPED_STORE + _EVENT_TAGS
+        + "SELECT row_key, device_id, tag, CAST(1 AS BIGINT) AS weight FROM duration",
+        "area_tags": _TYPED_STORE + _EVENT_TAGS
+        + "SELECT row_key, device_id, tag, CAST(1 AS BIGINT) AS weight FROM area",
+        "device_tags": _TYPED_STORE + _EVENT_TAGS
+        + "SELECT row_key, device_id, tag, CAST(1 AS BIGINT) AS weight FROM device",
+        "apply_taggers": _TYPED_STORE + _EVENT_TAGS
+        + """SELECT row_key, device_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (
+          SELECT * FROM interest UNION ALL SELECT * FROM duration UNION ALL SELECT * FROM area
+          UNION ALL SELECT * FROM device) GROUP BY 1, 2, 3""",
+        "tag_profile_map": _TYPED_STORE
+        + _TAG_PROFILES.format(start="2024-01-08")
+        + """SELECT device_id, map_from_entries(list((tag, weight))) AS tags,
+          CAST(count(*) AS INTEGER) AS tag_count FROM profiles GROUP BY 1""",
+        "tag_profile_backfill": _TYPED_STORE
+        + f"""
+, starts AS (
+  SELECT CAST(unnest(generate_series(min(event_date), max(event_date) - 6, INTERVAL 1 DAY)) AS DATE) AS s
+  FROM typed
+), tagged AS (
+  SELECT device_id, event_date, 'interested_album_id' || album_id AS tag FROM typed
+    WHERE {_nonblank('album_id')}
+  UNION ALL
+  SELECT device_id, event_date, 'interested_anchor_id' || anchor_id FROM typed
+    WHERE {_nonblank('anchor_id')}
+  UNION ALL
+  SELECT device_id, event_date, 'interested_program_time_level_' || {_LEVEL} FROM typed
+    WHERE {_LEVEL} IS NOT NULL
+)
+SELECT s AS start_date, device_id, tag, CAST(count(*) AS BIGINT) AS weight
+FROM starts JOIN tagged ON event_date >= s AND event_date < s + 7
+GROUP BY 1, 2, 3""",
+        "new_device_retention": _TYPED_STORE
+        + """
+, bounds AS (SELECT max(event_date) AS as_of FROM active),
+firsts AS (SELECT device_id, min(event_date) AS base_date FROM active GROUP BY 1),
+cycles AS (SELECT CAST(unnest([1, 3, 7]) AS INTEGER) AS cycle_days),
+r AS (
+  SELECT f.base_date, c.cycle_days, count(*) AS new_devices, count(a.device_id) AS retained_devices
+  FROM firsts f CROSS JOIN cycles c
+  LEFT JOIN active a ON a.device_id = f.device_id AND a.event_date = f.base_date + c.cycle_days
+  GROUP BY 1, 2
+)
+SELECT base_date, cycle_days, new_devices, CAST(retained_devices AS BIGINT) AS retained_devices,
+  CAST(CAST(floor((200 * retained_devices + new_devices) / (2 * new_devices)) AS BIGINT) / 100.0
+       AS DECIMAL(3,2)) AS rate
+FROM r, bounds WHERE base_date + cycle_days <= as_of""",
+        "rolling_active_devices": _TYPED_STORE
+        + """
+, days AS (
+  SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS e
+  FROM active
+)
+SELECT e AS event_date,
+  count(DISTINCT a.device_id) FILTER (WHERE a.event_date = e) AS dau,
+  count(DISTINCT a.device_id) FILTER (WHERE a.event_date >= e - 6) AS wau,
+  count(DISTINCT a.device_id) AS mau
+FROM days LEFT JOIN active a ON a.event_date BETWEEN e - 29 AND e
+GROUP BY 1""",
+        "retention_by_country": _TYPED_STORE
+        + """
+, bounds AS (SELECT max(event_date) AS as_of FROM typed),
+cohorts AS (SELECT DISTINCT event_date AS base_date, country, device_id FROM typed),
+cycles AS (SELECT CAST(unnest([1, 7]) AS INTEGER) AS cycle_days),
+r AS (
+  SELECT c.base_date, c.country, y.cycle_days, count(*) AS active_devices,
+    count(a.device_id) AS retained_devices
+  FROM cohorts c CROSS JOIN cycles y
+  LEFT JOIN active a ON a.device_id = c.device_id AND a.event_date = c.base_date + y.cycle_days
+  GROUP BY 1, 2, 3
+)
+SELECT base_date, country, cycle_days, active_devices,
+  CAST(retained_devices AS BIGINT) AS retained_devices,
+  CAST(CAST(floor((200 * retained_devices + active_devices) / (2 * active_devices)) AS BIGINT)
+       / 100.0 AS DECIMAL(3,2)) AS rate
+FROM r, bounds WHERE base_date + cycle_days <= as_of""",
+        "combined_daily_active_devices": _TYPED_STORE
+        + ", logs AS ("
+        + _LOGS_NOGEO
+        + """SELECT DISTINCT event_date, device_id FROM valid
+), both_sources AS (
+  SELECT event_date, device_id, true AS s, false AS l FROM active
+  UNION ALL SELECT event_date, device_id, false, true FROM logs
+), per_device AS (
+  SELECT event_date, device_id, bool_or(s) AS s, bool_or(l) AS l FROM both_sources GROUP BY 1, 2
+)
+SELECT event_date, count(*) AS active_devices, count(*) FILTER (WHERE s) AS from_store,
+  count(*) FILTER (WHERE l) AS from_logs FROM per_device GROUP BY 1""",
+        "logs_retention_rate": _LOGS_NOGEO + _LOG_ACTIVE + _retention("[1, 3, 7]"),
+        "logs_tag_profiles": _LOGS_NOGEO
+        + ", merged AS ("
+        + _merged("device_id, access_ts", "max(log_date)")
+        + ")"
+        + _profiles_from("merged", "2024-03-04"),
+        "ingest_log_day": _LOGS.replace(
+            "FROM access_log\n", "FROM access_log WHERE log_date = DATE '2024-03-05'\n", 1
+        )
+        + _merged("log_date, device_id, access_ts", "log_date"),
+        "backfill_log_days": _LOGS + _merged("log_date, device_id, access_ts", "log_date"),
+        "rerun_log_day": _LOGS + _merged("log_date, device_id, access_ts", "log_date"),
+        "publish_retention_rates": _TYPED_STORE
+        + _rates_cte("[1, 3, 7]")
+        + """, new_entries AS (
+  SELECT 'retention_rate_' || cycle_days || '_day' AS key, strftime(base_date, '%Y-%m-%d') AS field,
+    CAST(rate AS VARCHAR) AS value FROM rates
+), old_entries AS (
+  SELECT DISTINCT key, field, value FROM kv_store WHERE starts_with(key, 'retention_rate_')
+)
+SELECT * FROM old_entries o
+WHERE NOT EXISTS (SELECT 1 FROM new_entries n WHERE n.key = o.key AND n.field = o.field)
+UNION ALL SELECT * FROM new_entries""",
+        "publish_play_counters": _STREAM
+        + ", apc AS ("
+        + _ALBUM_PLAY_COUNTS
+        + """), new_entries AS (
+  SELECT 'albumId_' || album_id AS key,
+    CASE WHEN program_id IS NULL THEN 'album_play_count' ELSE 'programId_' || program_id END AS field,
+    play_count FROM apc
+), old_entries AS (
+  SELECT DISTINCT key, field, value FROM kv_store WHERE starts_with(key, 'albumId_')
+)
+SELECT coalesce(o.key, n.key) AS key, coalesce(o.field, n.field) AS field,
+  CASE WHEN n.play_count IS NULL THEN o.value
+       ELSE CAST(CAST(coalesce(TRY_CAST(o.value AS DECIMAL(38,0)), 0) + n.play_count AS DECIMAL(38,0))
+                 AS VARCHAR) END AS value
+FROM old_entries o FULL OUTER JOIN new_entries n ON o.key = n.key AND o.field = n.field""",
+        "stream_lateness_report": _STREAM
+        + """SELECT date_trunc('hour', arrival_ts) AS arrival_hour, count(*) AS messages,
+  count(*) FILTER (WHERE epoch(arrival_ts)::BIGINT - epoch(access_ts)::BIGINT > 600) AS late_10m,
+  max(floor(epoch(arrival_ts))::BIGINT - epoch(access_ts)::BIGINT) AS max_lag_s
+FROM parsed WHERE access_ts IS NOT NULL GROUP BY 1""",
+    }
+)
