@@ -88,6 +88,31 @@ def _absent_if_empty(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+_EXPRESSIONS: dict = {}
+
+
+def _cached(key, build):
+    """Build a set of column expressions once per SparkContext.
+
+    Column objects are unresolved expressions that any DataFrame of the same
+    context can use; building the parser's few hundred nested expressions
+    costs thousands of JVM calls, so each query reuses them instead.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    k = (sc.applicationId if sc is not None else None, key)
+    if k not in _EXPRESSIONS:
+        _EXPRESSIONS[k] = build()
+    return _EXPRESSIONS[k]
+
+
+def _apply(df: DataFrame, stages, drop=()) -> DataFrame:
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df.drop(*drop) if drop else df
+
+
 # ---------------------------------------------------------------- fields
 
 
@@ -98,20 +123,22 @@ def with_log_fields(lines: DataFrame) -> DataFrame:
     ``eight_fields``: exactly eight ``|`` fields after trailing ``|`` are
     dropped, so a trailing ``|`` is accepted and an empty last field is not.
     """
-    v = F.col("value")
-    df = lines.withColumn("_parts", java_split(v, "|"))
-    parts = F.col("_parts")
-    df = df.withColumns(
-        {
-            "has_marker": not_blank(v) & F.coalesce(v.contains("bData"), F.lit(False)),
-            "eight_fields": F.coalesce(F.size(parts) == 8, F.lit(False)),
-            "ip": F.get(parts, 0),
-            "time_raw": F.get(parts, 3),
-            "request": F.get(parts, 4),
-            "user_agent": F.get(parts, 7),
-        }
-    )
-    return df.drop("_parts")
+    def build():
+        v = F.col("value")
+        parts = F.col("_parts")
+        return [
+            {"_parts": java_split(v, "|")},
+            {
+                "has_marker": not_blank(v) & F.coalesce(v.contains("bData"), F.lit(False)),
+                "eight_fields": F.coalesce(F.size(parts) == 8, F.lit(False)),
+                "ip": F.get(parts, 0),
+                "time_raw": F.get(parts, 3),
+                "request": F.get(parts, 4),
+                "user_agent": F.get(parts, 7),
+            },
+        ]
+
+    return _apply(lines, _cached("fields", build), ["_parts"])
 
 
 def split_log_lines(lines: DataFrame) -> DataFrame:
@@ -140,9 +167,13 @@ def access_time(time_raw: Column) -> Column:
 
 def with_access_time(df: DataFrame, time_col: str = "time_raw") -> DataFrame:
     """Add ``access_ts`` (an instant, whole seconds) and its UTC+8 ``event_date``."""
-    return df.withColumn("access_ts", access_time(F.col(time_col))).withColumn(
-        "event_date", local_date(F.col("access_ts"))
-    )
+    def build():
+        return [
+            {"access_ts": access_time(F.col(time_col))},
+            {"event_date": local_date(F.col("access_ts"))},
+        ]
+
+    return _apply(df, _cached(("time", time_col), build))
 
 
 # --------------------------------------------------------------- request
@@ -156,7 +187,7 @@ def request_type(value: Column) -> Column:
 
 
 def with_request_type(df: DataFrame) -> DataFrame:
-    return df.withColumn("request_type", request_type(F.col("value")))
+    return _apply(df, _cached("request_type", lambda: [{"request_type": request_type(F.col("value"))}]))
 
 
 def with_payload_text(df: DataFrame, request_col: str = "request") -> DataFrame:
@@ -167,29 +198,25 @@ def with_payload_text(df: DataFrame, request_col: str = "request") -> DataFrame:
     ignored, so base64 ``=`` padding may end the value). ``payload_json`` is
     null unless the value is standard base64 (padding optional) of UTF-8 text.
     """
-    df = df.withColumn("_q", java_split(F.col(request_col), "?"))
-    df = df.withColumn(
-        "_sp", F.when(F.size("_q") == 2, java_split(F.get(F.col("_q"), 1), " "))
-    )
-    df = df.withColumn(
-        "_eq", F.when(F.size("_sp") == 2, java_split(F.get(F.col("_sp"), 0), "="))
-    )
-    eq_ok = F.coalesce(F.size("_eq") == 2, F.lit(False))
-    df = df.withColumns(
-        {"_name": F.when(eq_ok, F.get(F.col("_eq"), 0)), "_data": F.when(eq_ok, F.get(F.col("_eq"), 1))}
-    )
-    data = F.col("_data")
-    b64_ok = data.rlike(BASE64_PATTERN) & (F.length(data) % 4 != 1)
-    df = df.withColumn(
-        "_text", F.when(b64_ok, F.try_to_binary(data, F.lit("base64")).cast("string"))
+    def build():
+        eq_ok = F.coalesce(F.size("_eq") == 2, F.lit(False))
+        data = F.col("_data")
+        b64_ok = data.rlike(BASE64_PATTERN) & (F.length(data) % 4 != 1)
+        return [
+            {"_q": java_split(F.col(request_col), "?")},
+            {"_sp": F.when(F.size("_q") == 2, java_split(F.get(F.col("_q"), 1), " "))},
+            {"_eq": F.when(F.size("_sp") == 2, java_split(F.get(F.col("_sp"), 0), "="))},
+            {"_name": F.when(eq_ok, F.get(F.col("_eq"), 0)), "_data": F.when(eq_ok, F.get(F.col("_eq"), 1))},
+            {"_text": F.when(b64_ok, F.try_to_binary(data, F.lit("base64")).cast("string"))},
+            {
+                "behavior_flag": F.when(F.col("_name").isin("bData", "pData"), F.col("_name")),
+                "payload_json": F.when(F.is_valid_utf8(F.col("_text")), F.col("_text")),
+            },
+        ]
+
+    return _apply(
+        df, _cached(("payload_text", request_col), build), ["_q", "_sp", "_eq", "_name", "_data", "_text"]
     )
-    df = df.withColumns(
-        {
-            "behavior_flag": F.when(F.col("_name").isin("bData", "pData"), F.col("_name")),
-            "payload_json": F.when(F.is_valid_utf8(F.col("_text")), F.col("_text")),
-        }
-    )
-    return df.drop("_q", "_sp", "_eq", "_name", "_data", "_text")
 
 
 def with_payload(df: DataFrame) -> DataFrame:
@@ -199,21 +226,27 @@ def with_payload(df: DataFrame) -> DataFrame:
     ``behaviorData`` (an object, or a string holding one) override outer
     members of the same name. JSON null and empty strings count as absent.
     """
-    outer = F.from_json(F.col("payload_json"), _OUTER_SCHEMA, _JSON_OPTIONS)
-    df = df.withColumn("_outer", outer)
-    decoded = F.col("_outer").isNotNull() & F.col(f"_outer.{CORRUPT}").isNull()
-    inner_text = _absent_if_empty(F.col("_outer.behaviorData"))
-    df = df.withColumn("decoded", F.coalesce(decoded, F.lit(False))).withColumn(
-        "_inner", F.from_json(inner_text, _INNER_SCHEMA, _JSON_OPTIONS)
-    )
-    inner_ok = F.col("_inner").isNotNull() & F.col(f"_inner.{CORRUPT}").isNull()
-    values = {}
-    for member, column in PAYLOAD_COLUMNS.items():
-        inner_value = F.when(inner_ok, _absent_if_empty(F.col(f"_inner.{member}")))
-        outer_value = _absent_if_empty(F.col(f"_outer.{member}"))
-        values[column] = F.when(F.col("decoded"), F.coalesce(inner_value, outer_value))
-    df = df.withColumns(values).withColumn("play_time_s", digits_to_int(F.col("play_time_raw")))
-    return df.drop("_outer", "_inner", "play_time_raw")
+    def build():
+        decoded = F.col("_outer").isNotNull() & F.col(f"_outer.{CORRUPT}").isNull()
+        inner_ok = F.col("_inner").isNotNull() & F.col(f"_inner.{CORRUPT}").isNull()
+        values = {}
+        for member, column in PAYLOAD_COLUMNS.items():
+            inner_value = F.when(inner_ok, _absent_if_empty(F.col(f"_inner.{member}")))
+            outer_value = _absent_if_empty(F.col(f"_outer.{member}"))
+            values[column] = F.when(F.col("decoded"), F.coalesce(inner_value, outer_value))
+        return [
+            {"_outer": F.from_json(F.col("payload_json"), _OUTER_SCHEMA, _JSON_OPTIONS)},
+            {
+                "decoded": F.coalesce(decoded, F.lit(False)),
+                "_inner": F.from_json(
+                    _absent_if_empty(F.col("_outer.behaviorData")), _INNER_SCHEMA, _JSON_OPTIONS
+                ),
+            },
+            values,
+            {"play_time_s": digits_to_int(F.col("play_time_raw"))},
+        ]
+
+    return _apply(df, _cached("payload", build), ["_outer", "_inner", "play_time_raw"])
 
 
 def member_names(json_text: Column) -> Column:
@@ -231,22 +264,22 @@ def with_device_info(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
     gives the OS when it is exactly two space-separated words. Part 3 gives
     the model: the text after its first ``/`` up to the next ``/`` or ``)``.
     """
-    df = df.withColumn("_ua", java_split(F.col(agent_col), ";"))
-    df = df.withColumns(
-        {"_os": F.split(F.trim(F.get(F.col("_ua"), 2)), " "), "_part3": F.get(F.col("_ua"), 3)}
-    )
-    has_os = (F.size("_ua") >= 3) & (F.size("_os") == 2)
-    part3 = F.col("_part3")
-    has_model = (F.size("_ua") >= 4) & part3.contains("/")
-    df = df.withColumn("_model", F.when(has_model, F.regexp_extract(part3, r"^[^/]*/([^/)]*)", 1)))
-    df = df.withColumns(
-        {
-            "os_name": F.when(has_os, F.get(F.col("_os"), 0)),
-            "os_version": F.when(has_os, F.get(F.col("_os"), 1)),
-            "model_num": _absent_if_empty(F.col("_model")),
-        }
-    )
-    return df.drop("_ua", "_os", "_part3", "_model")
+    def build():
+        has_os = (F.size("_ua") >= 3) & (F.size("_os") == 2)
+        part3 = F.col("_part3")
+        has_model = (F.size("_ua") >= 4) & part3.contains("/")
+        return [
+            {"_ua": java_split(F.col(agent_col), ";")},
+            {"_os": F.split(F.trim(F.get(F.col("_ua"), 2)), " "), "_part3": F.get(F.col("_ua"), 3)},
+            {"_model": F.when(has_model, F.regexp_extract(part3, r"^[^/]*/([^/)]*)", 1))},
+            {
+                "os_name": F.when(has_os, F.get(F.col("_os"), 0)),
+                "os_version": F.when(has_os, F.get(F.col("_os"), 1)),
+                "model_num": _absent_if_empty(F.col("_model")),
+            },
+        ]
+
+    return _apply(df, _cached(("device", agent_col), build), ["_ua", "_os", "_part3", "_model"])
 
 
 # ------------------------------------------------------------ whole line
@@ -286,22 +319,26 @@ def parse_logs(
     df = with_payload_text(df)
     df = with_payload(df)
     df = with_device_info(df)
-    df = df.withColumn("reject_reason", reject_reason())
-    usable = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("no_device"))
-    value_cols = [c for c in PARSED_COLUMNS if c not in ("country", "province", "city")]
-    fields = [F.col(c) for c in keep]
-    if keep_value:
-        fields.append(F.col("value"))
-    fields.append(F.col("reject_reason"))
-    # The instant stays on bad_payload rows too: it was read before the payload.
-    timed = usable | (F.col("reject_reason") == F.lit("bad_payload"))
-    fields += [
-        F.when(timed if c in ("access_ts", "event_date") else usable, F.col(c)).alias(c)
-        for c in value_cols
-    ]
-    # The generator is an optimisation barrier: filters on reject_reason stay
-    # above it instead of being pushed down with copies of the JSON decoding.
-    df = df.select(F.inline(F.array(F.struct(*fields))))
+    df = _apply(df, _cached("reason", lambda: [{"reject_reason": reject_reason()}]))
+
+    def barrier_fields():
+        usable = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("no_device"))
+        # The instant stays on bad_payload rows too: it was read before the payload.
+        timed = usable | (F.col("reject_reason") == F.lit("bad_payload"))
+        value_cols = [c for c in PARSED_COLUMNS if c not in ("country", "province", "city")]
+        fields = [F.col(c) for c in keep]
+        if keep_value:
+            fields.append(F.col("value"))
+        fields.append(F.col("reject_reason"))
+        fields += [
+            F.when(timed if c in ("access_ts", "event_date") else usable, F.col(c)).alias(c)
+            for c in value_cols
+        ]
+        # The generator is an optimisation barrier: filters on reject_reason stay
+        # above it instead of being pushed down with copies of the JSON decoding.
+        return F.inline(F.array(F.struct(*fields)))
+
+    df = df.select(_cached(("barrier", keep, keep_value), barrier_fields))
     if ranges is not None:
         df = enrich_geo(df, ranges, keep_match=keep_geo_match)
     else:
