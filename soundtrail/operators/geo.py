@@ -106,20 +106,30 @@ def load_ip_ranges(range_lines: DataFrame, bucket_bits: int = 16) -> RangeTable:
     in 0..4294967295, start above end, or two ranges sharing an address.
     """
     parsed = parse_ip_ranges(range_lines)
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("malformed")).alias("bad")
-    ).first()
-    if counts["bad"]:
-        sample = [r["line_no"] for r in parsed.where("malformed").select("line_no").limit(5).collect()]
-        raise InvalidRangeFile(
-            f"{counts['bad']} malformed range line(s), for example line(s) {sample}"
+    ranges = parsed.where(~F.col("malformed")).drop("malformed")
+    # One job finds up to five problems and counts the lines.
+    problems = (
+        parsed.where("malformed")
+        .select(F.lit("malformed").alias("kind"), "line_no", F.lit(None).cast("bigint").alias("other"))
+        .unionByName(
+            find_overlaps(ranges, bucket_bits).select(
+                F.lit("overlap").alias("kind"), "line_no", F.col("_prev_line").alias("other")
+            )
         )
-    ranges = parsed.drop("malformed")
-    overlap = find_overlaps(ranges, bucket_bits).limit(5).collect()
-    if overlap:
-        pairs = [(r["_prev_line"], r["line_no"]) for r in overlap]
+        .limit(5)
+    )
+    total = parsed.agg(F.count(F.lit(1)).alias("line_no")).select(
+        F.lit("rows").alias("kind"), "line_no", F.lit(None).cast("bigint").alias("other")
+    )
+    found = problems.unionByName(total).collect()
+    rows = next(r["line_no"] for r in found if r["kind"] == "rows")
+    bad = [r["line_no"] for r in found if r["kind"] == "malformed"]
+    if bad:
+        raise InvalidRangeFile(f"malformed range line(s), for example line(s) {bad}")
+    pairs = [(r["other"], r["line_no"]) for r in found if r["kind"] == "overlap"]
+    if pairs:
         raise InvalidRangeFile(f"overlapping ranges, for example line pairs {pairs}")
-    return RangeTable(ranges, counts["rows"])
+    return RangeTable(ranges, rows)
 
 
 def enrich_geo(

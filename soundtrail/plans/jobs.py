@@ -61,10 +61,6 @@ def ingest_log_days(
     else:
         wanted = sorted({parse_day(d) for d in ([days] if isinstance(days, str) else days)})
         lines = lines.where(F.col("log_date").isin(wanted))
-        present = {r[0] for r in lines.select("log_date").distinct().collect()}
-        missing = [d.isoformat() for d in wanted if d not in present]
-        if missing:
-            raise ValueError(f"no log lines for folder day(s) {missing}")
 
     parsed = parse_logs(lines, ranges, keep_value=quarantine is not None)
     if quarantine is not None:
@@ -74,11 +70,14 @@ def ingest_log_days(
     staging = work_dir(spark, "ingest-staging")
     parsed.write.partitionBy("log_date").parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(parsed.schema).parquet(staging)
         audit = [
             (r["log_date"], r["input_rows"], r["rejected_rows"])
             for r in ingest_audit(staged).orderBy("log_date").collect()
         ]
+        missing = sorted(set(wanted) - {a[0] for a in audit})
+        if missing:
+            raise ValueError(f"no log lines for folder day(s) {[d.isoformat() for d in missing]}")
         events = merge_events(
             valid_events(staged), keys=("log_date", "device_id", "access_ts"), merge=merge
         )
