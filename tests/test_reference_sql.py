@@ -47,3 +47,26 @@ def test_matches_reference(spark, duck, data_root, name):
     want = collections.Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert df.columns == rel.columns
     assert got == want
+
+
+ODD_NAMES = ["parse_logs", "merge_events", "album_play_counts", "repeated_lines", "retention_rate",
+             "tag_profiles", "apply_taggers", "publish_retention_rates", "rolling_active_devices",
+             "combined_daily_active_devices", "unknown_location_counts"]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/odd/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_NAMES)
+def test_matches_reference_on_odd_rows(spark, duck_odd, data_root, name):
+    """Tables with nulls, repeated rows and repeated keys."""
+    df = getattr(queries, name)(spark, f"{data_root}/odd")
+    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in duck_odd.sql(REFERENCE_SQL[name]).fetchall())
+    assert got == want
