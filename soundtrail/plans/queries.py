@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.operators import activity, audit, events, geo, kv, parsing, plays, tagging
+from soundtrail.operators import activity, audit, events, geo, kv, parsing, plays, sessions, tagging
 from soundtrail.operators.ranking import top_n_per_group
 from soundtrail.plans import jobs
 from soundtrail.schemas import EVENT_TABLE_COLUMNS
@@ -256,6 +256,11 @@ def play_time_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plays.play_time_quantiles(_plays(spark, sf_dir))
 
 
+def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Listening sessions of every device from the raw logs' plays."""
+    return sessions.listening_sessions(_plays(spark, sf_dir))
+
+
 # ----------------------------------------------------------- event table
 
 

@@ -638,3 +638,25 @@ FROM old_entries o FULL OUTER JOIN new_entries n ON o.key = n.key AND o.field =
 FROM parsed WHERE access_ts IS NOT NULL GROUP BY 1""",
     }
 )
+
+
+REFERENCE_SQL["listening_sessions"] = (
+    _LOGS_NOGEO
+    + """, ordered AS (
+  SELECT device_id, access_ts, play_time_s, file_path, line_no,
+    CASE WHEN lag(access_ts) OVER (PARTITION BY device_id ORDER BY access_ts, file_path, line_no) IS NULL
+           OR epoch(access_ts) - epoch(lag(access_ts) OVER (PARTITION BY device_id
+                                                          ORDER BY access_ts, file_path, line_no)) > 1800
+         THEN 1 ELSE 0 END AS starts
+  FROM plays WHERE device_id IS NOT NULL
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY access_ts, file_path, line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM ordered
+)
+SELECT device_id, min(access_ts) AS session_start, max(access_ts) AS session_end,
+  DATE '1970-01-01' + CAST(floor((epoch(min(access_ts)) + 28800) / 86400) AS INTEGER) AS event_date,
+  count(*) AS plays,
+  CAST(coalesce(sum(play_time_s) FILTER (WHERE play_time_s >= 0), 0) AS BIGINT) AS play_seconds
+FROM numbered GROUP BY device_id, n"""
+)

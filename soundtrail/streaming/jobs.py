@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from soundtrail.functions.columns import local_date
 from soundtrail.operators import parsing, plays
 from soundtrail.sinks.writers import path_exists
 
@@ -49,15 +50,27 @@ def parse_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def device_day_events(messages: DataFrame) -> DataFrame:
+def device_day_events(messages: DataFrame, keep_state_for: str | None = None) -> DataFrame:
     """Running events per (local day, device) over accepted messages.
 
     The state holds one counter per active (day, device) pair; late events
-    update the day they happened. :func:`active_devices_from` turns the
-    published pairs into per-day distinct counts.
+    update the day they happened, however late. :func:`active_devices_from`
+    turns the published pairs into per-day distinct counts. By default the
+    state is never dropped, so it grows with devices times days; with
+    ``keep_state_for`` (for instance ``"3 days"``) a watermark on event time
+    lets Spark drop days that old, and events arriving later than that no
+    longer count.
     """
     valid = parsing.valid_events(parse_messages(messages))
-    return valid.groupBy("event_date", "device_id").agg(F.count(F.lit(1)).alias("events"))
+    if keep_state_for is None:
+        return valid.groupBy("event_date", "device_id").agg(F.count(F.lit(1)).alias("events"))
+    day = F.window("access_ts", "1 day", startTime="16 hours")
+    return (
+        valid.withWatermark("access_ts", keep_state_for)
+        .groupBy(day.alias("_day"), "device_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(local_date(F.col("_day.start")).alias("event_date"), "device_id", "events")
+    )
 
 
 def active_devices_from(pairs: DataFrame) -> DataFrame:
