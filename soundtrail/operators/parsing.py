@@ -249,6 +249,38 @@ def with_payload(df: DataFrame) -> DataFrame:
     return _apply(df, _cached("payload", build), ["_outer", "_inner", "play_time_raw"])
 
 
+def _last_members(json_text: Column) -> Column:
+    """Top-level members as a map: last repeat wins, null and empty values absent."""
+    entries = F.map_entries(F.from_json(json_text, "map<string,string>", {"allowSingleQuotes": "false"}))
+    keys = F.transform(entries, lambda e: e["key"])
+    last = F.filter(
+        entries,
+        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys) - i - 1), e["key"]),
+    )
+    present = F.filter(last, lambda e: e["value"].isNotNull() & (e["value"] != F.lit("")))
+    return F.map_from_entries(present)
+
+
+def payload_attrs(json_text: Column) -> Column:
+    """Every payload member as text, ``behaviorData`` members overriding outer ones.
+
+    The open attribute map of an event: keys such as ``zongKey`` or a
+    client-sent ``accessTime`` that have no column of their own stay here.
+    Nested objects and arrays are kept as JSON text.
+    """
+    outer = _last_members(json_text)
+    inner = F.coalesce(_last_members(F.element_at(outer, F.lit("behaviorData"))), F.create_map())
+    outer_only = F.map_filter(outer, lambda k, v: ~F.array_contains(F.map_keys(inner), k))
+    return F.map_concat(outer_only, inner)
+
+
+def with_payload_attrs(df: DataFrame) -> DataFrame:
+    """Add ``attrs`` (see :func:`payload_attrs`) for lines whose payload decoded."""
+    return df.withColumn(
+        "attrs", F.when(F.col("decoded"), payload_attrs(F.col("payload_json")))
+    )
+
+
 def member_names(json_text: Column) -> Column:
     """Distinct top-level member names of a JSON object, sorted by code point."""
     return F.array_sort(F.array_distinct(F.json_object_keys(json_text)))
@@ -301,6 +333,7 @@ def parse_logs(
     keep: tuple[str, ...] = ("log_date", "file_path", "line_no"),
     keep_value: bool = False,
     keep_geo_match: bool = False,
+    keep_attrs: bool = False,
 ) -> DataFrame:
     """Parse every line into one event row with a ``reject_reason``.
 
@@ -308,7 +341,8 @@ def parse_logs(
     With ``ranges`` (see :func:`soundtrail.operators.geo.load_ip_ranges`) the
     rows get country, province and city; without, those are null and no join
     is planned. Rows rejected before ``no_device`` carry only the kept
-    columns and the reason.
+    columns and the reason. With ``keep_attrs`` the open attribute map of
+    every payload member (:func:`payload_attrs`) is added as ``attrs``.
     """
     from soundtrail.operators.geo import enrich_geo
 
@@ -319,6 +353,8 @@ def parse_logs(
     df = with_payload_text(df)
     df = with_payload(df)
     df = with_device_info(df)
+    if keep_attrs:
+        df = with_payload_attrs(df)
     df = _apply(df, _cached("reason", lambda: [{"reject_reason": reject_reason()}]))
 
     def barrier_fields():
@@ -332,18 +368,20 @@ def parse_logs(
         fields.append(F.col("reject_reason"))
         fields += [
             F.when(timed if c in ("access_ts", "event_date") else usable, F.col(c)).alias(c)
-            for c in value_cols
+            for c in value_cols + (["attrs"] if keep_attrs else [])
         ]
         # The generator is an optimisation barrier: filters on reject_reason stay
         # above it instead of being pushed down with copies of the JSON decoding.
         return F.inline(F.array(F.struct(*fields)))
 
-    df = df.select(_cached(("barrier", keep, keep_value), barrier_fields))
+    df = df.select(_cached(("barrier", keep, keep_value, keep_attrs), barrier_fields))
     if ranges is not None:
         df = enrich_geo(df, ranges, keep_match=keep_geo_match)
     else:
         df = df.withColumns({c: F.lit(None).cast("string") for c in ("country", "province", "city")})
     extra = ["value"] if keep_value else []
+    if keep_attrs:
+        extra.append("attrs")
     if keep_geo_match and ranges is not None:
         extra += ["ip_num", "geo_matched"]
     return df.select(*keep, *extra, "reject_reason", *PARSED_COLUMNS)

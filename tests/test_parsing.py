@@ -160,3 +160,18 @@ def test_filter_does_not_duplicate_json_decoding(spark):
     plan = valid._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_payload_attrs_map(spark):
+    payload = ('{"deviceId":"d0","deviceId":"d1","zongKey":"","accessTime":"1",'
+               '"albumId":"7","behaviorData":{"albumId":"8","x":{"y":1}}}')
+    df = parsing.with_payload(parsing.with_payload_text(parsing.split_log_lines(lines_df(spark, [line(payload=payload)]))))
+    attrs = parsing.with_payload_attrs(df).collect()[0].attrs
+    assert attrs["deviceId"] == "d1" and attrs["albumId"] == "8" and attrs["accessTime"] == "1"
+    assert "zongKey" not in attrs and attrs["x"] == '{"y":1}'
+
+
+def test_parse_logs_can_keep_attrs(spark):
+    rows = parsing.parse_logs(lines_df(spark, [line(), "junk"]), keep_attrs=True).orderBy("line_no").collect()
+    assert rows[0].attrs["behaviorKey"] == "DFSJ400" and rows[0].attrs["albumId"] == "7"
+    assert rows[1].attrs is None
