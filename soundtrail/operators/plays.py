@@ -92,7 +92,6 @@ def top_programs_per_album(program_counts: DataFrame, n: int = 3) -> DataFrame:
         ["album_id"],
         [F.col("play_count").desc(), F.col("program_id").asc()],
         n,
-        salt_cols=["program_id"],
     )
     return ranked.select("album_id", "rank", "program_id", "play_count")
 

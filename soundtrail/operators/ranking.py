@@ -1,9 +1,10 @@
-"""Top-k per group without sending a whole hot group through one sort.
+"""Top-k per group and global top-k.
 
-Rows are first ranked inside (group, salt) buckets, where the salt is a hash
-of the row's own ordering columns; only each bucket's top k survive, so a
-group holding a third of all rows is split over ``salt_buckets`` tasks. The
-final ranking then sees at most k * salt_buckets rows per group.
+``row_number() <= k`` over a window is planned by Spark as a partial
+``WindowGroupLimit`` in every map task, an exchange, and a final limit: each
+task sends at most k rows per group, so even a group holding a third of all
+rows reaches its final task as k rows per upstream task, never as the whole
+group.
 """
 
 from __future__ import annotations
@@ -20,24 +21,14 @@ def top_n_per_group(
     order: Sequence[Column],
     n: int,
     rank_col: str = "rank",
-    salt_cols: Sequence[str] = (),
-    salt_buckets: int = 16,
 ) -> DataFrame:
     """Keep the first ``n`` rows of each group in ``order``, numbered 1..n.
 
     ``order`` must be a total order within a group (add a tie-breaker) so the
-    result is deterministic. ``salt_cols`` identify a row within its group
-    (for instance the tag of a device's profile); when given, the ranking runs
-    in two stages as described in the module docstring.
+    result is deterministic.
     """
     if n < 1:
         raise ValueError("n must be >= 1")
-    if salt_cols and salt_buckets > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets))
-        w_salted = Window.partitionBy(*group_cols, salt).orderBy(*order)
-        df = df.withColumn("_pre_rank", F.row_number().over(w_salted)).where(
-            F.col("_pre_rank") <= n
-        ).drop("_pre_rank")
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(
         F.col(rank_col) <= n

@@ -437,7 +437,6 @@ def top_tags_per_device(spark: SparkSession, sf_dir: str) -> DataFrame:
         ["device_id"],
         [F.col("weight").desc(), F.col("tag").asc()],
         5,
-        salt_cols=["tag"],
     )
     return ranked.select("device_id", "rank", "tag", "weight")
 

@@ -55,3 +55,12 @@ def test_quantiles_are_close_in_rank(spark):
     assert r.plays == n
     assert abs(sum(v <= r.p50 for v in vals) / n - 0.5) <= 0.01
     assert abs(sum(v <= r.p90 for v in vals) / n - 0.9) <= 0.01
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    counts = spark.createDataFrame([("a", f"p{i}", i) for i in range(50)],
+                                   "album_id string, program_id string, play_count long")
+    df = plays.top_programs_per_album(counts.repartition(4))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert [r.program_id for r in df.orderBy("rank").collect()] == ["p49", "p48", "p47"]
