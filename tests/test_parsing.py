@@ -1,3 +1,9 @@
+"""Parsing rules, one changed detail of a canonical line at a time.
+
+Every line and payload here is made up for the tests; many are corrupted on
+purpose.
+"""
+
 import datetime as dt
 
 import pytest
