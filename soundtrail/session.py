@@ -19,6 +19,17 @@ RECOMMENDED_CONF = {
 }
 
 
+# For streams with large keyed state (active devices per day) set this
+# provider on the session before the query first starts: state then lives off
+# the JVM heap. Play-count state is bounded by the catalogue and is fine on
+# the default provider, which starts faster.
+ROCKSDB_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
+
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "soundtrail", **conf
 ) -> SparkSession:
