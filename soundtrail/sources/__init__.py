@@ -7,6 +7,7 @@ from soundtrail.sources.tables import (
     read_event_store,
     read_event_table,
     read_ip_range_file,
+    read_ip_range_text,
     read_kv_store,
     read_log_stream,
     read_log_stream_files,
@@ -19,6 +20,7 @@ __all__ = [
     "read_event_store",
     "read_event_table",
     "read_ip_range_file",
+    "read_ip_range_text",
     "read_kv_store",
     "read_log_stream",
     "read_log_stream_files",

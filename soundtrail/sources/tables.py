@@ -58,6 +58,29 @@ def parse_day(day) -> dt.date:
     raise ValueError(f"not a valid yyyy-MM-dd day: {day!r}")
 
 
+def _positioned_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    """Text lines with their file path and a position key increasing within a file."""
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    lines = reader.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    position = F.col("_block") * F.lit(_SPLIT_SHIFT) + F.col("_mid").bitwiseAND(
+        F.lit(_ROW_INDEX_MASK)
+    )
+    return lines.select("_path", position.alias("line_no"), "value")
+
+
+def _require(spark: SparkSession, path: str, what: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(f"{what} does not exist: {path}")
+
+
 def read_daily_logs(spark: SparkSession, root: str, day) -> DataFrame:
     """Read the raw text files of one folder day, ``<root>/yyyy/MM/dd``.
 
@@ -67,33 +90,25 @@ def read_daily_logs(spark: SparkSession, root: str, day) -> DataFrame:
     """
     d = parse_day(day)
     folder = f"{root.rstrip('/')}/{d:%Y/%m/%d}"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(f"log folder for {d} does not exist: {folder}")
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-    )
+    _require(spark, folder, f"log folder for {d}")
     marker = f"/{d:%Y/%m/%d}/"
+    lines = _positioned_lines(spark, folder, recursive=True)
     return lines.select(
         F.lit(d).alias("log_date"),
-        F.concat(F.lit(f"{d:%Y/%m/%d}/"), F.substring_index(F.col("_path"), marker, -1)).alias(
+        F.concat(F.lit(marker.lstrip("/")), F.substring_index(F.col("_path"), marker, -1)).alias(
             "file_path"
         ),
-        (F.col("_block") * F.lit(_SPLIT_SHIFT) + (F.col("_mid").bitwiseAND(F.lit(_ROW_INDEX_MASK))))
-        .alias("line_no"),
+        "line_no",
         "value",
     )
 
 
+def read_ip_range_text(spark: SparkSession, path: str) -> DataFrame:
+    """The IP range file as plain text: one (line_no, value) row per line."""
+    _require(spark, path, "IP range file")
+    return _positioned_lines(spark, path, recursive=False).select("line_no", "value")
+
+
 def read_ip_range_file(spark: SparkSession, path: str) -> DataFrame:
     """The IP range file as rows of (line_no, value)."""
     return _select(spark.read.parquet(path), schemas.IP_RANGE_FILE)

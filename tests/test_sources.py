@@ -32,3 +32,27 @@ def test_missing_folder_is_an_error(spark, scratch):
 def test_bad_day(bad):
     with pytest.raises(ValueError):
         parse_day(bad)
+
+
+def test_cli_runs_ingest_retention_and_tagging(spark, scratch):
+    from soundtrail.__main__ import main
+    from soundtrail.sources.tables import read_event_table
+    from tests.helpers import RANGE_LINES
+
+    folder = os.path.join(scratch, "logs", "2018", "05", "07", "srv1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8") as fh:
+        fh.write(line() + "\n" + line(ip="1.1.1.1", time="07/May/2018:11:00:00 +0800") + "\n")
+    ranges = os.path.join(scratch, "ranges.txt")
+    with open(ranges, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(RANGE_LINES) + "\n")
+    table = os.path.join(scratch, "events")
+    assert main(["ingest", "--logs", os.path.join(scratch, "logs"), "--ranges", ranges,
+                 "--table", table, "--day", "2018-05-07"]) == 0
+    rows = read_event_table(spark, table).collect()
+    assert sorted(r.city for r in rows) == ["CityA", "CityB"]
+    assert main(["retention", "--table", table, "--out", os.path.join(scratch, "ret"), "--cycles", "0"]) == 0
+    rates = spark.read.parquet(os.path.join(scratch, "ret", "rates")).collect()
+    assert [(r.active_devices, str(r.rate)) for r in rates] == [(1, "1.00")]
+    assert main(["tagging", "--table", table, "--out", os.path.join(scratch, "tags"), "--start", "2018-05-07"]) == 0
+    assert spark.read.parquet(os.path.join(scratch, "tags")).count() == 3
