@@ -144,6 +144,46 @@ def _batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None)
     return write
 
 
+class CheckpointMismatch(RuntimeError):
+    """A sink and a checkpoint that do not belong together."""
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _fs_mkdirs(spark: SparkSession, path: str) -> None:
+    hpath, fs = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def _batch_folders(spark: SparkSession, sink: str) -> list[str]:
+    hpath, fs = _fs(spark, sink)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("batch_id=")]
+
+
+def check_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
+    """Refuse to start when output and checkpoint do not belong together.
+
+    Published totals are absolute, so output written under another
+    checkpoint would mix with state that never saw it, and a checkpoint
+    whose output folder is gone would resume with earlier keys missing.
+    Output and checkpoint are therefore reset together, by giving both new
+    paths. The sink folder is created when a query first starts, so a
+    stream whose batches were all empty still pairs up.
+    """
+    has_output = bool(_batch_folders(spark, sink))
+    has_progress = path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if has_output and not has_progress:
+        raise CheckpointMismatch(f"{sink} holds output but {checkpoint} has no progress")
+    if has_progress and not path_exists(spark, sink):
+        raise CheckpointMismatch(f"{checkpoint} has progress but its output {sink} is missing")
+
+
 def start_publishing(
     result: DataFrame,
     sink: str,
@@ -157,8 +197,12 @@ def start_publishing(
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for instance
     ``{"processingTime": "3 seconds"}``; ``transform`` turns each batch
-    (for stateless per-batch counts) before it is written.
+    (for stateless per-batch counts) before it is written. See
+    :func:`check_pairing` for the output/checkpoint rule.
     """
+    spark = result.sparkSession
+    check_pairing(spark, sink, checkpoint)
+    _fs_mkdirs(spark, sink)
     writer = (
         result.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -182,7 +226,7 @@ def read_latest(
     spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame | None:
     """Latest published value of every key (None when nothing was published)."""
-    if not path_exists(spark, sink):
+    if not _batch_folders(spark, sink):
         return None
     rows = spark.read.parquet(sink)
     latest = rows.groupBy(*keys).agg(

@@ -74,3 +74,21 @@ def test_parse_outcomes_cover_every_message(spark, scratch):
     q.stop()
     out = {r.outcome: r.messages for r in S.read_latest(spark, f"{scratch}/sink", ["outcome"], ["messages"]).collect()}
     assert out == {"accepted": 1, "no_marker": 2}
+
+
+def test_output_and_checkpoint_are_reset_together(spark, scratch):
+    import pytest
+
+    source = f"{scratch}/src"
+    messages(spark, [("7", "70")]).coalesce(1).write.parquet(source)
+    q = S.start_play_count_stream(read_log_stream_files(spark, source), f"{scratch}/sink", f"{scratch}/ck")
+    q.processAllAvailable()
+    q.stop()
+    with pytest.raises(S.CheckpointMismatch):
+        S.start_play_count_stream(read_log_stream_files(spark, source), f"{scratch}/sink", f"{scratch}/ck2")
+    with pytest.raises(S.CheckpointMismatch):
+        S.start_play_count_stream(read_log_stream_files(spark, source), f"{scratch}/sink2", f"{scratch}/ck")
+    q = S.start_play_count_stream(read_log_stream_files(spark, source), f"{scratch}/sink3", f"{scratch}/ck3")
+    q.processAllAvailable()
+    q.stop()
+    assert totals(spark, f"{scratch}/sink3") == {("7", None): 1, ("7", "70"): 1}
