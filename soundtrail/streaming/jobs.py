@@ -223,18 +223,65 @@ def start_play_count_stream(
 
 
 def read_latest(
-    spark: SparkSession, sink: str, keys: Sequence[str], values: Sequence[str]
+    spark: SparkSession,
+    sink: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot: str | None = None,
 ) -> DataFrame | None:
-    """Latest published value of every key (None when nothing was published)."""
-    if not _batch_folders(spark, sink):
+    """Latest published value of every key (None when nothing was published).
+
+    With ``snapshot`` (written by :func:`compact_published`), only the batches
+    after the snapshot's batch are read besides it; the ``batch_id`` bound
+    is a partition filter, so older batch folders are never opened.
+    """
+    rows = None
+    if snapshot is not None and path_exists(spark, snapshot):
+        rows = spark.read.parquet(snapshot)
+        upto = rows.agg(F.max("batch_id")).scalar()
+        if _batch_folders(spark, sink):
+            newer = spark.read.parquet(sink).where(F.col("batch_id") > upto)
+            rows = rows.unionByName(newer.select(*rows.columns))
+    elif _batch_folders(spark, sink):
+        rows = spark.read.parquet(sink)
+    if rows is None:
         return None
-    rows = spark.read.parquet(sink)
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def read_play_counts(spark: SparkSession, sink: str) -> DataFrame | None:
+def compact_published(
+    spark: SparkSession,
+    sink: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    snapshot: str,
+    previous: str | None = None,
+) -> str:
+    """Write the latest value of every key to a new ``snapshot`` folder.
+
+    ``previous`` is an earlier snapshot to start from. Each row keeps the
+    batch id it came from, so later reads take the snapshot plus newer
+    batches only. Batch folders are left in place.
+    """
+    if path_exists(spark, snapshot):
+        raise FileExistsError(f"snapshot folder already exists: {snapshot}")
+    if not _batch_folders(spark, sink):
+        raise ValueError(f"nothing published yet in {sink}")
+    rows = spark.read.parquet(sink)
+    if previous is not None:
+        rows = rows.unionByName(spark.read.parquet(previous).select(*rows.columns))
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values], F.col("batch_id")), F.col("batch_id")).alias("_v")
+    )
+    latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in [*values, "batch_id"]]).write.parquet(
+        snapshot
+    )
+    return snapshot
+
+
+def read_play_counts(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame | None:
     """Current album and program totals from the play-count sink."""
-    return read_latest(spark, sink, PLAY_COUNTER_KEYS, ["play_count"])
+    return read_latest(spark, sink, PLAY_COUNTER_KEYS, ["play_count"], snapshot)

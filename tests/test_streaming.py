@@ -92,3 +92,17 @@ def test_output_and_checkpoint_are_reset_together(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert totals(spark, f"{scratch}/sink3") == {("7", None): 1, ("7", "70"): 1}
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    source, sink, ck = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ck"
+    messages(spark, [("7", "70"), ("8", "80")]).coalesce(1).write.parquet(source)
+    q = S.start_play_count_stream(read_log_stream_files(spark, source), sink, ck)
+    q.processAllAvailable()
+    snap = S.compact_published(spark, sink, S.PLAY_COUNTER_KEYS, ["play_count"], f"{scratch}/snap1")
+    messages(spark, [("7", "71")], start_offset=10).coalesce(1).write.mode("append").parquet(source)
+    q.processAllAvailable()
+    q.stop()
+    got = {(r.album_id, r.program_id): r.play_count for r in S.read_play_counts(spark, sink, snap).collect()}
+    assert got == totals(spark, sink) == {("7", None): 2, ("7", "70"): 1, ("7", "71"): 1,
+                                          ("8", None): 1, ("8", "80"): 1}
