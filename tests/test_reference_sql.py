@@ -70,3 +70,34 @@ def test_matches_reference_on_odd_rows(spark, duck_odd, data_root, name):
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
     want = collections.Counter(tuple(_norm(x) for x in r) for r in duck_odd.sql(REFERENCE_SQL[name]).fetchall())
     assert got == want
+
+
+def test_approximate_listeners_within_five_percent(spark, duck, data_root):
+    df = queries.approx_album_listeners(spark, f"{data_root}/sf0.001")
+    approx = {r.album_id: r.approx_listeners for r in df.collect()}
+    exact_sql = REFERENCE_SQL["album_listeners"].replace(
+        "SELECT event_date, album_id, count(DISTINCT device_id) AS listeners, count(*) AS plays\n"
+        "      FROM plays WHERE device_id IS NOT NULL GROUP BY 1, 2",
+        "SELECT album_id, count(DISTINCT device_id) FROM plays WHERE device_id IS NOT NULL GROUP BY 1",
+    )
+    exact = dict(duck.sql(exact_sql).fetchall())
+    assert set(approx) == set(exact)
+    for album, n in exact.items():
+        assert abs(approx[album] - n) <= 0.05 * n
+
+
+def test_quantile_ranks_within_a_hundredth(spark, duck, data_root):
+    df = queries.play_time_quantiles(spark, f"{data_root}/sf0.001")
+    values = duck.sql(REFERENCE_SQL["play_events"]).fetchall()
+    by_day = {}
+    for r in values:
+        if r[7] is not None and r[7] >= 0:
+            by_day.setdefault(r[2], []).append(r[7])
+    for row in df.collect():
+        vals = sorted(by_day[row.event_date])
+        assert row.plays == len(vals)
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            assert v in vals
+            lo = sum(x < v for x in vals) / len(vals)
+            hi = sum(x <= v for x in vals) / len(vals)
+            assert lo - 0.01 <= q <= hi + 0.01

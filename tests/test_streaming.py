@@ -106,3 +106,32 @@ def test_compaction_keeps_totals(spark, scratch):
     got = {(r.album_id, r.program_id): r.play_count for r in S.read_play_counts(spark, sink, snap).collect()}
     assert got == totals(spark, sink) == {("7", None): 2, ("7", "70"): 1, ("7", "71"): 1,
                                           ("8", None): 1, ("8", "80"): 1}
+
+
+def _plays_at(spark, items, offset):
+    rows = []
+    for i, (album, ts) in enumerate(items):
+        value = line(time=ts.strftime("%d/%b/%Y:%H:%M:%S +0000"),
+                     payload={"deviceId": "d", "behaviorKey": "DFSJ400",
+                              "behaviorData": {"albumId": album, "programId": "1"}})
+        rows.append((0, offset + i, T0, value))
+    return spark.createDataFrame(rows, LOG_STREAM)
+
+
+def test_windowed_plays_drop_very_late_events(spark, scratch):
+    base = dt.datetime(2024, 3, 21, 12, 0, 0)
+    source = f"{scratch}/src"
+    _plays_at(spark, [("a", base), ("a", base + dt.timedelta(minutes=3)), ("a", base + dt.timedelta(hours=3))], 0) \
+        .coalesce(1).write.parquet(source)
+    q = S.start_publishing(S.windowed_plays(read_log_stream_files(spark, source)), f"{scratch}/sink", f"{scratch}/ck")
+    q.processAllAvailable()
+    # Far behind the watermark (3 h seen, 1 h allowed): dropped; 30 min late: counted.
+    _plays_at(spark, [("a", base + dt.timedelta(minutes=5)), ("a", base + dt.timedelta(hours=2, minutes=30))], 10) \
+        .coalesce(1).write.mode("append").parquet(source)
+    q.processAllAvailable()
+    q.stop()
+    out = S.read_latest(spark, f"{scratch}/sink", ["window_start", "album_id"], ["plays"]).collect()
+    got = {r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start: r.plays for r in out}
+    assert got[base] == 2
+    assert got[base + dt.timedelta(hours=2, minutes=30)] == 1
+    assert got[base + dt.timedelta(hours=3)] == 1
