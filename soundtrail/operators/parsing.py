@@ -281,6 +281,23 @@ def with_payload_attrs(df: DataFrame) -> DataFrame:
     )
 
 
+def decode_payloads(split_lines: DataFrame) -> DataFrame:
+    """Split lines plus ``behavior_flag``, ``decoded`` and ``member_names``.
+
+    ``member_names`` lists the distinct top-level payload members, sorted by
+    code point, for payloads that decode to a JSON object.
+    """
+    out = with_payload(with_payload_text(split_lines))
+    return out.withColumn(
+        "member_names", F.when(F.col("decoded"), member_names(F.col("payload_json")))
+    )
+
+
+def flatten_behavior(split_lines: DataFrame) -> DataFrame:
+    """Decoded lines with the payload members lifted into event columns."""
+    return with_payload(with_payload_text(split_lines)).where(F.col("decoded"))
+
+
 def member_names(json_text: Column) -> Column:
     """Distinct top-level member names of a JSON object, sorted by code point."""
     return F.array_sort(F.array_distinct(F.json_object_keys(json_text)))

@@ -81,7 +81,7 @@ def ingest_log_days(
         events = merge_events(
             valid_events(staged), keys=("log_date", "device_id", "access_ts"), merge=merge
         )
-        write_days(spark, events, table, wanted, ("event_date",))
+        write_events(spark, events, table, wanted)
         if quarantine is not None:
             write_days(spark, quarantine_lines(staged), quarantine, wanted, ())
     finally:
@@ -99,6 +99,16 @@ def write_days(spark, df: DataFrame, table: str, days, sub_partitions=()) -> Non
         replace_day(df.where(F.col("log_date") == F.lit(day)), table, day, "log_date", sub_partitions)
 
 
+def write_events(spark: SparkSession, events: DataFrame, table: str, days) -> None:
+    """Write merged events to ``table/log_date=<day>/event_date=<day>``, replacing those folder days."""
+    write_days(spark, events, table, [parse_day(d) for d in days], ("event_date",))
+
+
+def write_retention(rates: DataFrame, table: str) -> None:
+    """Upsert retention rows by (cycle_days, base_date)."""
+    write_by_keys(rates, table, ("cycle_days", "base_date"))
+
+
 def ingest_log_day(
     spark: SparkSession,
     lines: DataFrame,
@@ -135,7 +145,7 @@ def retention_job(
     upserted by (key, field). Returns the rows written.
     """
     rates = retention_rate(events, cycles, as_of)
-    write_by_keys(rates, table, ("cycle_days", "base_date"))
+    write_retention(rates, table)
     written = spark.read.parquet(table).join(
         rates.select("cycle_days", "base_date"), ["cycle_days", "base_date"], "left_semi"
     )

@@ -95,20 +95,14 @@ def classify_request_type(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parameter name, decodability and top-level member names of each kept line."""
-    out = parsing.with_payload(parsing.with_payload_text(parsing.split_log_lines(access_log(spark, sf_dir))))
-    return out.select(
-        "file_path",
-        "line_no",
-        "behavior_flag",
-        "decoded",
-        F.when(F.col("decoded"), parsing.member_names(F.col("payload_json"))).alias("member_names"),
-    )
+    out = parsing.decode_payloads(parsing.split_log_lines(access_log(spark, sf_dir)))
+    return out.select("file_path", "line_no", "behavior_flag", "decoded", "member_names")
 
 
 def flatten_behavior(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Payload members lifted into event columns, for lines whose payload decodes."""
-    out = parsing.with_payload(parsing.with_payload_text(parsing.split_log_lines(access_log(spark, sf_dir))))
-    return out.where("decoded").select(
+    out = parsing.flatten_behavior(parsing.split_log_lines(access_log(spark, sf_dir)))
+    return out.select(
         "file_path",
         "line_no",
         "device_id",

@@ -215,11 +215,18 @@ def start_publishing(
     return writer.start()
 
 
+def write_play_counters(
+    counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish a streaming album/program count aggregate in update mode."""
+    return start_publishing(counts, sink, checkpoint, "update", trigger)
+
+
 def start_play_count_stream(
     messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """The play-count job: running album and program totals published per batch."""
-    return start_publishing(running_play_counts(messages), sink, checkpoint, "update", trigger)
+    return write_play_counters(running_play_counts(messages), sink, checkpoint, trigger)
 
 
 def read_latest(
