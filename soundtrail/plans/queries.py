@@ -46,8 +46,23 @@ def range_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_ip_range_file(spark, _path(sf_dir, "ip_range_file"))
 
 
+_VALIDATED: dict = {}
+
+
 def ranges(spark: SparkSession, sf_dir: str) -> geo.RangeTable:
-    return geo.load_ip_ranges(range_lines(spark, sf_dir))
+    """The validated IP ranges; an unchanged range file is validated once per session."""
+    path = _path(sf_dir, "ip_range_file")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = tuple(
+        (st.getPath().toString(), st.getLen(), st.getModificationTime())
+        for st in fs.listStatus(hpath)
+    )
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if key not in _VALIDATED:
+        _VALIDATED[key] = geo.load_ip_ranges(range_lines(spark, sf_dir))
+    return _VALIDATED[key]
 
 
 def typed_store(spark: SparkSession, sf_dir: str) -> DataFrame:
