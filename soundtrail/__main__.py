@@ -6,13 +6,15 @@
     python -m soundtrail play-counts --topic-files DIR --sink PATH --checkpoint PATH
 
 ``--logs`` is the root of the ``yyyy/MM/dd`` log folders and ``--ranges`` the
-pipe-separated IP range text file. The event table is read with one row per
-(device, second), merged across folder days.
+pipe-separated IP range text file. Tagging reads its seven days of the event
+table with one row per (device, second), merged across folder days; retention
+reads only devices and days, which merging cannot change.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -60,11 +62,15 @@ def main(argv=None) -> int:
         for log_date, read, rejected in report.audit:
             print(f"{log_date} input_rows={read} rejected_rows={rejected}")
     elif args.job == "retention":
-        events = jobs.read_merged_events(spark, args.table)
+        events = tables.read_event_table(spark, args.table, columns=["device_id", "event_date"])
         jobs.retention_job(spark, events, f"{args.out}/rates", args.cycles, args.as_of, f"{args.out}/kv")
     elif args.job == "tagging":
-        events = jobs.read_merged_events(spark, args.table)
-        jobs.tagging_job(spark, events, args.start, args.out)
+        start = tables.parse_day(args.start)
+        end = start + dt.timedelta(days=7)
+        events = jobs.read_merged_events(
+            spark, args.table, start, end, ["album_id", "anchor_id", "play_time_s"]
+        )
+        jobs.tagging_job(spark, events, start, args.out)
     else:
         if args.topic_files:
             msgs = tables.read_log_stream_files(spark, args.topic_files)

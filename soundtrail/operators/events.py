@@ -18,6 +18,7 @@ def merge_events(
     order: tuple[str, ...] = WRITE_ORDER,
     keys: tuple[str, ...] = ("device_id", "access_ts"),
     merge: bool = True,
+    lines_col: str | None = None,
 ) -> DataFrame:
     """One row per device and second; the latest non-null value of each column wins.
 
@@ -29,7 +30,9 @@ def merge_events(
 
     ``max_by`` is a declarative aggregate, so each map task pre-merges its
     rows before the shuffle and a hot key never sends all its lines to one
-    task. With ``merge=False`` every event stays a row of its own.
+    task. With ``merge=False`` every event stays a row of its own. When
+    already-merged rows are merged again, ``lines_col`` names their line
+    counts, which are added up.
     """
     cols = [c for c in (value_columns or EVENT_VALUE_COLUMNS) if c in events.columns]
     if not merge:
@@ -39,7 +42,7 @@ def merge_events(
         latest_folder = [] if "log_date" in keys else [F.max("log_date").alias("log_date")]
         out = events.groupBy(*keys).agg(
             *latest_folder,
-            F.count(F.lit(1)).alias("merged_lines"),
+            (F.sum(lines_col) if lines_col else F.count(F.lit(1))).cast("bigint").alias("merged_lines"),
             *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(c) for c in cols],
         )
     out = out.withColumn("event_date", local_date(F.col("access_ts")))

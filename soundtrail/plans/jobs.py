@@ -121,14 +121,33 @@ def ingest_log_day(
     return ingest_log_days(spark, lines, range_lines, table, [parse_day(day)], quarantine)
 
 
-def read_merged_events(spark: SparkSession, table: str, start=None, end=None) -> DataFrame:
+def read_merged_events(
+    spark: SparkSession,
+    table: str,
+    start=None,
+    end=None,
+    value_columns: list[str] | None = None,
+) -> DataFrame:
     """Event table rows with one row per (device, second) across folder days.
 
-    A key found in several folders is merged again in folder-day order.
+    A key found in several folders is merged again in folder-day order. The
+    day bounds are partition filters, and only ``value_columns`` (default:
+    all) are merged, so a weekly profile shuffles one week of three columns.
+    Retention needs no merge: merging never changes which devices were active
+    on which day, so read ``device_id`` and ``event_date`` directly.
     """
-    rows = read_event_table(spark, table, start, end)
-    merged = merge_events(rows.withColumn("file_path", F.lit("")).withColumn("line_no", F.lit(0)))
-    return merged.select(*[f.name for f in EVENT_TABLE.fields])
+    cols = value_columns or [c for c in EVENT_TABLE.fieldNames() if c not in
+                             ("device_id", "access_ts", "event_date", "log_date", "merged_lines")]
+    rows = read_event_table(spark, table, start, end,
+                            ["device_id", "access_ts", "event_date", "log_date", "merged_lines", *cols])
+    merged = merge_events(
+        rows.withColumnRenamed("merged_lines", "_lines")
+        .withColumn("file_path", F.lit(""))
+        .withColumn("line_no", F.lit(0)),
+        value_columns=cols,
+        lines_col="_lines",
+    )
+    return merged
 
 
 def retention_job(

@@ -107,3 +107,15 @@ def test_event_table_scan_prunes_partitions(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert sorted(r.device_id for r in df.collect()) == ["a", "b", "late"]
+
+
+def test_merged_read_across_folders(spark, scratch):
+    table = f"{scratch}/events"
+    rl = ranges_df(spark, RANGE_LINES)
+    first = lines_df(spark, [line(payload=payload("d1", albumId="7", anchorId="3"))] * 2, DAY)
+    # The same event again, resent in the next day's folder with another album.
+    again = lines_df(spark, [line(payload=payload("d1", albumId="8"))], NEXT, "2018/05/08/s1/access.log")
+    jobs.ingest_log_days(spark, first.unionByName(again), rl, table)
+    assert read_event_table(spark, table).count() == 2
+    merged = jobs.read_merged_events(spark, table, DAY, NEXT, ["album_id", "anchor_id"]).collect()
+    assert [(r.album_id, r.anchor_id, r.log_date, r.merged_lines) for r in merged] == [("8", "3", NEXT, 3)]
