@@ -265,6 +265,11 @@ def play_time_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plays.play_time_quantiles(_plays(spark, sf_dir))
 
 
+def album_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """1, 3 and 7-day return rate of each album's listeners, from the raw logs' plays."""
+    return activity.album_retention(_plays(spark, sf_dir), activity.DEFAULT_CYCLES)
+
+
 def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listening sessions of every device from the raw logs' plays."""
     return sessions.listening_sessions(_plays(spark, sf_dir))

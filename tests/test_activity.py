@@ -83,3 +83,12 @@ def test_approximate_counts_within_five_percent(spark):
     approx = {r.event_date: r.approx_active_devices for r in activity.approx_daily_active_devices(ev).collect()}
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_album_retention(spark):
+    rows = [(D, "a", "7"), (D, "b", "7"), (D, "a", "8"), (D + dt.timedelta(days=1), "a", "7"),
+            (D + dt.timedelta(days=1), "b", "8"), (D + dt.timedelta(days=1), None, "7")]
+    plays = spark.createDataFrame(rows, "event_date date, device_id string, album_id string")
+    got = {(r.album_id, r.base_date, r.cycle_days): (r.listeners, r.returned, str(r.rate))
+           for r in activity.album_retention(plays, [1]).collect()}
+    assert got == {("7", D, 1): (2, 1, "0.50"), ("8", D, 1): (1, 0, "0.00")}
