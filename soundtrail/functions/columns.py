@@ -25,8 +25,10 @@ def java_split(col: Column, delimiter: str) -> Column:
     strings, so a trailing delimiter adds no field. Leading and inner empty
     parts are kept.
     """
-    d = re.escape(delimiter)
-    return F.split(F.regexp_replace(col, f"(?:{d})+$", ""), d)
+    if len(delimiter) != 1:
+        raise ValueError("delimiter must be one character")
+    # rtrim scans back from the end; a regex replace would scan the whole line.
+    return F.split(F.rtrim(col, F.lit(delimiter)), re.escape(delimiter))
 
 
 def not_blank(col: Column) -> Column:
