@@ -219,27 +219,42 @@ def combined_daily_active_devices(store_events: DataFrame, log_events: DataFrame
     )
 
 
-def album_retention(plays: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None) -> DataFrame:
-    """Share of an album's listeners on day D who play it again exactly N days later.
+def return_rate(
+    plays: DataFrame, item: str, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None
+) -> DataFrame:
+    """Share of an item's listeners on day D who play the same item exactly N days later.
 
-    Plays are grouped by (device, album) into the set of days the device
-    played the album; like device day sets this is bounded by the calendar,
-    and one shuffle answers every (album, D, N). ``as_of`` defaults to the
-    latest play day.
+    ``item`` is a play column such as ``album_id`` or ``anchor_id``; plays
+    without a device or item are ignored. Plays are grouped by (device, item)
+    into the set of days the device played the item; like device day sets
+    this is bounded by the calendar, and one shuffle answers every
+    (item, D, N). ``as_of`` defaults to the latest play day.
     """
     ns = _check_cycles(cycles)
-    pairs = plays.where(F.col("device_id").isNotNull()).select("device_id", "album_id", "event_date")
+    pairs = plays.where(F.col("device_id").isNotNull() & F.col(item).isNotNull()).select(
+        "device_id", item, "event_date"
+    )
     limit = _resolve_as_of(pairs, as_of)
-    per_pair = pairs.groupBy("device_id", "album_id").agg(F.collect_set("event_date").alias("days"))
-    rows = per_pair.select("album_id", "days", F.explode("days").alias("base_date"))
+    per_pair = pairs.groupBy("device_id", item).agg(F.collect_set("event_date").alias("days"))
+    rows = per_pair.select(item, "days", F.explode("days").alias("base_date"))
     rows = rows.select(
-        "album_id", "days", "base_date", F.explode(F.array(*[F.lit(n) for n in ns])).alias("cycle_days")
+        item, "days", "base_date", F.explode(F.array(*[F.lit(n) for n in ns])).alias("cycle_days")
     )
     target = F.date_add(F.col("base_date"), F.col("cycle_days"))
-    out = rows.where(target <= limit).groupBy("album_id", "base_date", "cycle_days").agg(
+    out = rows.where(target <= limit).groupBy(item, "base_date", "cycle_days").agg(
         F.count(F.lit(1)).alias("listeners"),
         F.count_if(F.array_contains(F.col("days"), target)).alias("returned"),
     )
     return out.withColumn("rate", half_up_rate(F.col("returned"), F.col("listeners"))).select(
-        "album_id", "base_date", F.col("cycle_days").cast("int"), "listeners", "returned", "rate"
+        item, "base_date", F.col("cycle_days").cast("int"), "listeners", "returned", "rate"
     )
+
+
+def album_retention(plays: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None) -> DataFrame:
+    """Return rate of each album's listeners (see :func:`return_rate`)."""
+    return return_rate(plays, "album_id", cycles, as_of)
+
+
+def anchor_retention(plays: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None) -> DataFrame:
+    """Return rate of each anchor's listeners (see :func:`return_rate`)."""
+    return return_rate(plays, "anchor_id", cycles, as_of)

@@ -270,6 +270,11 @@ def album_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.album_retention(_plays(spark, sf_dir), activity.DEFAULT_CYCLES)
 
 
+def anchor_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """1, 3 and 7-day return rate of each anchor's listeners, from the raw logs' plays."""
+    return activity.anchor_retention(_plays(spark, sf_dir), activity.DEFAULT_CYCLES)
+
+
 def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listening sessions of every device from the raw logs' plays."""
     return sessions.listening_sessions(_plays(spark, sf_dir))

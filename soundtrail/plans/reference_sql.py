@@ -661,20 +661,28 @@ SELECT device_id, min(access_ts) AS session_start, max(access_ts) AS session_end
 FROM numbered GROUP BY device_id, n"""
 )
 
-REFERENCE_SQL["album_retention"] = (
-    _LOGS_NOGEO
-    + """, pa AS (SELECT DISTINCT device_id, album_id, event_date FROM plays WHERE device_id IS NOT NULL),
+def _return_rate_sql(item: str) -> str:
+    return (
+        _LOGS_NOGEO
+        + f""", pa AS (
+  SELECT DISTINCT device_id, {item}, event_date FROM plays
+  WHERE device_id IS NOT NULL AND {item} IS NOT NULL
+),
 bounds AS (SELECT max(event_date) AS as_of FROM pa),
 cycles AS (SELECT CAST(unnest([1, 3, 7]) AS INTEGER) AS cycle_days),
 r AS (
-  SELECT b.album_id, b.event_date AS base_date, c.cycle_days, count(*) AS listeners,
+  SELECT b.{item}, b.event_date AS base_date, c.cycle_days, count(*) AS listeners,
     count(l.device_id) AS returned
   FROM pa b CROSS JOIN cycles c
-  LEFT JOIN pa l ON l.device_id = b.device_id AND l.album_id = b.album_id
+  LEFT JOIN pa l ON l.device_id = b.device_id AND l.{item} = b.{item}
     AND l.event_date = b.event_date + c.cycle_days
   GROUP BY 1, 2, 3
 )
-SELECT album_id, base_date, cycle_days, listeners, CAST(returned AS BIGINT) AS returned,
+SELECT {item}, base_date, cycle_days, listeners, CAST(returned AS BIGINT) AS returned,
   CAST(CAST(floor((200 * returned + listeners) / (2 * listeners)) AS BIGINT) / 100.0 AS DECIMAL(3,2)) AS rate
 FROM r, bounds WHERE base_date + cycle_days <= as_of"""
-)
+    )
+
+
+REFERENCE_SQL["album_retention"] = _return_rate_sql("album_id")
+REFERENCE_SQL["anchor_retention"] = _return_rate_sql("anchor_id")
