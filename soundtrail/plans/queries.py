@@ -23,6 +23,9 @@ PARSE_LOG_COLUMNS = ["file_path", "line_no", "log_date", "reject_reason", *parsi
 VALID_EVENT_COLUMNS = ["file_path", "line_no", "log_date", *parsing.PARSED_COLUMNS]
 TAG_COLUMNS = ["row_key", "device_id", "tag", "weight"]
 
+# Example days for the reports that take a day: a folder day of the raw logs,
+# a week start in the stored event table, a week start in the raw logs and a
+# base day for the retained-device list. Each report takes its own day too.
 DEFAULT_INGEST_DAY = "2024-03-05"
 DEFAULT_PROFILE_START = "2024-01-08"
 DEFAULT_LOG_PROFILE_START = "2024-03-04"
