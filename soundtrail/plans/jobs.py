@@ -54,11 +54,8 @@ def ingest_log_days(
     it, so the counts are exact whatever tasks were retried.
     """
     ranges = load_ip_ranges(range_lines)
-    if days is None:
-        wanted = sorted(r[0] for r in lines.select("log_date").distinct().collect())
-        if not wanted:
-            raise ValueError("no log lines to ingest")
-    else:
+    wanted = None
+    if days is not None:
         wanted = sorted({parse_day(d) for d in ([days] if isinstance(days, str) else days)})
         lines = lines.where(F.col("log_date").isin(wanted))
 
@@ -75,7 +72,13 @@ def ingest_log_days(
             (r["log_date"], r["input_rows"], r["rejected_rows"])
             for r in ingest_audit(staged).orderBy("log_date").collect()
         ]
-        missing = sorted(set(wanted) - {a[0] for a in audit})
+        present = [a[0] for a in audit]
+        if wanted is None:
+            # Every folder day present, known from the audit of the staged parse.
+            wanted = present
+            if not wanted:
+                raise ValueError("no log lines to ingest")
+        missing = sorted(set(wanted) - set(present))
         if missing:
             raise ValueError(f"no log lines for folder day(s) {[d.isoformat() for d in missing]}")
         events = merge_events(
