@@ -65,7 +65,11 @@ def ingest_log_days(
             "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))
         )
     staging = work_dir(spark, "ingest-staging")
-    parsed.write.partitionBy("log_date").parquet(staging)
+    # Partition the staging table only when it is read back one day at a time
+    # (several days into an existing table); otherwise fewer, larger files.
+    per_day_reads = path_exists(spark, table) and (wanted is None or len(wanted) > 1)
+    writer = parsed.write.partitionBy("log_date") if per_day_reads else parsed.write
+    writer.parquet(staging)
     try:
         staged = spark.read.schema(parsed.schema).parquet(staging)
         audit = [
