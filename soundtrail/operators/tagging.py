@@ -183,7 +183,13 @@ def tag_profiles(
 
 
 def tag_profile_map(profiles: DataFrame) -> DataFrame:
-    """One row per device with its tag -> weight map and the number of tags."""
+    """One row per device with its tag -> weight map and the number of tags.
+
+    The map is the requested output, so each device's tags meet in one row;
+    their number is bounded by the catalogue (albums, anchors and four
+    listening levels), not by how many events the device sent, because the
+    profile rows are already summed per (device, tag).
+    """
     out = profiles.groupBy("device_id").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("tags")
     )
