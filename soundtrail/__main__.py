@@ -3,7 +3,7 @@
     python -m soundtrail ingest --logs ROOT --ranges FILE --table PATH --day 2024-03-05
     python -m soundtrail retention --table PATH --out PATH [--cycles 1 3 7] [--as-of DAY]
     python -m soundtrail tagging --table PATH --out PATH --start 2024-03-04
-    python -m soundtrail play-counts --topic-files DIR --sink PATH --checkpoint PATH
+    python -m soundtrail play-counts --topic-files DIR --sink PATH --checkpoint PATH [--available-now]
 
 ``--logs`` is the root of the ``yyyy/MM/dd`` log folders and ``--ranges`` the
 pipe-separated IP range text file. Tagging reads its seven days of the event
@@ -45,6 +45,11 @@ def _args(argv):
     play.add_argument("--sink", required=True)
     play.add_argument("--checkpoint", required=True)
     play.add_argument("--trigger", default="3 seconds")
+    play.add_argument(
+        "--available-now",
+        action="store_true",
+        help="process every pending message, then stop (catch-up runs)",
+    )
     return p.parse_args(argv)
 
 
@@ -76,9 +81,8 @@ def main(argv=None) -> int:
             msgs = tables.read_log_stream_files(spark, args.topic_files)
         else:
             msgs = tables.read_log_topic(spark, args.kafka_servers, args.topic)
-        query = streams.start_play_count_stream(
-            msgs, args.sink, args.checkpoint, {"processingTime": args.trigger}
-        )
+        trigger = {"availableNow": True} if args.available_now else {"processingTime": args.trigger}
+        query = streams.start_play_count_stream(msgs, args.sink, args.checkpoint, trigger)
         query.awaitTermination()
     return 0
 

@@ -135,3 +135,15 @@ def test_windowed_plays_drop_very_late_events(spark, scratch):
     assert got[base] == 2
     assert got[base + dt.timedelta(hours=2, minutes=30)] == 1
     assert got[base + dt.timedelta(hours=3)] == 1
+
+
+def test_cli_catch_up_run(spark, scratch):
+    from soundtrail.__main__ import main
+
+    source, sink, ck = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/ck"
+    messages(spark, [("7", "70"), ("7", "71")]).coalesce(1).write.parquet(source)
+    args = ["play-counts", "--topic-files", source, "--sink", sink, "--checkpoint", ck, "--available-now"]
+    assert main(args) == 0
+    messages(spark, [("7", "70")], start_offset=10).coalesce(1).write.mode("append").parquet(source)
+    assert main(args) == 0
+    assert totals(spark, sink) == {("7", None): 3, ("7", "70"): 2, ("7", "71"): 1}
