@@ -56,3 +56,21 @@ def test_cli_runs_ingest_retention_and_tagging(spark, scratch):
     assert [(r.active_devices, str(r.rate)) for r in rates] == [(1, "1.00")]
     assert main(["tagging", "--table", table, "--out", os.path.join(scratch, "tags"), "--start", "2018-05-07"]) == 0
     assert spark.read.parquet(os.path.join(scratch, "tags")).count() == 3
+
+
+def test_position_key_increases_across_splits(spark, scratch):
+    folder = os.path.join(scratch, "2018", "05", "07", "srv1")
+    os.makedirs(folder)
+    values = [line(ip=f"1.0.{i // 256}.{i % 256}") for i in range(300)]
+    with open(os.path.join(folder, "big.log"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(values) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        df = read_daily_logs(spark, scratch, "2018-05-07")
+        assert df.rdd.getNumPartitions() > 5
+        rows = df.orderBy("line_no").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [r.value for r in rows] == values
