@@ -135,26 +135,27 @@ def retention_by_country(
     """Retention of (base day, country) cohorts.
 
     A device is in cohort (D, country) when it has an event on D with that
-    country; it is retained when it is active anywhere on D + N.
+    country; it is retained when it is active anywhere on D + N. One shuffle
+    by device gathers its active days and its (day, country) pairs, both
+    bounded by the calendar and the countries rather than by traffic, and
+    every cohort and cycle is answered from them without a join.
     """
     ns = _check_cycles(cycles)
     limit = _resolve_as_of(events, as_of)
-    cohorts = events.select("device_id", "event_date", "country").distinct()
-    cohorts = cohorts.select(
-        "device_id",
-        F.col("event_date").alias("base_date"),
-        "country",
-        F.explode(F.array(*[F.lit(n) for n in ns])).alias("cycle_days"),
+    per_device = events.groupBy("device_id").agg(
+        F.collect_set("event_date").alias("days"),
+        F.collect_set(F.struct("event_date", "country")).alias("cohorts"),
     )
-    cohorts = cohorts.withColumn("target", F.date_add(F.col("base_date"), F.col("cycle_days")))
-    cohorts = cohorts.where(F.col("target") <= limit)
-    seen = active_devices(events).select(
-        "device_id", F.col("event_date").alias("target"), F.lit(True).alias("_hit")
+    rows = per_device.select("days", F.explode("cohorts").alias("c")).select(
+        "days",
+        F.col("c.event_date").alias("base_date"),
+        F.col("c.country").alias("country"),
+        F.explode(F.array(*[F.lit(n) for n in ns])).alias("cycle_days"),
     )
-    joined = cohorts.join(seen, ["device_id", "target"], "left")
-    out = joined.groupBy("base_date", "country", "cycle_days").agg(
+    target = F.date_add(F.col("base_date"), F.col("cycle_days"))
+    out = rows.where(target <= limit).groupBy("base_date", "country", "cycle_days").agg(
         F.count(F.lit(1)).alias("active_devices"),
-        F.count("_hit").alias("retained_devices"),
+        F.count_if(F.array_contains(F.col("days"), target)).alias("retained_devices"),
     )
     return out.withColumn(
         "rate", half_up_rate(F.col("retained_devices"), F.col("active_devices"))
