@@ -155,10 +155,17 @@ def enrich_geo(
         F.col("city").alias("_city"),
     )
     block_rows_bound = ranges.rows + (1 << (32 - bucket_bits))
-    if block_rows_bound <= max_broadcast_rows:
+    broadcast = block_rows_bound <= max_broadcast_rows
+    if broadcast:
         side = F.broadcast(side)
     base = df.drop("country", "province", "city").withColumn("ip_num", ip_to_number(F.col(ip_col)))
-    base = base.withColumn("_block", F.shiftright(F.col("ip_num"), bucket_bits))
+    block = F.shiftright(F.col("ip_num"), bucket_bits)
+    if not broadcast:
+        # Shuffle join: rows without a valid address would all share the null
+        # key and one task; spread them over negative blocks, which no range has.
+        salt = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(4096))
+        block = F.coalesce(block, salt)
+    base = base.withColumn("_block", block)
     cond = (base["_block"] == side["ip_block"]) & base["ip_num"].between(side["_start"], side["_end"])
     joined = base.join(side, cond, "left")
     out = joined.withColumns(

@@ -61,3 +61,12 @@ def test_large_range_side_falls_back_to_shuffle_join(spark):
     rt = geo.load_ip_ranges(ranges_df(spark, RANGE_LINES))
     df = geo.enrich_geo(parsing.split_log_lines(lines_df(spark, [line()])), rt, max_broadcast_rows=10)
     assert [r.city for r in df.collect()] == ["CityA"]
+
+
+def test_shuffle_join_spreads_invalid_addresses(spark):
+    rt = geo.load_ip_ranges(ranges_df(spark, RANGE_LINES))
+    ips = ["-", "::1", "1.0.1.5", "256.1.1.1", "1.1.0.9"] * 3
+    df = parsing.split_log_lines(lines_df(spark, [line(ip=ip) for ip in ips]))
+    out = geo.enrich_geo(df, rt, max_broadcast_rows=10).orderBy("line_no").collect()
+    assert [r.city for r in out] == ["unknown", "unknown", "CityA", "unknown", "CityB"] * 3
+    assert [r.ip_num for r in out][:3] == [None, None, 16777477]
