@@ -147,3 +147,17 @@ def test_cli_catch_up_run(spark, scratch):
     messages(spark, [("7", "70")], start_offset=10).coalesce(1).write.mode("append").parquet(source)
     assert main(args) == 0
     assert totals(spark, sink) == {("7", None): 3, ("7", "70"): 2, ("7", "71"): 1}
+
+
+def test_bounded_device_state_keeps_recent_counts(spark, scratch):
+    msgs = messages(spark, [("1", "2"), ("1", "3"), ("4", "5")])
+    msgs.coalesce(1).write.parquet(f"{scratch}/src")
+    results = []
+    for i, keep in enumerate([None, "30 days"]):
+        q = S.start_publishing(S.device_day_events(read_log_stream_files(spark, f"{scratch}/src"), keep),
+                               f"{scratch}/sink{i}", f"{scratch}/ck{i}")
+        q.processAllAvailable()
+        q.stop()
+        pairs = S.read_latest(spark, f"{scratch}/sink{i}", ["event_date", "device_id"], ["events"])
+        results.append(sorted(tuple(r) for r in S.active_devices_from(pairs).collect()))
+    assert results[0] == results[1] == [(dt.date(2024, 3, 22), 3, 3)]
