@@ -22,3 +22,24 @@ def test_plan_is_jvm_only(spark, data_root, name):
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                  "MapInPandas", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert node not in plan, f"{name} plans {node}"
+
+
+@pytest.mark.parametrize(
+    "name,columns",
+    [
+        ("daily_active_devices", {"device_id", "access_time"}),
+        ("retention_rate", {"device_id", "access_time"}),
+        ("tag_profiles", {"device_id", "access_time", "album_id", "anchor_id", "play_time"}),
+        ("classify_request_type", {"file_path", "line_no", "value"}),
+    ],
+)
+def test_scans_read_only_needed_columns(spark, data_root, name, columns):
+    import re
+
+    df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas
+    for schema in schemas:
+        read = {field.split(":")[0] for field in schema.split(",")}
+        assert read <= columns, f"{name} reads {read - columns}"
