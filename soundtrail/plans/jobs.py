@@ -20,6 +20,12 @@ from soundtrail.sinks.writers import path_exists, remove_own_folder, replace_day
 from soundtrail.sources.tables import parse_day, read_event_table
 
 
+RATES_SCHEMA = (
+    "base_date date, cycle_days int, active_devices bigint, retained_devices bigint, rate decimal(3,2)"
+)
+PROFILE_SCHEMA = "device_id string, tag string, weight bigint, start_date date"
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """Per folder day: (log_date, input_rows, rejected_rows)."""
@@ -172,8 +178,10 @@ def retention_job(
     """
     rates = retention_rate(events, cycles, as_of)
     write_retention(rates, table)
-    written = spark.read.parquet(table).join(
-        rates.select("cycle_days", "base_date"), ["cycle_days", "base_date"], "left_semi"
+    written = (
+        spark.read.schema(RATES_SCHEMA)
+        .parquet(table)
+        .join(rates.select("cycle_days", "base_date"), ["cycle_days", "base_date"], "left_semi")
     )
     if kv_table is not None:
         write_by_keys(retention_kv_view(written), kv_table, ("key", "field"))
@@ -193,7 +201,8 @@ def tagging_job(
     profiles = tag_profiles(events, s, days, taggers)
     replace_day(profiles.withColumn("start_date", F.lit(s)), table, s, "start_date")
     return (
-        spark.read.parquet(table)
+        spark.read.schema(PROFILE_SCHEMA)
+        .parquet(table)
         .where(F.col("start_date") == F.lit(s))
-        .select("device_id", "tag", F.col("weight").cast("bigint"))
+        .select("device_id", "tag", "weight")
     )

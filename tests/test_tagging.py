@@ -78,3 +78,12 @@ def test_backfill_matches_single_windows(spark):
     for s in starts:
         single = {(s, r.device_id, r.tag): r.weight for r in tagging.tag_profiles(df, s).collect()}
         assert {k: v for k, v in back.items() if k[0] == s} == single
+
+
+def test_tagging_job_with_an_empty_week(spark, scratch):
+    from soundtrail.plans import jobs
+
+    rows = [("k1", "d", D, "7", None, None, None, None, None, None, None)]
+    out = jobs.tagging_job(spark, ev(spark, rows), D + dt.timedelta(days=30), f"{scratch}/profiles")
+    assert out.count() == 0
+    assert jobs.tagging_job(spark, ev(spark, rows), D, f"{scratch}/profiles").count() == 1
