@@ -192,7 +192,10 @@ def quarantine_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = work_dir(spark, "quarantine")
     parsed = parsed_lines(spark, sf_dir, keep_value=True)
     jobs.write_days(spark, audit.quarantine_lines(parsed), table, [], ())
-    return spark.read.parquet(table).select("file_path", "line_no", "log_date", "reject_reason", "value")
+    schema = "file_path string, line_no bigint, reject_reason string, value string, log_date date"
+    return spark.read.schema(schema).parquet(table).select(
+        "file_path", "line_no", "log_date", "reject_reason", "value"
+    )
 
 
 def device_os_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
