@@ -180,11 +180,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order = ["key", "block_a", "block_b"]
     maybe = met.repartition(*order).sortWithinPartitions(*order, "id").mapInArrow(_similar_signatures, "a long, b long")
 
+    order = ["root", "block_a", "block_b"]
     groups = staged(components(maybe).join(classes.select(F.col("id").alias("node"), "n_shingles"), "node"), "groups")
     sizes = groups.groupBy("root").agg(F.sum("n_shingles").alias("total"))
     members = in_blocks(groups.join(sizes, "root"), "root", "node", F.ceil(F.col("total") / PART_SHINGLES))
-    members = members.select("node", "root", "block_a", "block_b").join(texts.dropDuplicates(["id"]) if _repeats(all_rows) else texts, F.col("node") == F.col("id"))
-    order = ["root", "block_a", "block_b"]
+    own = texts.dropDuplicates(["id"]) if _repeats(all_rows) else texts
+    # The list of members grows with the corpus, so it is never broadcast.
+    members = members.select("node", *order).hint("merge").join(own, F.col("node") == F.col("id"))
     sure = (
         members.select("id", "text", *order)
         .repartition(*order)

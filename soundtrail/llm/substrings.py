@@ -6,10 +6,10 @@ stretches that share this gram (the anchor):
 
 1. Count the anchors. Suffixes under an anchor that occurs once can't repeat.
 2. Send the other stretches to buckets by anchor. Sampled splitters cut the
-   order into even ranges, through a frequent anchor too.
+   order into even ranges; very frequent anchors are dealt into parts first.
 3. Each bucket sorts the suffixes of its stretches by their leading tokens
    with multikey quicksort and marks equal neighbours.
-4. Anchors that touch the end of a bucket are compared across it.
+4. What the parts of a frequent anchor leave open is compared across them.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soundtrail.llm.common import table
-from soundtrail.llm.textbytes import RollingHash, slices, text_bytes
+from soundtrail.llm.common import table, whole_groups
+from soundtrail.llm.textbytes import RollingHash, mix, slices, text_bytes
 
 LENGTH = 400
 GRAM = 96
+# Most stretches of one anchor that are sorted together.
+PART = 10_000
 _NO_ID = -(2**63)
 
 
@@ -95,21 +97,29 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column("text"))
         cut = Stretches(data, offsets)
         anchors = batch.column("anchors")
-        wanted = anchors.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        of = np.repeat(np.arange(batch.num_rows), np.asarray(anchors.value_lengths()))
+        flat = anchors.flatten()
         salt = np.uint64(0x9E3779B97F4A7C15)
-        hit = np.isin(cut.anchor ^ (cut.owner.astype(np.uint64) * salt), wanted ^ (of.astype(np.uint64) * salt))
+        of = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.asarray(anchors.value_lengths()))
+        wanted = np.asarray(flat.field("anchor")).view(np.uint64) ^ (of * salt)
+        order = np.argsort(wanted)
+        key = cut.anchor ^ (cut.owner.astype(np.uint64) * salt)
+        place = order[np.minimum(np.searchsorted(wanted, key, sorter=order), len(order) - 1)]
+        hit = wanted[place] == key
         rows, begin, end = cut.owner[hit], cut.begin[hit], cut.end[hit]
+        parts = np.asarray(flat.field("parts"))[place[hit]]
+        part = mix((np.asarray(batch.column("id"))[rows] + begin).view(np.uint64)) % parts.astype(np.uint64)
         whole = data.tobytes()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id").take(pa.array(rows)),
                 batch.column("h").take(pa.array(rows)),
                 pa.array(cut.anchor[hit].view(np.int64)),
+                pa.array(part.view(np.int64)),
+                pa.array(parts > 1),
                 pa.array(begin - offsets[rows]),
                 pa.array([whole[a : b + LENGTH - 1] for a, b in zip(begin, end)], pa.binary()),
             ],
-            names=["id", "h", "anchor", "start", "text"],
+            names=["id", "h", "anchor", "part", "split", "start", "text"],
         )
 
 
@@ -137,13 +147,13 @@ def multikey_quicksort(tokens: list[np.ndarray], small: int = 1 << 15) -> np.nda
 
 
 def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of starts whose strings repeat, and the open ones under anchors that touch a border.
+    """Runs of starts whose strings repeat, and the open starts under anchors in several parts.
 
     Rows with a ``key`` are open: one start each, to be compared with other
-    buckets. Those without an id stand for strings already known to repeat.
+    parts. Those without an id stand for strings already known to repeat.
     """
-    for batch in slices(batches, "text", 4 << 20):
-        data, offsets = text_bytes(batch.column("text"))
+    for batch in whole_groups(batches, ["anchor", "part"], 5_000):
+        data, offsets = text_bytes(batch["text"])
         count = np.diff(offsets) - LENGTH + 1
         first = np.cumsum(count) - count
         owner = np.repeat(np.arange(len(count)), count)
@@ -161,23 +171,22 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge[1:-1] = owner[1:] == owner[:-1]
         begin = np.flatnonzero(twice & ~(edge[:-1] & np.append(False, twice[:-1])))
         end = np.flatnonzero(twice & ~(edge[1:] & np.append(twice[1:], False))) + 1
-        anchor = batch.column("anchor").to_numpy()
-        border = (anchor == anchor[0]) | (anchor == anchor[-1])
-        lone = np.flatnonzero(border[owner] & ~twice)
+        split = batch["split"].to_numpy()
+        lone = np.flatnonzero(split[owner] & ~twice)
         known = order[np.flatnonzero(same[1:] & ~same[:-1])]
-        known = known[border[owner[known]]]
+        known = known[split[owner[known]]]
 
         at = np.concatenate([begin, lone, known])
         key = (tokens[0] ^ (tokens[1] * np.uint64(0x9E3779B97F4A7C15))).view(np.int64)
-        rows = pa.array(owner[at])
+        rows = owner[at]
         nameless = np.arange(len(at)) >= len(begin) + len(lone)
-        starts = batch.column("start").to_numpy()[owner[at]] + at - first[owner[at]]
+        starts = batch["start"].to_numpy()[owner[at]] + at - first[owner[at]]
         size = np.ones(len(at), np.int64)
         size[: len(begin)] = end - begin
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.asarray(batch.column("id").take(rows)), mask=nameless),
-                batch.column("h").take(rows),
+                pa.array(batch["id"].to_numpy()[rows], mask=nameless),
+                pa.array(batch["h"].to_numpy()[rows]),
                 pa.array(starts),
                 pa.array(size),
                 pa.array(key[at], mask=np.arange(len(at)) < len(begin)),
@@ -226,14 +235,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     found = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_count_anchors, "id long, h long, anchor long, n long")
-    repeated = found.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1").select("anchor")
-    wanted = found.join(repeated, "anchor").groupBy("id", "h").agg(F.collect_set("anchor").alias("anchors"))
+    repeated = found.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
+    repeated = repeated.select("anchor", F.ceil(F.col("total") / PART).alias("parts"))
+    wanted = found.join(repeated, "anchor").groupBy("id", "h").agg(F.collect_list(F.struct("anchor", "parts")).alias("anchors"))
     stretches = texts.join(wanted, ["id", "h"]).mapInArrow(
-        _cut_out, "id long, h long, anchor long, start long, text binary"
+        _cut_out, "id long, h long, anchor long, part long, split boolean, start long, text binary"
     )
     runs = (
-        stretches.repartitionByRange("anchor", "id", "start")
-        .sortWithinPartitions("anchor")
+        stretches.repartitionByRange("anchor", "part")
+        .sortWithinPartitions("anchor", "part")
         .mapInArrow(_sort_bucket, "id long, h long, start long, size long, key long")
         .withColumn("decided", F.col("key").isNull())
         .withColumn("key", F.coalesce("key", F.xxhash64("id", "h", "start")))
