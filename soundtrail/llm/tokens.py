@@ -12,19 +12,23 @@ import itertools
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from soundtrail.llm.common import table
 
+# How byte-level vocabularies part a text before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ASCII_SPACE = " \t\n\r\x0b\x0c"
 # The white space that the pre-tokenizer's \s knows beyond ASCII.
 _WIDE_SPACE = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -41,7 +45,7 @@ def inner_pairs(vocabulary: list[str]) -> set[tuple[int, int]]:
 
 
 class ForcedSplitEncoder:
-    """Encodes and decodes exactly as the tokenizer file's own library does on whole texts."""
+    """Encodes and decodes exactly as the library that the tokenizer file is for does on whole texts."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -58,13 +62,24 @@ class ForcedSplitEncoder:
         # Leading white space, then text; white space that starts with a soft
         # character doesn't end a fragment.
         self.fragments = re.compile(f"[{every}]*[^{every}]+(?:[{soft}][{every}]*[^{every}]+)*|[{every}]+").findall
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, list[int]] = {}
-        self.joinable = re.compile(f"[{cut}][^{every}]|[{cut}][{every}]*[^{every}]").match
-
-    def encode(self, text: str) -> list[int]:
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        code = byte_alphabet()
+        ids = {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        made = [ids[bytes(code[c] for c in a + b)] for a, b in pairs]
+        if made != sorted(made):
+            raise ValueError("the vocabulary isn't numbered in the order of its merges")
+        self.fragment_ids = Encoding("file", pat_str=_WORDS, mergeable_ranks=ids, special_tokens=added).encode
+        # Ids are kept and joined as 32-bit integers in bytes, which costs far
+        # less than lists of Python numbers.
+        self.known: dict[str, bytes] = {}
+        names = {i: b for b, i in ids.items()} | {i: t.encode() for t, i in added.items()}
+        token_bytes = [names.get(i, b"") for i in range(max(names) + 1)]
+        self.sizes = np.array([len(b) for b in token_bytes])
+        self.places = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(token_bytes), np.uint8)
+
+    def encode(self, text: str) -> bytes:
         """The token ids of one text."""
         pieces = self.fragments(text)
         known = self.known
@@ -72,34 +87,19 @@ class ForcedSplitEncoder:
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = list(dict.fromkeys(pieces))
-        if new:
-            self._learn(new)
-        return list(itertools.chain.from_iterable(map(known.__getitem__, pieces)))
-
-    def _learn(self, fragments: list[str]) -> None:
-        """Encode new fragments in one call: each begins at a forced boundary, so they may stand in a row."""
-        row = [f for f in fragments if self.joinable(f)]
-        for fragment in fragments:
-            self.known[fragment] = []
-            if not self.joinable(fragment):
-                self.known[fragment] = self.tokenizer.encode(fragment, add_special_tokens=False).ids
-        if row:
-            found = self.tokenizer.encode("".join(row), add_special_tokens=False)
-            ends = itertools.accumulate(map(len, row))
-            into, end = iter(row), 0
-            for token, (begin, _) in zip(found.ids, found.offsets):
-                while begin >= end:
-                    own, end = self.known[next(into)], next(ends)
-                own.append(token)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of token ids, added tokens included."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        for piece in new:
+            known[piece] = array("i", self.fragment_ids(piece, allowed_special="all")).tobytes()
+        return b"".join(map(known.__getitem__, pieces))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids, added tokens included; bytes that aren't UTF-8 are replaced."""
+        sizes = self.sizes[ids]
+        shift = np.repeat(self.places[ids] - (np.cumsum(sizes) - sizes), sizes)
+        return self.bytes[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ForcedSplitEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ForcedSplitEncoder(path)
 
 
@@ -109,7 +109,10 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         run = _encoder(path).encode
-        return pa.array((run(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        found = [run(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+        values = pa.array(np.frombuffer(b"".join(found), np.int32))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
 
     return ids(text)
 
@@ -120,7 +123,8 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
         run = _encoder(path).decode
-        return pa.array((run(a.as_py() or []) for a in arrays), pa.string())
+        none = np.zeros(0, np.int32)
+        return pa.array((run(np.asarray(a.values) if a.is_valid else none) for a in arrays), pa.string())
 
     return texts(ids)
 
