@@ -15,7 +15,7 @@ from soundtrail import LOCAL_UTC_OFFSET_HOURS
 
 # One IPv4 octet: 0..255 written without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
 def java_split(col: Column, delimiter: str) -> Column:
@@ -33,7 +33,7 @@ def java_split(col: Column, delimiter: str) -> Column:
 
 def not_blank(col: Column) -> Column:
     """True when the text holds at least one non-white-space character."""
-    return F.coalesce(col.rlike(r"\S"), F.lit(False))
+    return F.coalesce(col.rlike(r"\P{javaWhitespace}"), F.lit(False))
 
 
 def is_valid_ipv4(col: Column) -> Column:
@@ -55,7 +55,7 @@ def ip_to_number(col: Column) -> Column:
 
 def digits_to_int(col: Column) -> Column:
     """An optional sign followed by digits only, as int; anything else is null."""
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast("int"))
 
 
 def local_date(ts: Column, offset_hours: int = LOCAL_UTC_OFFSET_HOURS) -> Column:

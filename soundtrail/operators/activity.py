@@ -79,6 +79,73 @@ def retained_devices(events: DataFrame, day, n: int) -> DataFrame:
     return base.distinct().join(later, "device_id", "left_semi")
 
 
+def retention_of_day(events: DataFrame, day, n: int, as_of) -> DataFrame:
+    """The row of :func:`retention_rate` for one base day and delay, from those two days only."""
+    base, last = parse_day(day), parse_day(as_of)
+    if n < 0 or (last - base).days < n:
+        raise ValueError("the delay must be 0 or more and end by the day of the run")
+    back = F.date_add(F.lit(base), n)
+    per_device = (
+        events.where((F.col("event_date") == F.lit(base)) | (F.col("event_date") == back))
+        .groupBy("device_id")
+        .agg(F.max(F.col("event_date") == F.lit(base)).alias("active"), F.max(F.col("event_date") == back).alias("back"))
+        .where("active")
+    )
+    counts = per_device.agg(F.count(F.lit(1)).alias("active_devices"), F.count_if("back").alias("retained_devices"))
+    return counts.where("active_devices > 0").select(
+        F.lit(base).alias("base_date"),
+        F.lit(n).cast("int").alias("cycle_days"),
+        "active_devices",
+        "retained_devices",
+        half_up_rate(F.col("retained_devices"), F.col("active_devices")).alias("rate"),
+    )
+
+
+def weekly_growth(events: DataFrame) -> DataFrame:
+    """Per week from Monday: active devices, split into new, kept and won back, and those lost.
+
+    Each device is reduced to its weeks once; a week then gets the sums of
+    what its devices did. Weeks without activity have a row too.
+    """
+    week = F.date_trunc("week", F.col("event_date")).cast("date")
+    per_device = events.groupBy("device_id").agg(F.sort_array(F.collect_set(week)).alias("weeks"))
+    steps = F.flatten(
+        F.transform(
+            "weeks",
+            lambda w, i: F.array(
+                F.struct(
+                    w.alias("week_start"),
+                    F.lit(1).alias("active"),
+                    (i == 0).cast("int").alias("new"),
+                    F.coalesce(F.get("weeks", i - 1) == F.date_sub(w, 7), F.lit(False)).cast("int").alias("kept"),
+                    F.lit(0).alias("lost"),
+                ),
+                F.struct(
+                    F.date_add(w, 7).alias("week_start"),
+                    F.lit(0).alias("active"),
+                    F.lit(0).alias("new"),
+                    F.lit(0).alias("kept"),
+                    (~F.coalesce(F.get("weeks", i + 1) == F.date_add(w, 7), F.lit(False))).cast("int").alias("lost"),
+                ),
+            ),
+        )
+    )
+    sums = per_device.select(F.inline(steps)).groupBy("week_start").agg(
+        *[F.sum(c).alias(c) for c in ("active", "new", "kept", "lost")]
+    )
+    span = events.agg(F.min(week).alias("a"), F.max(week).alias("b"))
+    weeks = span.where("a is not null").select(F.explode(F.expr("sequence(a, b, interval 7 days)")).alias("week_start"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return weeks.join(sums, "week_start", "left").select(
+        "week_start",
+        count(F.col("active")).alias("active_devices"),
+        count(F.col("new")).alias("new_devices"),
+        count(F.col("kept")).alias("kept_devices"),
+        count(F.col("active") - F.col("new") - F.col("kept")).alias("won_back_devices"),
+        count(F.col("lost")).alias("lost_devices"),
+    )
+
+
 def retention_rate(
     events: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None
 ) -> DataFrame:

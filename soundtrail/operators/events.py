@@ -75,13 +75,15 @@ TYPED_EVENT_COLUMNS = [
 def type_event_store(store: DataFrame) -> DataFrame:
     """Typed rows of the stored text-valued event table.
 
-    Rows whose ``access_time`` is not a decimal integer of milliseconds are
-    dropped. ``event_date`` is the UTC+8 day. ``play_time_s`` is the play time
+    Rows whose ``access_time`` is not a decimal integer of milliseconds, or
+    lies beyond the year 9999, are dropped. ``event_date`` is the UTC+8 day. ``play_time_s`` is the play time
     when it is an optional sign followed by digits, else null. Every other
     value is copied unchanged: the texts ``null``, `` `` and ``unknown`` are
     values.
     """
-    ms = F.when(F.col("access_time").rlike(r"^[+-]?[0-9]+$"), F.col("access_time").try_cast("bigint"))
+    ms = F.when(F.col("access_time").rlike(r"^[+-]?[0-9]+\z"), F.col("access_time").try_cast("bigint"))
+    # Beyond the last day of the year 9999 no timestamp can be written out.
+    ms = F.when(F.abs(ms) < F.lit(253402300800000), ms)
     typed = store.withColumn("_ms", ms).where(F.col("_ms").isNotNull())
     typed = typed.withColumn("access_ts", F.timestamp_millis(F.col("_ms")))
     typed = typed.withColumns(

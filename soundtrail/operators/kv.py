@@ -33,6 +33,31 @@ def upsert(store: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updates.select("key", "field", "value"))
 
 
+def audit_play_counters(store: DataFrame) -> DataFrame:
+    """Albums whose stored total differs from the sum of their programs' counters.
+
+    A value that is no whole number counts as 0 and as one of ``bad_values``.
+    Albums in order are left out.
+    """
+    entries = entries_with_prefix(store, COUNTER_PREFIX)
+    total, program = F.col("field") == "album_play_count", F.col("field").startswith("programId_")
+    number = F.when(F.col("value").rlike(r"^-?[0-9]+\z"), F.col("value").try_cast("bigint"))
+    sums = (
+        entries.where(total | program)
+        .withColumn("n", number)
+        .groupBy(F.substring("key", len(COUNTER_PREFIX) + 1, 2**31 - 1).alias("album_id"))
+        .agg(
+            F.coalesce(F.sum(F.when(total, F.col("n"))), F.lit(0)).alias("album_total"),
+            F.coalesce(F.sum(F.when(program, F.col("n"))), F.lit(0)).alias("program_total"),
+            F.count_if(F.col("n").isNull()).alias("bad_values"),
+        )
+        .withColumn("drift", F.col("album_total") - F.col("program_total"))
+    )
+    return sums.where("drift <> 0 or bad_values > 0").select(
+        "album_id", "album_total", "program_total", "drift", "bad_values"
+    )
+
+
 def publish_retention_rates(store: DataFrame, rates: DataFrame) -> DataFrame:
     """The retention entries of the store after upserting ``rates``."""
     return upsert(entries_with_prefix(store, RETENTION_PREFIX), retention_kv_view(rates))

@@ -28,10 +28,10 @@ from soundtrail.functions.columns import digits_to_int, java_split, local_date,
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 TIME_PATTERN = (
-    rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$"
+    rf"^[0-9]{{2}}/({MONTHS})/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}\z"
 )
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-BASE64_PATTERN = r"^[A-Za-z0-9+/]+$"
+BASE64_PATTERN = r"^[A-Za-z0-9+/]+\z"
 
 # Payload member -> event column. Members may sit at either JSON level.
 PAYLOAD_COLUMNS = {
@@ -58,6 +58,7 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 REJECT_REASONS = ["no_marker", "field_count", "bad_time", "bad_payload", "no_device"]
@@ -219,6 +220,19 @@ def with_payload_text(df: DataFrame, request_col: str = "request") -> DataFrame:
     )
 
 
+def _nothing_follows(json_text: Column) -> Column:
+    """Whether a text that begins with a JSON value ends with it.
+
+    The reader stops after the first value. Put into a list and into an
+    object, a text with anything behind its value breaks one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
+    member = F.from_json(
+        F.concat(F.lit('{"v":'), json_text, F.lit("}")), f"v string, {CORRUPT} string", _JSON_OPTIONS
+    )
+    return (F.size(listed) == 1) & member[CORRUPT].isNull()
+
+
 def with_payload(df: DataFrame) -> DataFrame:
     """Parse ``payload_json`` and lift its members into the event columns.
 
@@ -227,7 +241,11 @@ def with_payload(df: DataFrame) -> DataFrame:
     members of the same name. JSON null and empty strings count as absent.
     """
     def build():
-        decoded = F.col("_outer").isNotNull() & F.col(f"_outer.{CORRUPT}").isNull()
+        decoded = (
+            F.col("_outer").isNotNull()
+            & F.col(f"_outer.{CORRUPT}").isNull()
+            & _nothing_follows(F.col("payload_json"))
+        )
         inner_ok = F.col("_inner").isNotNull() & F.col(f"_inner.{CORRUPT}").isNull()
         values = {}
         for member, column in PAYLOAD_COLUMNS.items():

@@ -133,14 +133,49 @@ def anchor_play_counts(plays: DataFrame) -> DataFrame:
 
 
 def hourly_album_plays(plays: DataFrame) -> DataFrame:
-    """Plays per album and clock hour of event time."""
+    """Plays per album and clock hour of event time, whatever the session time zone."""
+    seconds = F.unix_seconds("access_ts")
     return (
-        plays.withColumn("hour_start", F.date_trunc("hour", F.col("access_ts")))
+        plays.withColumn("hour_start", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))))
         .groupBy("album_id", "hour_start")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
 
 
+def program_completion(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per program: names, plays, and how much of it listeners hear.
+
+    A play is measured when it has a play time of 0 or more and the catalogue
+    a length above 0. Plays are counted per program and play time before they
+    meet the catalogue, so a popular program doesn't travel play by play.
+    """
+    counted = (
+        plays.where(F.col("program_id").isNotNull())
+        .groupBy("program_id", "play_time_s")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = catalog.select("program_id", "program_name", "album_name", "length_s")
+    measured = (F.col("play_time_s") >= 0) & (F.col("length_s") > 0)
+    heard = F.least(F.col("play_time_s") / F.col("length_s"), F.lit(1.0))
+    return (
+        counted.join(names, "program_id", "left")
+        .groupBy("program_id")
+        .agg(
+            F.max("program_name").alias("program_name"),
+            F.max("album_name").alias("album_name"),
+            F.sum("n").alias("plays"),
+            F.coalesce(F.sum(F.when(measured, F.col("n"))), F.lit(0)).alias("measured_plays"),
+            F.coalesce(
+                F.sum(F.when(measured & (F.col("play_time_s") >= F.col("length_s")), F.col("n"))), F.lit(0)
+            ).alias("completed_plays"),
+            F.sum(F.when(measured, F.col("n") * heard)).alias("_heard"),
+        )
+        .withColumn("completion_rate", F.when(F.col("measured_plays") > 0, F.col("completed_plays") / F.col("measured_plays")))
+        .withColumn("heard_share", F.when(F.col("measured_plays") > 0, F.col("_heard") / F.col("measured_plays")))
+        .drop("_heard")
+    )
+
+
 def histogram_level(play_time_s) -> F.Column:
     m = played_minutes(play_time_s)
     expr = None

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.operators.activity import DEFAULT_CYCLES, retention_rate
+from soundtrail.operators.activity import DEFAULT_CYCLES, retention_of_day, retention_rate
 from soundtrail.operators.audit import ingest_audit, quarantine_lines
 from soundtrail.operators.events import merge_events
 from soundtrail.operators.geo import load_ip_ranges
@@ -102,8 +102,16 @@ def ingest_log_days(
     return IngestReport(audit, table, quarantine)
 
 
-def write_days(spark, df: DataFrame, table: str, days, sub_partitions=()) -> None:
-    """Write rows partitioned by log_date, replacing the given folder days."""
+def write_days(spark: SparkSession, df: DataFrame, table: str, days=None, sub_partitions=()) -> None:
+    """Write rows partitioned by log_date, replacing the given folder days.
+
+    Without ``days`` the days of the rows are replaced. Rows outside the
+    given days raise, rather than being left out.
+    """
+    if days is None:
+        days = [r[0] for r in df.select("log_date").distinct().orderBy("log_date").collect()]
+    elif not df.where(~F.coalesce(F.col("log_date").isin(list(days)), F.lit(False))).isEmpty():
+        raise ValueError("some rows lie outside the days to write")
     if not path_exists(spark, table):
         # A fresh table: one write of every day, nothing stale to replace.
         df.write.partitionBy("log_date", *sub_partitions).parquet(table)
@@ -176,18 +184,31 @@ def retention_job(
     With ``kv_table`` the rates are also published in the key-value layout,
     upserted by (key, field). Returns the rows written.
     """
-    rates = retention_rate(events, cycles, as_of)
-    write_retention(rates, table)
-    written = (
-        spark.read.schema(RATES_SCHEMA)
-        .parquet(table)
-        .join(rates.select("cycle_days", "base_date"), ["cycle_days", "base_date"], "left_semi")
-    )
+    written = _computed_once(retention_rate(events, cycles, as_of))
+    write_retention(written, table)
     if kv_table is not None:
         write_by_keys(retention_kv_view(written), kv_table, ("key", "field"))
     return written.select("base_date", "cycle_days", "active_devices", "retained_devices", "rate")
 
 
+def _computed_once(rates: DataFrame) -> DataFrame:
+    """The rates as a small table of this run, so that later steps don't read the events again."""
+    path = work_dir(rates.sparkSession, "rates")
+    rates.coalesce(1).write.parquet(path)
+    return rates.sparkSession.read.schema(RATES_SCHEMA).parquet(path)
+
+
+def retention_day_job(spark: SparkSession, events: DataFrame, table: str, day, n: int, as_of) -> DataFrame:
+    """The daily run: the rate of one base day and delay, replacing an earlier one in ``table``.
+
+    Reads only the two days. The return day must not lie after ``as_of``.
+    Nothing is stored when no device was active on ``day``.
+    """
+    written = _computed_once(retention_of_day(events, day, n, as_of))
+    write_retention(written, table)
+    return written
+
+
 def tagging_job(
     spark: SparkSession,
     events: DataFrame,

@@ -191,7 +191,7 @@ def quarantine_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected lines written to a quarantine table partitioned by folder day."""
     table = work_dir(spark, "quarantine")
     parsed = parsed_lines(spark, sf_dir, keep_value=True)
-    jobs.write_days(spark, audit.quarantine_lines(parsed), table, [], ())
+    jobs.write_days(spark, audit.quarantine_lines(parsed), table)
     schema = "file_path string, line_no bigint, reject_reason string, value string, log_date date"
     return spark.read.schema(schema).parquet(table).select(
         "file_path", "line_no", "log_date", "reject_reason", "value"
@@ -390,6 +390,30 @@ def logs_retention_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return activity.retention_rate(_valid(spark, sf_dir), activity.DEFAULT_CYCLES)
 
 
+def retention_day(
+    spark: SparkSession, sf_dir: str, day="2024-01-10", n: int = 7, as_of="2024-02-29"
+) -> DataFrame:
+    """The daily retention run for one base day and delay."""
+    table = f"{work_dir(spark, 'retention')}/rates"
+    return jobs.retention_day_job(spark, typed_store(spark, sf_dir), table, day, n, as_of)
+
+
+def weekly_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each week's change in active devices is made of."""
+    return activity.weekly_growth(typed_store(spark, sf_dir).select("device_id", "event_date"))
+
+
+def audit_play_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Albums whose stored total disagrees with their programs' counters."""
+    return kv.audit_play_counters(kv_store(spark, sf_dir))
+
+
+def program_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far listeners get through each program, with names from the catalogue."""
+    catalog = spark.read.parquet(f"{sf_dir.rstrip('/')}/program_catalog.parquet")
+    return plays.program_completion(play_events(spark, sf_dir), catalog)
+
+
 def retention_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retention report written to a new retention table and key-value layout."""
     out = work_dir(spark, "retention")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from soundtrail import schemas
 
-# Raw text splits are at most spark.sql.files.maxPartitionBytes long, so a
-# split holds far fewer than 2^28 lines; multiplying the split's start offset
-# by 2^28 keeps the position key increasing through a file.
-_SPLIT_SHIFT = 1 << 28
+# Every line takes at least one byte, its line break, so a split holds no more
+# lines than bytes. Twice the split's start offset plus the row index then
+# increases through a file of any size.
+_SPLIT_SHIFT = 2
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 
@@ -171,15 +171,15 @@ def read_log_topic(
     """Messages of the log topic as a stream from Kafka.
 
     A new query starts at the latest offset; afterwards its checkpoint holds
-    the offsets, so a restart resumes where it stopped. Needs the Kafka
-    connector on the classpath.
+    the offsets, so a restart resumes where it stopped. When the topic no
+    longer holds those offsets the stream stops instead of skipping messages.
+    Needs the Kafka connector on the classpath.
     """
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return raw.select(

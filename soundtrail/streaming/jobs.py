@@ -80,21 +80,23 @@ def active_devices_from(pairs: DataFrame) -> DataFrame:
     )
 
 
-def lateness_by_arrival_hour(messages: DataFrame, state_delay: str = "2 hours") -> DataFrame:
+def lateness_by_arrival_hour(messages: DataFrame, state_delay: str | None = None) -> DataFrame:
     """Per arrival hour: messages with a readable time, those over 10 minutes late, max lag.
 
-    Arrival time only grows, so a watermark on it lets Spark drop the state of
-    finished hours; ``state_delay`` bounds how out of order arrivals may be.
+    Every message counts, however late. The state is one row per hour; with
+    ``state_delay`` (for instance ``"2 hours"``) Spark drops finished hours,
+    and messages arriving further out of order than that no longer count.
     """
     parsed = parse_messages(messages).where(
         ~F.col("reject_reason").isin("no_marker", "field_count", "bad_time")
         | F.col("reject_reason").isNull()
     )
     lag = F.unix_seconds(F.col("arrival_ts")) - F.unix_seconds(F.col("access_ts"))
+    rows = parsed.withColumn("lag_s", lag)
+    if state_delay is not None:
+        rows = rows.withWatermark("arrival_ts", state_delay)
     return (
-        parsed.withColumn("lag_s", lag)
-        .withWatermark("arrival_ts", state_delay)
-        .groupBy(F.window("arrival_ts", "1 hour").alias("w"))
+        rows.groupBy(F.window("arrival_ts", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("lag_s") > 600).alias("late_10m"),

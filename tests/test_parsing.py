@@ -164,7 +164,8 @@ def test_every_line_gives_one_row(spark):
 def test_filter_does_not_duplicate_json_decoding(spark):
     valid = parsing.valid_events(parsing.parse_logs(lines_df(spark, [line()])))
     plan = valid._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 2
+    # Two decode the members, two check that nothing follows the object.
+    assert plan.count("from_json(") == 4
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
