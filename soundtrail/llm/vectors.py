@@ -25,6 +25,8 @@ LIST = 10
 STARTS = 10
 PLANES = 24
 PART = 4_000
+# The lists have settled when a round adds less than this share to their cosines.
+SETTLED = 0.001
 AUDITED = 400
 RECALL = 0.95
 
@@ -144,8 +146,9 @@ def _descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return staged(_best(found), "neighbours")
 
 
-def _shared(graph: DataFrame) -> tuple:
-    return tuple(graph.agg(F.count(F.lit(1)), F.round(F.sum("cos"), 6)).first())
+def _closeness(graph: DataFrame) -> float:
+    """The sum of all cosines in the lists, which grows as they fill and improve."""
+    return graph.agg(F.sum("cos")).first()[0] or 0.0
 
 
 def near_duplicate_vectors(
@@ -183,10 +186,10 @@ def near_duplicate_vectors(
         if graph is not None:
             pairs = pairs.union(graph.select("id", "of", "cos"))
         graph = staged(_best(pairs), "neighbours")
-        was, now = None, _shared(graph)
-        while was != now:
+        was, now = -1.0, _closeness(graph)
+        while now - was > SETTLED * now:
             graph = _descend(graph, vectors)
-            was, now = now, _shared(graph)
+            was, now = now, _closeness(graph)
         counted = _links(graph, vectors)
         seed += 1
         if _recall(counted, vectors) >= RECALL:
