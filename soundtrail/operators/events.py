@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundtrail.functions.columns import digits_to_int, local_date
@@ -72,19 +72,26 @@ TYPED_EVENT_COLUMNS = [
 ]
 
 
-def type_event_store(store: DataFrame) -> DataFrame:
+# The first and the last millisecond of the years 1 to 9999 at UTC+8.
+_FIRST_MS, _LAST_MS = -62135625600000, 253402271999999
+
+
+def stored_millis() -> Column:
+    """The ``access_time`` text as milliseconds; null when it is no whole number or no day of the years 1 to 9999."""
+    ms = F.when(F.col("access_time").rlike(r"^[+-]?[0-9]+\z"), F.col("access_time").try_cast("bigint"))
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), ms)
+
+
+def type_event_store(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the stored text-valued event table.
 
-    Rows whose ``access_time`` is not a decimal integer of milliseconds, or
-    lies beyond the year 9999, are dropped. ``event_date`` is the UTC+8 day. ``play_time_s`` is the play time
-    when it is an optional sign followed by digits, else null. Every other
-    value is copied unchanged: the texts ``null``, `` `` and ``unknown`` are
-    values.
+    Rows without a usable time (see :func:`stored_millis`) are dropped.
+    ``event_date`` is the UTC+8 day. ``play_time_s`` is the play time when it
+    is an optional sign followed by digits, else null. Every other value is
+    copied unchanged: the texts ``null``, `` `` and ``unknown`` are values.
+    ``keep`` names further columns to pass through.
     """
-    ms = F.when(F.col("access_time").rlike(r"^[+-]?[0-9]+\z"), F.col("access_time").try_cast("bigint"))
-    # Beyond the last day of the year 9999 no timestamp can be written out.
-    ms = F.when(F.abs(ms) < F.lit(253402300800000), ms)
-    typed = store.withColumn("_ms", ms).where(F.col("_ms").isNotNull())
+    typed = store.withColumn("_ms", stored_millis()).where(F.col("_ms").isNotNull())
     typed = typed.withColumn("access_ts", F.timestamp_millis(F.col("_ms")))
     typed = typed.withColumns(
         {
@@ -92,7 +99,54 @@ def type_event_store(store: DataFrame) -> DataFrame:
             "play_time_s": digits_to_int(F.col("play_time")),
         }
     )
-    return typed.select(*TYPED_EVENT_COLUMNS)
+    return typed.select(*TYPED_EVENT_COLUMNS, *keep)
+
+
+def event_attributes(events: DataFrame) -> DataFrame:
+    """Every payload member of every event: device, second, ``name`` and its latest ``value``.
+
+    Takes parsed events with ``attrs``. Members without a column of their own
+    stay open to analysis this way.
+    """
+    members = events.select(
+        "device_id", "access_ts", F.struct(*WRITE_ORDER).alias("_at"), F.explode("attrs").alias("name", "value")
+    )
+    return members.groupBy("device_id", "access_ts", "name").agg(F.max_by("value", "_at").alias("value"))
+
+
+def search_conversion(attributes: DataFrame, plays: DataFrame, within: int = 1800) -> DataFrame:
+    """Per keyword: searches, searching devices, and searches followed by a play within ``within`` seconds.
+
+    Plays are summed up per device and time slot of that length first. What
+    follows a search then lies in its own slot or the next, whose last and
+    first play decide, so a device with very many plays is never joined play
+    by play.
+    """
+    slot = F.floor(F.col("at") / within)
+    slots = (
+        plays.where("device_id is not null")
+        .select("device_id", F.unix_seconds("access_ts").alias("at"))
+        .groupBy("device_id", slot.alias("slot"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    after = (
+        slots.select("device_id", "slot", "last", F.lit(None).cast("long").alias("next"))
+        .union(slots.select("device_id", F.col("slot") - 1, F.lit(None).cast("long"), "first"))
+        .groupBy("device_id", "slot")
+        .agg(F.max("last").alias("last"), F.min("next").alias("next"))
+    )
+    searches = attributes.where("name = 'keyword'").select(
+        "device_id", F.col("value").alias("keyword"), F.unix_seconds("access_ts").alias("at")
+    )
+    followed = F.coalesce((F.col("last") >= F.col("at")) | (F.col("next") <= F.col("at") + within), F.lit(False))
+    return (
+        searches.withColumn("slot", slot)
+        .join(after, ["device_id", "slot"], "left")
+        .groupBy("keyword", "device_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(followed).alias("hit"))
+        .groupBy("keyword")
+        .agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("devices"), F.sum("hit").alias("played"))
+    )
 
 
 def scan_events(

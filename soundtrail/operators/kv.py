@@ -66,16 +66,19 @@ def publish_retention_rates(store: DataFrame, rates: DataFrame) -> DataFrame:
 def publish_play_counters(store: DataFrame, counts: DataFrame) -> DataFrame:
     """The counter entries of the store after adding new play counts.
 
-    ``counts`` is the album/program count layout; new values are old value
-    (0 if absent) plus the new count, as decimal text. Entries without new
-    plays keep their value; new entries are created.
+    Entries without new plays keep their value; new entries are created.
+    """
+    return upsert(entries_with_prefix(store, COUNTER_PREFIX), raised_counters(store, counts))
+
+
+def raised_counters(store: DataFrame, counts: DataFrame) -> DataFrame:
+    """The entries that ``counts`` changes: the value held (0 if absent) plus the count, as decimal text.
+
+    ``counts`` has the album/program count layout.
     """
     old = entries_with_prefix(store, COUNTER_PREFIX).withColumnRenamed("value", "_old")
-    new = play_counters_kv(counts).withColumnRenamed("value", "_new")
-    joined = old.join(new, ["key", "field"], "full_outer")
-    total = (
-        F.coalesce(F.col("_old").try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
-        + F.col("_new").cast("decimal(38,0)")
-    ).cast("decimal(38,0)")
-    value = F.when(F.col("_new").isNull(), F.col("_old")).otherwise(total.cast("string"))
-    return joined.select("key", "field", value.alias("value"))
+    number = "decimal(38,0)"
+    total = F.coalesce(F.col("_old").try_cast(number), F.lit(0).cast(number)) + F.col("value").cast(number)
+    return play_counters_kv(counts).join(old, ["key", "field"], "left").select(
+        "key", "field", total.cast(number).cast("string").alias("value")
+    )

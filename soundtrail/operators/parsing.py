@@ -61,6 +61,15 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# The JSON reader rewrites numbers (1.50 becomes 1.5), so those with a fraction
+# or an exponent are handed to it as strings that begin with this noncharacter.
+_MARK = "\uffff"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FRACTION = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|-?[0-9]++(?![.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*[,}\]])"
+)
+
 REJECT_REASONS = ["no_marker", "field_count", "bad_time", "bad_payload", "no_device"]
 
 PARSED_COLUMNS = [
@@ -233,12 +242,25 @@ def _nothing_follows(json_text: Column) -> Column:
     return (F.size(listed) == 1) & member[CORRUPT].isNull()
 
 
+def _mark_numbers(json_text: Column) -> Column:
+    """Quote and mark the numbers that the JSON reader would rewrite."""
+    marked = F.regexp_replace(json_text, _FRACTION, f'$1"{_MARK}$2"')
+    return F.when(json_text.rlike("[0-9][.eE][0-9+-]"), marked).otherwise(json_text)
+
+
+def _as_written(value: Column) -> Column:
+    """Take the marks of :func:`_mark_numbers` out of a member's value."""
+    plain = F.regexp_replace(value, f'"{_MARK}([^"]*+)"|{_MARK}', "$1")
+    return F.when(value.contains(_MARK), plain).otherwise(value)
+
+
 def with_payload(df: DataFrame) -> DataFrame:
     """Parse ``payload_json`` and lift its members into the event columns.
 
     ``decoded`` is true when the payload is a JSON object. Members of
     ``behaviorData`` (an object, or a string holding one) override outer
-    members of the same name. JSON null and empty strings count as absent.
+    members of the same name. JSON null and empty strings count as absent;
+    numbers keep the text they are written with.
     """
     def build():
         decoded = (
@@ -251,13 +273,13 @@ def with_payload(df: DataFrame) -> DataFrame:
         for member, column in PAYLOAD_COLUMNS.items():
             inner_value = F.when(inner_ok, _absent_if_empty(F.col(f"_inner.{member}")))
             outer_value = _absent_if_empty(F.col(f"_outer.{member}"))
-            values[column] = F.when(F.col("decoded"), F.coalesce(inner_value, outer_value))
+            values[column] = F.when(F.col("decoded"), _as_written(F.coalesce(inner_value, outer_value)))
         return [
-            {"_outer": F.from_json(F.col("payload_json"), _OUTER_SCHEMA, _JSON_OPTIONS)},
+            {"_outer": F.from_json(_mark_numbers(F.col("payload_json")), _OUTER_SCHEMA, _JSON_OPTIONS)},
             {
                 "decoded": F.coalesce(decoded, F.lit(False)),
                 "_inner": F.from_json(
-                    _absent_if_empty(F.col("_outer.behaviorData")), _INNER_SCHEMA, _JSON_OPTIONS
+                    _mark_numbers(_absent_if_empty(F.col("_outer.behaviorData"))), _INNER_SCHEMA, _JSON_OPTIONS
                 ),
             },
             values,
@@ -269,7 +291,7 @@ def with_payload(df: DataFrame) -> DataFrame:
 
 def _last_members(json_text: Column) -> Column:
     """Top-level members as a map: last repeat wins, null and empty values absent."""
-    entries = F.map_entries(F.from_json(json_text, "map<string,string>", {"allowSingleQuotes": "false"}))
+    entries = F.map_entries(F.from_json(_mark_numbers(json_text), "map<string,string>", {"allowSingleQuotes": "false"}))
     keys = F.transform(entries, lambda e: e["key"])
     last = F.filter(
         entries,
@@ -284,12 +306,15 @@ def payload_attrs(json_text: Column) -> Column:
 
     The open attribute map of an event: keys such as ``zongKey`` or a
     client-sent ``accessTime`` that have no column of their own stay here.
-    Nested objects and arrays are kept as JSON text.
+    Nested objects and arrays are kept as JSON text. ``behaviorData`` itself
+    is left out when it is, or holds, an object.
     """
     outer = _last_members(json_text)
-    inner = F.coalesce(_last_members(F.element_at(outer, F.lit("behaviorData"))), F.create_map())
-    outer_only = F.map_filter(outer, lambda k, v: ~F.array_contains(F.map_keys(inner), k))
-    return F.map_concat(outer_only, inner)
+    nested = _last_members(F.element_at(outer, F.lit("behaviorData")))
+    inner = F.coalesce(nested, F.create_map())
+    replaced = F.when(nested.isNotNull(), F.array_append(F.map_keys(inner), F.lit("behaviorData"))).otherwise(F.array())
+    outer_only = F.map_filter(outer, lambda k, v: ~F.array_contains(replaced, k))
+    return F.transform_values(F.map_concat(outer_only, inner), lambda k, v: _as_written(v))
 
 
 def with_payload_attrs(df: DataFrame) -> DataFrame:
@@ -369,6 +394,7 @@ def parse_logs(
     keep_value: bool = False,
     keep_geo_match: bool = False,
     keep_attrs: bool = False,
+    only: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Parse every line into one event row with a ``reject_reason``.
 
@@ -378,10 +404,14 @@ def parse_logs(
     is planned. Rows rejected before ``no_device`` carry only the kept
     columns and the reason. With ``keep_attrs`` the open attribute map of
     every payload member (:func:`payload_attrs`) is added as ``attrs``.
+    ``only`` names the parsed columns to build, for reports that need few;
+    the others are never computed.
     """
     from soundtrail.operators.geo import enrich_geo
 
     keep = tuple(c for c in keep if c in lines.columns)
+    columns = tuple(c for c in PARSED_COLUMNS if only is None or c in only)
+    places = ("country", "province", "city")
     df = with_log_fields(lines)
     df = with_access_time(df)
     df = with_request_type(df)
@@ -396,7 +426,7 @@ def parse_logs(
         usable = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("no_device"))
         # The instant stays on bad_payload rows too: it was read before the payload.
         timed = usable | (F.col("reject_reason") == F.lit("bad_payload"))
-        value_cols = [c for c in PARSED_COLUMNS if c not in ("country", "province", "city")]
+        value_cols = [c for c in PARSED_COLUMNS if c not in places and (c in columns or (ranges is not None and c == "ip"))]
         fields = [F.col(c) for c in keep]
         if keep_value:
             fields.append(F.col("value"))
@@ -409,17 +439,17 @@ def parse_logs(
         # above it instead of being pushed down with copies of the JSON decoding.
         return F.inline(F.array(F.struct(*fields)))
 
-    df = df.select(_cached(("barrier", keep, keep_value, keep_attrs), barrier_fields))
+    df = df.select(_cached(("barrier", keep, keep_value, keep_attrs, columns, ranges is None), barrier_fields))
     if ranges is not None:
         df = enrich_geo(df, ranges, keep_match=keep_geo_match)
     else:
-        df = df.withColumns({c: F.lit(None).cast("string") for c in ("country", "province", "city")})
+        df = df.withColumns({c: F.lit(None).cast("string") for c in places})
     extra = ["value"] if keep_value else []
     if keep_attrs:
         extra.append("attrs")
     if keep_geo_match and ranges is not None:
         extra += ["ip_num", "geo_matched"]
-    return df.select(*keep, *extra, "reject_reason", *PARSED_COLUMNS)
+    return df.select(*keep, *extra, "reject_reason", *columns)
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

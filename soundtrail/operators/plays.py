@@ -25,6 +25,11 @@ PLAY_COLUMNS = [
     "play_time_s",
 ]
 
+# What of a parsed line the play reports need.
+PARSED_FOR_PLAYS = (
+    "access_ts", "event_date", "device_id", "behavior_key", "album_id", "program_id", "anchor_id", "play_time_s"
+)
+
 # Minute levels of the play-time histogram, including the ranges that get no
 # profile tag (under one minute, and 6 to 10 minutes).
 HISTOGRAM_LEVELS = (
@@ -61,10 +66,17 @@ def program_play_counts(plays: DataFrame) -> DataFrame:
 
 
 def album_play_counts(plays: DataFrame) -> DataFrame:
-    """Program counts plus one total per album (program_id null); no grand total."""
+    """Program counts plus one total per album (program_id null); no grand total.
+
+    A batch is counted by program first, so that only counts, not plays, are
+    taken twice. A stream can aggregate only once.
+    """
+    count = F.count(F.lit(1))
+    if not plays.isStreaming:
+        plays, count = program_play_counts(plays), F.sum("play_count")
     return plays.groupingSets(
         [["album_id", "program_id"], ["album_id"]], "album_id", "program_id"
-    ).agg(F.count(F.lit(1)).alias("play_count"))
+    ).agg(count.alias("play_count"))
 
 
 def play_counters_kv(counts: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from soundtrail.operators.activity import DEFAULT_CYCLES, retention_of_day, retention_rate
 from soundtrail.operators.audit import ingest_audit, quarantine_lines
-from soundtrail.operators.events import merge_events
+from soundtrail.operators.events import merge_events, stored_millis, type_event_store
 from soundtrail.operators.geo import load_ip_ranges
 from soundtrail.operators.kv import retention_kv_view
 from soundtrail.operators.parsing import parse_logs, valid_events
 from soundtrail.operators.tagging import DEFAULT_PROFILE_TAGGERS, tag_profiles
 from soundtrail.schemas import EVENT_TABLE
 from soundtrail.session import work_dir
-from soundtrail.sinks.writers import path_exists, remove_own_folder, replace_day, write_by_keys
+from soundtrail.sinks.writers import by_folder, path_exists, remove_own_folder, replace_day, write_by_keys
 from soundtrail.sources.tables import parse_day, read_event_table
 
 
@@ -114,7 +114,8 @@ def write_days(spark: SparkSession, df: DataFrame, table: str, days=None, sub_pa
         raise ValueError("some rows lie outside the days to write")
     if not path_exists(spark, table):
         # A fresh table: one write of every day, nothing stale to replace.
-        df.write.partitionBy("log_date", *sub_partitions).parquet(table)
+        folders = ("log_date", *sub_partitions)
+        by_folder(df, *folders).write.partitionBy(*folders).parquet(table)
         return
     for day in days:
         replace_day(df.where(F.col("log_date") == F.lit(day)), table, day, "log_date", sub_partitions)
@@ -127,7 +128,7 @@ def write_events(spark: SparkSession, events: DataFrame, table: str, days) -> No
 
 def write_retention(rates: DataFrame, table: str) -> None:
     """Upsert retention rows by (cycle_days, base_date)."""
-    write_by_keys(rates, table, ("cycle_days", "base_date"))
+    write_by_keys(rates, table, ("cycle_days", "base_date"), "cycle_days")
 
 
 def ingest_log_day(
@@ -142,6 +143,17 @@ def ingest_log_day(
     return ingest_log_days(spark, lines, range_lines, table, [parse_day(day)], quarantine)
 
 
+def load_event_store(store: DataFrame, table: str, aside: str) -> None:
+    """Load the stored text events into a typed table with one folder per ``event_date``.
+
+    Reports that read the table open only the days they need. Rows without a
+    usable time go to ``aside`` unchanged. A rerun replaces both.
+    """
+    typed = type_event_store(store, keep=("behavior_data",))
+    by_folder(typed, "event_date").write.mode("overwrite").partitionBy("event_date").parquet(table)
+    store.where(stored_millis().isNull()).write.mode("overwrite").parquet(aside)
+
+
 def read_merged_events(
     spark: SparkSession,
     table: str,
@@ -187,7 +199,7 @@ def retention_job(
     written = _computed_once(retention_rate(events, cycles, as_of))
     write_retention(written, table)
     if kv_table is not None:
-        write_by_keys(retention_kv_view(written), kv_table, ("key", "field"))
+        write_by_keys(retention_kv_view(written), kv_table, ("key", "field"), "key")
     return written.select("base_date", "cycle_days", "active_devices", "retained_devices", "rate")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.operators import activity, audit, events, geo, kv, parsing, plays, sessions, tagging
+from soundtrail.operators import activity, audit, churn, events, geo, kv, parsing, plays, sessions, tagging
 from soundtrail.operators.ranking import top_n_per_group
 from soundtrail.plans import jobs
 from soundtrail.schemas import EVENT_TABLE_COLUMNS
@@ -40,9 +40,10 @@ def _path(sf_dir: str, name: str) -> str:
 
 
 def access_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return tables.read_access_log(
-        spark, _path(sf_dir, "access_log"), spark.sparkContext.defaultParallelism
-    )
+    # One machine's cores share a small table; a cluster reads it as it is split.
+    sc = spark.sparkContext
+    cores = sc.defaultParallelism if sc.master.startswith("local") else None
+    return tables.read_access_log(spark, _path(sf_dir, "access_log"), cores)
 
 
 def range_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def parsed_lines(spark: SparkSession, sf_dir: str, with_geo: bool = False, **kw)
 
 
 def _plays(spark, sf_dir) -> DataFrame:
-    return plays.play_events(parsed_lines(spark, sf_dir))
+    return plays.play_events(parsed_lines(spark, sf_dir, only=plays.PARSED_FOR_PLAYS))
 
 
 def _valid(spark, sf_dir, with_geo=False, **kw) -> DataFrame:
@@ -163,12 +164,12 @@ def valid_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines per folder day and reject reason."""
-    return audit.reject_reason_counts(parsed_lines(spark, sf_dir))
+    return audit.reject_reason_counts(parsed_lines(spark, sf_dir, only=()))
 
 
 def ingest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines read and rejected per folder day."""
-    return audit.ingest_audit(parsed_lines(spark, sf_dir))
+    return audit.ingest_audit(parsed_lines(spark, sf_dir, only=()))
 
 
 def late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -323,6 +324,24 @@ def type_event_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed_store(spark, sf_dir)
 
 
+def load_event_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored events loaded into a new table by day; returns its rows."""
+    table = work_dir(spark, "stored-events")
+    store = tables.read_event_store(spark, _path(sf_dir, "event_store"))
+    jobs.load_event_store(store, table, f"{work_dir(spark, 'stored-events-aside')}")
+    return tables.read_stored_events(spark, table)
+
+
+def event_attributes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every payload member that clients sent, per device and second."""
+    return events.event_attributes(_valid(spark, sf_dir, keep_attrs=True, only=("device_id", "access_ts")))
+
+
+def search_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What listeners search for and how often they play something within half an hour."""
+    return events.search_conversion(event_attributes(spark, sf_dir), _plays(spark, sf_dir))
+
+
 def scan_events(
     spark: SparkSession, sf_dir: str, start: str = DEFAULT_PROFILE_START, days: int = 7
 ) -> DataFrame:
@@ -398,6 +417,11 @@ def retention_day(
     return jobs.retention_day_job(spark, typed_store(spark, sf_dir), table, day, n, as_of)
 
 
+def churn_risk(spark: SparkSession, sf_dir: str, cutoff: str = "2024-02-22") -> DataFrame:
+    """How likely each recently active device stays away in the week from ``cutoff`` on."""
+    return churn.churn_risk(typed_store(spark, sf_dir), cutoff)
+
+
 def weekly_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each week's change in active devices is made of."""
     return activity.weekly_growth(typed_store(spark, sf_dir).select("device_id", "event_date"))

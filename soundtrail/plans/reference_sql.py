@@ -686,3 +686,42 @@ FROM r, bounds WHERE base_date + cycle_days <= as_of"""
 
 REFERENCE_SQL["album_retention"] = _return_rate_sql("album_id")
 REFERENCE_SQL["anchor_retention"] = _return_rate_sql("anchor_id")
+
+
+REFERENCE_SQL["event_attributes"] = (
+    _LOGS_NOGEO
+    + """, inner_texts AS (
+  SELECT _rid, key, txt FROM inner_members WHERE txt <> ''
+), texts AS (
+  SELECT _rid, key, txt FROM inner_texts
+  UNION ALL
+  SELECT _rid, key, txt FROM outer_members o
+  WHERE txt <> '' AND NOT EXISTS (SELECT 1 FROM inner_texts i WHERE i._rid = o._rid AND i.key = o.key)
+    AND NOT (key = 'behaviorData' AND coalesce(CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' END, false))
+)
+SELECT p.device_id, to_timestamp(epoch(p.access_tz)) AS access_ts, t.key AS name,
+  arg_max(t.txt, (p.log_date, p.file_path, p.line_no)) AS value
+FROM p JOIN texts t USING (_rid)
+WHERE p.has_marker AND p.eight_fields AND p.access_tz IS NOT NULL AND p.device_id IS NOT NULL
+GROUP BY ALL"""
+)
+
+REFERENCE_SQL["search_conversion"] = (
+    REFERENCE_SQL["event_attributes"].rpartition("\nSELECT p.device_id")[0]
+    + ", attributes AS (SELECT p.device_id"
+    + REFERENCE_SQL["event_attributes"].rpartition("\nSELECT p.device_id")[2]
+    + """)
+SELECT s.value AS keyword, count(*) AS searches, count(DISTINCT s.device_id) AS devices,
+  count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM plays y WHERE y.device_id = s.device_id
+      AND epoch(y.access_ts) BETWEEN epoch(s.access_ts) AND epoch(s.access_ts) + 1800)) AS played
+FROM attributes s WHERE s.name = 'keyword' GROUP BY 1"""
+)
+
+REFERENCE_SQL["load_event_store"] = """
+SELECT row_key, device_id, to_timestamp(CAST(access_time AS BIGINT) / 1000.0) AS access_ts,
+  DATE '1970-01-01' + CAST(floor((CAST(access_time AS BIGINT) / 1000.0 + 28800) / 86400) AS INTEGER) AS event_date,
+  behavior_data, ip, country, province, city, request_type, behavior_flag, behavior_key, zong_key, album_id, program_id,
+  anchor_id, CASE WHEN regexp_full_match(play_time, '[+-]?[0-9]+') THEN TRY_CAST(play_time AS INTEGER) END AS play_time_s,
+  os_name, os_version, model_num
+FROM event_store WHERE regexp_full_match(access_time, '[+-]?[0-9]+')"""

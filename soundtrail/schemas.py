@@ -104,3 +104,9 @@ EVENT_TABLE = T.StructType(
     ]
 )
 EVENT_TABLE_COLUMNS = [f.name for f in EVENT_TABLE.fields]
+
+# The stored events of earlier loads, typed, in a table with one folder per event_date.
+STORED_EVENTS = T.StructType(
+    [T.StructField("row_key", T.StringType()), *EVENT_TABLE.fields[:3], T.StructField("behavior_data", T.StringType())]
+    + [EVENT_TABLE[c] for c in EVENT_VALUE_COLUMNS]
+)

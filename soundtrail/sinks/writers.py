@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soundtrail.session import work_dir
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -45,23 +47,30 @@ def replace_day(
     produces disappear with it; other days are not touched.
     """
     target = f"{table.rstrip('/')}/{day_column}={day.isoformat()}"
-    writer = df.drop(day_column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = by_folder(df.drop(day_column), *sub_partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if sub_partitions:
         writer = writer.partitionBy(*sub_partitions)
     writer.parquet(target)
 
 
-def write_by_keys(df: DataFrame, table: str, keys: tuple[str, ...]) -> None:
-    """Upsert by partition: rows replace the partitions of their key values.
+def by_folder(df: DataFrame, *folders: str) -> DataFrame:
+    """Gather the rows of each output folder, so that it gets few files; Spark splits large ones."""
+    return df.hint("rebalance", *map(F.col, folders)) if folders else df
+
+
+def write_by_keys(df: DataFrame, table: str, keys: tuple[str, ...], folder: str) -> None:
+    """Replace or add the rows with the given keys, in a table with one folder per ``folder`` value.
 
-    Uses dynamic partition overwrite, so partitions whose keys do not occur in
-    ``df`` keep their rows. Rows are clustered by the keys first, giving one
-    file per partition.
+    For small tables such as rates. Only folders that ``df`` has rows for are
+    written again; their other rows are kept. The new content is complete in
+    the working folder before any old file goes.
     """
-    (
-        df.repartition(*[F.col(k) for k in keys])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(table)
-    )
+    spark = df.sparkSession
+    if path_exists(spark, table):
+        old = spark.read.schema(df.schema).parquet(table).join(df.select(folder).distinct(), folder, "left_semi")
+        df = df.unionByName(old.join(df.select(*keys), list(keys), "left_anti"))
+    content = work_dir(spark, "upsert")
+    df.write.parquet(content)
+    by_folder(spark.read.schema(df.schema).parquet(content), folder).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(folder).parquet(table)

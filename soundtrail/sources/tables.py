@@ -139,6 +139,11 @@ def read_event_table(
     return df.select(*(columns or schemas.EVENT_TABLE_COLUMNS))
 
 
+def read_stored_events(spark: SparkSession, table: str) -> DataFrame:
+    """The typed table of earlier loads; filters on ``event_date`` choose the folders that are read."""
+    return spark.read.schema(schemas.STORED_EVENTS).parquet(table).select(*schemas.STORED_EVENTS.fieldNames())
+
+
 def read_kv_store(spark: SparkSession, path: str) -> DataFrame:
     """A dump of the key-value store: key, field, value."""
     return _select(spark.read.parquet(path), schemas.KV_STORE)

@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from soundtrail.functions.columns import local_date
-from soundtrail.operators import parsing, plays
+from soundtrail.operators import kv, parsing, plays
+from soundtrail.schemas import KV_STORE
 from soundtrail.sinks.writers import path_exists
 
 MESSAGE_KEEP = ("partition_id", "msg_offset", "arrival_ts")
 PLAY_COUNTER_KEYS = ("album_id", "program_id")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Parse every message as a log line, without location."""
-    return parsing.parse_logs(messages, None, keep=MESSAGE_KEEP)
+def parse_messages(messages: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse every message as a log line, without location; ``only`` names the columns to build."""
+    return parsing.parse_logs(messages, None, keep=MESSAGE_KEEP, only=only)
+
+
+def _plays(messages: DataFrame) -> DataFrame:
+    return plays.play_events(parse_messages(messages, plays.PARSED_FOR_PLAYS))
 
 
 def running_play_counts(messages: DataFrame) -> DataFrame:
@@ -39,13 +44,13 @@ def running_play_counts(messages: DataFrame) -> DataFrame:
     of albums and programs, not with traffic. Late events count when they
     arrive; redelivered messages count each time.
     """
-    return plays.album_play_counts(plays.play_events(parse_messages(messages)))
+    return plays.album_play_counts(_plays(messages))
 
 
 def parse_outcomes(messages: DataFrame) -> DataFrame:
     """Running number of messages per parse outcome (reason, or ``accepted``)."""
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    return parse_messages(messages).groupBy(outcome.alias("outcome")).agg(
+    return parse_messages(messages, ()).groupBy(outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("messages")
     )
 
@@ -110,7 +115,7 @@ def windowed_plays(
     messages: DataFrame, window: str = "10 minutes", watermark: str = "1 hour"
 ) -> DataFrame:
     """Plays per album in event-time windows; events later than the watermark are dropped."""
-    p = plays.play_events(parse_messages(messages))
+    p = _plays(messages)
     return (
         p.withWatermark("access_ts", watermark)
         .groupBy(F.window("access_ts", window).alias("w"), "album_id")
@@ -126,7 +131,7 @@ def windowed_plays(
 
 def batch_play_counts(batch: DataFrame) -> DataFrame:
     """Plays per (album, program) within one micro-batch of messages."""
-    return plays.program_play_counts(plays.play_events(parse_messages(batch)))
+    return plays.program_play_counts(_plays(batch))
 
 
 # ------------------------------------------------------------------ sinks
@@ -231,6 +236,35 @@ def start_play_count_stream(
     return write_play_counters(running_play_counts(messages), sink, checkpoint, trigger)
 
 
+def start_live_counters(
+    messages: DataFrame, held: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Add every batch's plays to the counter store ``store`` as the batch ends.
+
+    ``held`` are the counters (key, field, value) from before the stream first
+    started. They are copied into the store once; a restart reads that copy,
+    so nothing is added twice. Each batch publishes the new values of the
+    counters that it raised, and a batch that is run again publishes the same.
+    """
+    base = f"{store.rstrip('/')}/held"
+    if not path_exists(messages.sparkSession, f"{base}/_SUCCESS"):
+        kv.entries_with_prefix(held, kv.COUNTER_PREFIX).write.mode("overwrite").parquet(base)
+
+    def raised(counts: DataFrame) -> DataFrame:
+        return kv.raised_counters(counts.sparkSession.read.schema(KV_STORE).parquet(base), counts)
+
+    return start_publishing(
+        running_play_counts(messages), f"{store.rstrip('/')}/batches", checkpoint, "update", trigger, raised
+    )
+
+
+def read_counters(spark: SparkSession, store: str) -> DataFrame:
+    """The counters of a store that :func:`start_live_counters` keeps, as they are now."""
+    held = spark.read.schema(KV_STORE).parquet(f"{store.rstrip('/')}/held")
+    latest = read_latest(spark, f"{store.rstrip('/')}/batches", ("key", "field"), ["value"])
+    return held if latest is None else kv.upsert(held, latest)
+
+
 def read_latest(
     spark: SparkSession,
     sink: str,

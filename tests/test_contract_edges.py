@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from soundtrail.functions.columns import digits_to_int, not_blank
 from soundtrail.operators import activity, kv, parsing, plays
-from soundtrail.operators.events import type_event_store
+from soundtrail.operators.churn import churn_risk
+from soundtrail.operators.events import search_conversion, type_event_store
+from soundtrail.operators.tagging import tag_profiles
 from soundtrail.plans import jobs
 from soundtrail.schemas import EVENT_STORE
+from soundtrail.sources import tables
 from tests import helpers
 
 
@@ -92,3 +95,66 @@ def test_program_completion(spark):
     catalog = spark.createDataFrame([("p", "P", "A", 100)], "program_id string, program_name string, album_name string, length_s long")
     got = {r.program_id: tuple(r)[1:] for r in plays.program_completion(played, catalog).collect()}
     assert got == {"p": ("P", "A", 3, 2, 1, 0.5, 0.75), "q": (None, None, 1, 0, 0, None, None)}
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up payloads with numbers that a JSON reader would write differently.
+    texts = ['{"deviceId":1.50,"albumId":"v1.50","behaviorData":{"programId":1e3,"playTime":-61,"x":[1.0,{"y":2.50}]}}',
+             r'{"deviceId":"a\"1.5,","behaviorData":"{\"albumId\":7.0 ,\"programId\":8}"}', '{1.5:2,"deviceId":"d"}', '{"deviceId":01.5}']
+    rows = parsing.parse_logs(helpers.lines_df(spark, [helpers.line(payload=t) for t in texts]), keep_attrs=True).orderBy("line_no").collect()
+    assert [(r.device_id, r.album_id, r.program_id) for r in rows] == [
+        ("1.50", "v1.50", "1e3"), ('a"1.5,', "7.0", "8"), (None, None, None), (None, None, None)]
+    assert rows[0].attrs == {"deviceId": "1.50", "albumId": "v1.50", "programId": "1e3", "playTime": "-61", "x": '[1.0,{"y":2.50}]'}
+    assert rows[0].play_time_s == -61
+
+
+def test_few_columns_can_be_parsed(spark):
+    parsed = parsing.parse_logs(helpers.lines_df(spark, [helpers.line()]), only=("album_id",))
+    assert parsed.columns == ["log_date", "file_path", "line_no", "reject_reason", "album_id"]
+    assert "user_agent" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_followed_by_play(spark):
+    t = 1709251200  # the start of a half hour
+    attributes = spark.createDataFrame(
+        [("d", t, "keyword", "x"), ("d", t + 1799, "keyword", "x"), ("e", t, "keyword", "x"), ("d", t + 5000, "keyword", "y"),
+         ("d", t, "other", "x")], "device_id string, at long, name string, value string",
+    ).withColumn("access_ts", F.timestamp_seconds("at"))
+    played = spark.createDataFrame([("d", t + 1800), ("d", t + 4999), ("e", t + 1801), (None, t + 5000)], "device_id string, at long")
+    got = search_conversion(attributes, played.withColumn("access_ts", F.timestamp_seconds("at"))).collect()
+    assert sorted(map(tuple, got)) == [("x", 3, 2, 2), ("y", 1, 1, 0)]
+
+
+def test_stored_events_load_by_day(spark, scratch, data_root):
+    store = tables.read_event_store(spark, f"{data_root}/sf0.001/event_store.parquet")
+    bad = store.limit(2).withColumn("access_time", F.lit("soon"))
+    for _ in range(2):
+        jobs.load_event_store(store.union(bad), f"{scratch}/t", f"{scratch}/aside")
+    loaded = tables.read_stored_events(spark, f"{scratch}/t")
+    assert (loaded.count(), spark.read.parquet(f"{scratch}/aside").count()) == (store.count(), 2)
+    profiles = tag_profiles(loaded, "2024-01-08")
+    assert "PartitionFilters: [isnotnull(event_date" in profiles._jdf.queryExecution().executedPlan().toString()
+    want = tag_profiles(type_event_store(store), "2024-01-08")
+    assert sorted(map(tuple, profiles.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_upserts_keep_few_files(spark, scratch):
+    rates = lambda *rows: spark.createDataFrame(
+        [(dt.date(2024, 1, d), n, a) for d, n, a in rows], "base_date date, cycle_days int, active_devices int")
+    jobs.write_retention(rates((1, 1, 5), (2, 1, 6), (1, 3, 7)), f"{scratch}/rates")
+    jobs.write_retention(rates((2, 1, 9), (3, 1, 8)), f"{scratch}/rates")
+    found = spark.read.parquet(f"{scratch}/rates")
+    assert sorted((r.cycle_days, r.base_date.day, r.active_devices) for r in found.collect()) == [(1, 1, 5), (1, 2, 9), (1, 3, 8), (3, 1, 7)]
+    assert len(found.inputFiles()) == 2
+
+
+def test_churn_risk_learns_from_the_past_only(spark, data_root):
+    events = type_event_store(tables.read_event_store(spark, f"{data_root}/sf0.01/event_store.parquet"))
+    cutoff = dt.date(2024, 2, 22)
+    risk = {r.device_id: r.risk for r in churn_risk(events, cutoff).collect()}
+    assert risk == {r.device_id: r.risk for r in churn_risk(events.where(F.col("event_date") < cutoff), cutoff).collect()}
+    back = {r.device_id for r in events.where(F.col("event_date").between(cutoff, cutoff + dt.timedelta(6))).collect()}
+    away, came = [r for d, r in risk.items() if d not in back], [r for d, r in risk.items() if d in back]
+    wins = sum((a > c) + (a == c) / 2 for a in away for c in came) / (len(away) * len(came))
+    assert wins >= 0.7
+    assert abs(sum(risk.values()) - len(away)) <= 0.15 * len(risk)

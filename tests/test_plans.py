@@ -7,7 +7,7 @@ import pytest
 from soundtrail.plans import queries
 
 WRITES = {"ingest_log_day", "backfill_log_days", "rerun_log_day", "retention_job", "tagging_job",
-          "publish_retention_rates", "quarantine_rejected_lines"}
+          "publish_retention_rates", "quarantine_rejected_lines", "load_event_store"}
 HELPERS = {"access_log", "range_lines", "ranges", "typed_store", "kv_store", "parsed_lines"}
 REPORTS = sorted(
     n for n, f in inspect.getmembers(queries, inspect.isfunction)

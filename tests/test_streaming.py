@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from soundtrail.schemas import LOG_STREAM
+from soundtrail.schemas import KV_STORE, LOG_STREAM
 from soundtrail.sources.tables import read_log_stream_files
 from soundtrail.streaming import jobs as S
 from tests.helpers import line
@@ -161,3 +161,18 @@ def test_bounded_device_state_keeps_recent_counts(spark, scratch):
         pairs = S.read_latest(spark, f"{scratch}/sink{i}", ["event_date", "device_id"], ["events"])
         results.append(sorted(tuple(r) for r in S.active_devices_from(pairs).collect()))
     assert results[0] == results[1] == [(dt.date(2024, 3, 22), 3, 3)]
+
+
+def test_live_counters_add_each_batch_once(spark, scratch):
+    source, store, ck = f"{scratch}/src", f"{scratch}/store", f"{scratch}/ck"
+    rows = [("albumId_7", "album_play_count", "10"), ("albumId_9", "album_play_count", "4"), ("retention_rate_1_day", "x", "1")]
+    held = spark.createDataFrame(rows, KV_STORE)
+    messages(spark, [("7", "70"), ("7", "71")]).coalesce(1).write.parquet(source)
+    for later in (held, held.withColumn("value", F.lit("999"))):
+        q = S.start_live_counters(read_log_stream_files(spark, source), later, store, ck)
+        q.processAllAvailable()
+        q.stop()
+        got = {(r.key, r.field): r.value for r in S.read_counters(spark, store).collect()}
+        assert got == {("albumId_7", "album_play_count"): "12", ("albumId_7", "programId_70"): "1",
+                       ("albumId_7", "programId_71"): "1", ("albumId_9", "album_play_count"): "4"}
+        drop_last_commit(spark, ck)
