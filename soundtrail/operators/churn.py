@@ -45,13 +45,8 @@ def churn_risk(events: DataFrame, cutoff, learn_weeks: int = LEARN_WEEKS) -> Dat
         past = known if past is None else past.union(known)
     away = F.sum(F.coalesce("_away", F.lit(1)))
     classes = past.groupBy("idle", "active").agg(away.alias("away"), F.count(F.lit(1)).alias("n"))
-    overall = classes.agg(F.coalesce(F.sum("away") / F.sum("n"), F.lit(0.5)).alias("share"))
-    # At most 5 x 28 classes and one overall row, whatever the number of devices.
-    risk = (F.coalesce("away", F.lit(0)) + PRIOR * F.col("share")) / (F.coalesce("n", F.lit(0)) + PRIOR)
-    return (
-        _habits(days, cutoff)
-        .join(F.broadcast(classes), ["idle", "active"], "left")
-        .withColumn("one", F.lit(1))
-        .join(F.broadcast(overall.withColumn("one", F.lit(1))), "one")
-        .select("device_id", risk.alias("risk"))
-    )
+    share = classes.agg(F.coalesce(F.sum("away") / F.sum("n"), F.lit(0.5))).scalar()
+    risk = (F.coalesce("away", F.lit(0)) + PRIOR * share) / (F.coalesce("n", F.lit(0)) + PRIOR)
+    # There are at most 5 x 28 classes, whatever the number of devices.
+    found = _habits(days, cutoff).join(F.broadcast(classes), ["idle", "active"], "left")
+    return found.select("device_id", risk.alias("risk"))
