@@ -29,6 +29,9 @@ _ASCII_SPACE = " \t\n\r\x0b\x0c"
 # The white space that the pre-tokenizer's \s knows beyond ASCII.
 _WIDE_SPACE = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 REMEMBERED = 500_000
+# Longer fragments, such as sentences of scripts without spaces, seldom come
+# again and would fill the memory.
+LONGEST_REMEMBERED = 64
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -89,7 +92,11 @@ class ForcedSplitEncoder:
             new = list(dict.fromkeys(pieces))
         for piece in new:
             known[piece] = array("i", self.fragment_ids(piece, allowed_special="all")).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del known[piece]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, added tokens included; bytes that aren't UTF-8 are replaced."""
