@@ -1,7 +1,8 @@
 """Near-duplicate vectors by NN-descent.
 
 A neighbour graph starts from vectors that random hyperplanes sort next to
-each other and improves by comparing neighbours of neighbours. Lists hold
+each other and improves by comparing neighbours of neighbours. Equal vectors
+take part as one, however many they are. Lists hold
 the ``LIST`` best neighbours only; where a list is full of links, the vector's
 whole group is searched in blocks instead. An audit against all vectors
 measures the recall and asks for another start while it is too low.
@@ -94,7 +95,7 @@ def _among_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the links inside a block and connect the members that have one.
+    """Count the links inside a block, copies included, and connect the members that have one.
 
     Pairs of the same part meet in several blocks; they count where both
     parts are the same.
@@ -104,14 +105,14 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.append(group_starts(rows, keys), rows.num_rows)
         for begin, end in zip(starts[:-1], starts[1:]):
             own = rows.slice(begin, end - begin)
-            v, ids, part = unit(own["v"]), own["id"].to_numpy(), own["part"].to_numpy()
+            v, ids, part, copies = unit(own["v"]), *(own[c].to_numpy() for c in ("id", "part", "copies"))
             mixed = own["block_a"][0].as_py() != own["block_b"][0].as_py()
             links = np.zeros(len(ids), np.int64)
             for at in range(0, len(ids), 500):
                 linked = (v[at : at + 500] @ v.T >= THRESHOLD) & (ids[at : at + 500, None] != ids)
                 if mixed:
                     linked &= part[at : at + 500, None] != part
-                links[at : at + 500] = linked.sum(1)
+                links[at : at + 500] = linked @ copies
             root = forest(len(ids), lambda i, rest, v=v: v[rest] @ v[i] >= THRESHOLD)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(ids[root])], names=["id", "n", "root"])
 
@@ -167,11 +168,18 @@ def near_duplicate_vectors(
         & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("v", lambda x: x != 0)
     )
-    vectors = staged(
+    every = staged(
         rows.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(label_col).alias("key"), F.col(label_col).alias("label"), F.col(vector_col).alias("v"))
         .where(good & F.col("id").isNotNull())
         .select("id", F.col("key").alias("label"), F.size("v").alias("size"), "v")
-        .dropDuplicates(["id"]),
+        .dropDuplicates(["id"])
+        .withColumns({"h1": F.xxhash64("label", "v"), "h2": F.xxhash64(F.lit(1), "label", "v")}),
+        "all-vectors",
+    )
+    vectors = staged(
+        every.groupBy("h1", "h2")
+        .agg(F.min(F.struct("id", "label", "size", "v")).alias("c"), F.count(F.lit(1)).alias("copies"))
+        .select("h1", "h2", "copies", "c.*"),
         "vectors",
     )
     graph, seed = None, 0
@@ -196,12 +204,19 @@ def near_duplicate_vectors(
             break
         if seed == 10:
             raise RuntimeError("the neighbour graph stays incomplete after ten starts")
-    found = counted.groupBy("id").agg(F.sum("n").alias("n_links"))
+    found = counted.groupBy("id").agg(F.sum("n").alias("n"))
     roots = components(counted.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    own = rows.select(F.col(id_col).cast("long").alias("id"))
-    return (
-        own.join(found, "id", "left")
+    linked = (
+        vectors.select("h1", "h2", "id", "copies")
+        .join(found, "id", "left")
         .join(roots, F.col("id") == F.col("node"), "left")
+        .select("h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("root"))
+        .where("n_links > 0")
+    )
+    linked = every.select("id", "h1", "h2").join(linked, ["h1", "h2"]).drop("h1", "h2")
+    return (
+        rows.select(F.col(id_col).cast("long").alias("id"))
+        .join(linked, "id", "left")
         .select(
             F.col("id").alias(id_col),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
@@ -219,7 +234,7 @@ def _links(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     members = in_blocks(members, "root", "node", F.col("parts")).select("root", "block_a", "block_b", "part", F.col("node").alias("id"))
     order = ["root", "block_a", "block_b"]
-    blocks = members.join(vectors.select("id", "v"), "id").repartition(*order).sortWithinPartitions(*order, "id")
+    blocks = members.join(vectors.select("id", "v", "copies"), "id").repartition(*order).sortWithinPartitions(*order, "id")
     return staged(blocks.mapInArrow(_count_links, "id long, n long, root long"), "links")
 
 
@@ -240,7 +255,7 @@ def _recall(counted: DataFrame, vectors: DataFrame) -> float:
                 if part.num_rows:
                     own, label = np.asarray(part.column("id")), np.asarray(part.column("label"))
                     linked = (q @ unit(part.column("v")).T >= THRESHOLD) & (labels[:, None] == label) & (ids[:, None] != own)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(1))], names=["id", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ np.asarray(part.column("copies")))], names=["id", "n"])
 
     truth = vectors.mapInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("all"))
     known = counted.groupBy("id").agg(F.sum("n").alias("n"))

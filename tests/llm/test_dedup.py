@@ -84,6 +84,7 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, part):
     for i in range(240):
         centre = centres[rnd.randrange(12) if i % 2 else 0]
         rows.append((i, [x + rnd.gauss(0, 0.08) for x in centre], i % 3 if i % 10 else None))
+    rows += [(300 + i, rows[i % 4][1], rows[i % 4][2]) for i in range(40)] + [(400 + i, [float(i // 3)] * 3, 7) for i in range(3, 9)]
     inf = float("inf")
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [None] * 16, 1), (903, [inf] * 16, 1), (904, [], 1), (905, [1.0, 2.0], 1), (906, [2.0, 4.0], 1)]
     got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
