@@ -28,7 +28,8 @@ def _args(argv):
     ing.add_argument("--ranges", required=True)
     ing.add_argument("--table", required=True)
     ing.add_argument("--day", required=True)
-    ing.add_argument("--quarantine")
+    ing.add_argument("--quarantine", help="table for rejected lines")
+    ing.add_argument("--attributes", help="table for all payload members")
     ret = sub.add_parser("retention", help="N-day retention of every base day")
     ret.add_argument("--table", required=True)
     ret.add_argument("--out", required=True)
@@ -63,7 +64,7 @@ def main(argv=None) -> int:
     if args.job == "ingest":
         lines = tables.read_daily_logs(spark, args.logs, args.day)
         ranges = tables.read_ip_range_text(spark, args.ranges)
-        report = jobs.ingest_log_day(spark, lines, ranges, args.table, args.day, args.quarantine)
+        report = jobs.ingest_log_day(spark, lines, ranges, args.table, args.day, args.quarantine, args.attributes)
         for log_date, read, rejected in report.audit:
             print(f"{log_date} input_rows={read} rejected_rows={rejected}")
     elif args.job == "retention":

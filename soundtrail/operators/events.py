@@ -39,7 +39,7 @@ def merge_events(
         out = events.withColumn("merged_lines", F.lit(1).cast("bigint"))
     else:
         position = F.struct(*[F.col(c) for c in order])
-        latest_folder = [] if "log_date" in keys else [F.max("log_date").alias("log_date")]
+        latest_folder = [F.max("log_date").alias("log_date")] if "log_date" in order and "log_date" not in keys else []
         out = events.groupBy(*keys).agg(
             *latest_folder,
             (F.sum(lines_col) if lines_col else F.count(F.lit(1))).cast("bigint").alias("merged_lines"),
@@ -102,16 +102,16 @@ def type_event_store(store: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(*TYPED_EVENT_COLUMNS, *keep)
 
 
-def event_attributes(events: DataFrame) -> DataFrame:
+def event_attributes(events: DataFrame, keys: tuple[str, ...] = ("device_id", "access_ts")) -> DataFrame:
     """Every payload member of every event: device, second, ``name`` and its latest ``value``.
 
     Takes parsed events with ``attrs``. Members without a column of their own
     stay open to analysis this way.
     """
     members = events.select(
-        "device_id", "access_ts", F.struct(*WRITE_ORDER).alias("_at"), F.explode("attrs").alias("name", "value")
+        *keys, F.struct(*WRITE_ORDER).alias("_at"), F.explode("attrs").alias("name", "value")
     )
-    return members.groupBy("device_id", "access_ts", "name").agg(F.max_by("value", "_at").alias("value"))
+    return members.groupBy(*keys, "name").agg(F.max_by("value", "_at").alias("value"))
 
 
 def search_conversion(attributes: DataFrame, plays: DataFrame, within: int = 1800) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from soundtrail.operators.activity import DEFAULT_CYCLES, retention_of_day, retention_rate
 from soundtrail.operators.audit import ingest_audit, quarantine_lines
-from soundtrail.operators.events import merge_events, stored_millis, type_event_store
+from soundtrail.operators.events import event_attributes, merge_events, stored_millis, type_event_store
 from soundtrail.operators.geo import load_ip_ranges
 from soundtrail.operators.kv import retention_kv_view
 from soundtrail.operators.parsing import parse_logs, valid_events
@@ -43,6 +43,7 @@ def ingest_log_days(
     days=None,
     quarantine: str | None = None,
     merge: bool = True,
+    attributes: str | None = None,
 ) -> IngestReport:
     """Parse, place, validate, merge and write folder days of raw logs.
 
@@ -53,7 +54,9 @@ def ingest_log_days(
     Each folder day's events are merged by (device, second) within that
     folder only and written to ``table/log_date=<day>/event_date=<day>``,
     replacing whatever an earlier run wrote for the same folder day. Rejected
-    lines go to ``quarantine`` the same way when it is given.
+    lines go to ``quarantine`` the same way when it is given, and every
+    payload member, those without a column in the event table too, to
+    ``attributes``, one row per device, second and name.
 
     The lines are parsed once into a staging table in the shared checkpoint
     folder; the audit counts, the events and the quarantine are all read from
@@ -65,7 +68,7 @@ def ingest_log_days(
         wanted = sorted({parse_day(d) for d in ([days] if isinstance(days, str) else days)})
         lines = lines.where(F.col("log_date").isin(wanted))
 
-    parsed = parse_logs(lines, ranges, keep_value=quarantine is not None)
+    parsed = parse_logs(lines, ranges, keep_value=quarantine is not None, keep_attrs=attributes is not None)
     if quarantine is not None:
         parsed = parsed.withColumn(
             "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))
@@ -97,6 +100,9 @@ def ingest_log_days(
         write_events(spark, events, table, wanted)
         if quarantine is not None:
             write_days(spark, quarantine_lines(staged), quarantine, wanted, ())
+        if attributes is not None:
+            members = event_attributes(valid_events(staged), ("log_date", "device_id", "access_ts"))
+            write_days(spark, members, attributes, wanted)
     finally:
         remove_own_folder(spark, staging)
     return IngestReport(audit, table, quarantine)
@@ -138,9 +144,10 @@ def ingest_log_day(
     table: str,
     day,
     quarantine: str | None = None,
+    attributes: str | None = None,
 ) -> IngestReport:
     """The daily job: ingest one folder day (see :func:`ingest_log_days`)."""
-    return ingest_log_days(spark, lines, range_lines, table, [parse_day(day)], quarantine)
+    return ingest_log_days(spark, lines, range_lines, table, [parse_day(day)], quarantine, attributes=attributes)
 
 
 def load_event_store(store: DataFrame, table: str, aside: str) -> None:

@@ -499,6 +499,15 @@ def _merged(keys: str, log_date: str) -> str:
       FROM valid GROUP BY {keys}"""
 
 
+REFERENCE_SQL["stream_ingest"] = (
+    parsed_cte("log_stream", "partition_id, msg_offset, arrival_ts")
+    + "SELECT device_id, access_ts, event_date, count(*) AS messages, "
+    + ", ".join(
+        f"arg_max({c}, (arrival_ts, partition_id, msg_offset)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MERGE_COLS
+    )
+    + " FROM valid GROUP BY device_id, access_ts, event_date"
+)
+
 _LOG_ACTIVE = ", active AS (SELECT DISTINCT event_date, device_id FROM valid)"
 
 REFERENCE_SQL.update(

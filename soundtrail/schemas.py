@@ -105,6 +105,11 @@ EVENT_TABLE = T.StructType(
 )
 EVENT_TABLE_COLUMNS = [f.name for f in EVENT_TABLE.fields]
 
+# Events as the stream appends them: one row per message, with its place in the topic.
+STREAMED_EVENTS = T.StructType(
+    [*LOG_STREAM.fields[:3], *EVENT_TABLE.fields[:3]] + [EVENT_TABLE[c] for c in EVENT_VALUE_COLUMNS]
+)
+
 # The stored events of earlier loads, typed, in a table with one folder per event_date.
 STORED_EVENTS = T.StructType(
     [T.StructField("row_key", T.StringType()), *EVENT_TABLE.fields[:3], T.StructField("behavior_data", T.StringType())]

@@ -44,10 +44,17 @@ def replace_day(
     """Replace the ``<day_column>=<day>`` folder of ``table`` with ``df``'s rows.
 
     The folder is overwritten as a whole, so partitions a rerun no longer
-    produces disappear with it; other days are not touched.
+    produces disappear with it; other days are not touched. The new content is
+    complete in the working folder before any old file goes, so a run that
+    fails leaves the day as it was.
     """
+    spark, rows = df.sparkSession, df.drop(day_column)
     target = f"{table.rstrip('/')}/{day_column}={day.isoformat()}"
-    writer = by_folder(df.drop(day_column), *sub_partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if path_exists(spark, target):
+        content = work_dir(spark, "day")
+        rows.write.parquet(content)
+        rows = spark.read.schema(rows.schema).parquet(content)
+    writer = by_folder(rows, *sub_partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if sub_partitions:
         writer = writer.partitionBy(*sub_partitions)
     writer.parquet(target)

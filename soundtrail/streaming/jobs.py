@@ -21,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from soundtrail.functions.columns import local_date
 from soundtrail.operators import kv, parsing, plays
-from soundtrail.schemas import KV_STORE
-from soundtrail.sinks.writers import path_exists
+from soundtrail.operators.events import merge_events
+from soundtrail.schemas import KV_STORE, STREAMED_EVENTS
+from soundtrail.sinks.writers import by_folder, path_exists
 
 MESSAGE_KEEP = ("partition_id", "msg_offset", "arrival_ts")
 PLAY_COUNTER_KEYS = ("album_id", "program_id")
@@ -236,6 +237,48 @@ def start_play_count_stream(
     return write_play_counters(running_play_counts(messages), sink, checkpoint, trigger)
 
 
+def start_event_ingest(
+    messages: DataFrame, ranges, table: str, aside: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Parse and place messages as they arrive and append them to an event table by day.
+
+    Events go to ``table/batch_id=<n>/event_date=<day>``, one row per message,
+    and rejected messages with their reason to ``aside/batch_id=<n>``. A batch
+    that is run again replaces its own folders. Nothing is kept in state, so
+    an event counts however late it arrives; :func:`read_streamed_events`
+    merges the rows of a device and second.
+    """
+    spark = messages.sparkSession
+    check_pairing(spark, table, checkpoint)
+    _fs_mkdirs(spark, table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsing.parse_logs(batch, ranges, keep=MESSAGE_KEEP, keep_value=True).persist()
+        rejected = parsed.where("reject_reason is not null").select(*MESSAGE_KEEP, "reject_reason", "value")
+        events = by_folder(parsing.valid_events(parsed).select(*STREAMED_EVENTS.names), "event_date")
+        try:
+            rejected.write.mode("overwrite").parquet(f"{aside.rstrip('/')}/batch_id={batch_id}")
+            events.write.mode("overwrite").partitionBy("event_date").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_streamed_events(spark: SparkSession, table: str) -> DataFrame:
+    """The events of :func:`start_event_ingest`, one row per device and second.
+
+    Each column has the value of the latest message that holds one;
+    ``messages`` counts them. Filters on ``event_date`` open only those days.
+    """
+    rows = spark.read.schema(STREAMED_EVENTS).parquet(table)
+    merged = merge_events(
+        rows, order=("arrival_ts", "partition_id", "msg_offset"), keys=("event_date", "device_id", "access_ts")
+    )
+    return merged.withColumnRenamed("merged_lines", "messages")
+
+
 def start_live_counters(
     messages: DataFrame, held: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

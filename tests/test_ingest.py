@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from soundtrail.operators import events, parsing
 from soundtrail.plans import jobs
+from soundtrail.sinks.writers import replace_day
 from soundtrail.sources.tables import read_event_table
 from tests.helpers import RANGE_LINES, line, lines_df, ranges_df
 
@@ -119,3 +120,24 @@ def test_merged_read_across_folders(spark, scratch):
     assert read_event_table(spark, table).count() == 2
     merged = jobs.read_merged_events(spark, table, DAY, NEXT, ["album_id", "anchor_id"]).collect()
     assert [(r.album_id, r.anchor_id, r.log_date, r.merged_lines) for r in merged] == [("8", "3", NEXT, 3)]
+
+
+def test_failed_rerun_leaves_the_day_as_it_was(spark, scratch):
+    rows = spark.range(3).withColumn("log_date", F.lit(DAY))
+    replace_day(rows, scratch, DAY)
+    broken = rows.withColumn("id", F.when(F.col("id") < 2, F.col("id")).otherwise(F.raise_error(F.lit("broken")).cast("long")))
+    with pytest.raises(Exception, match="broken"):
+        replace_day(broken, scratch, DAY)
+    assert spark.read.parquet(scratch).count() == 3
+    replace_day(rows.limit(1), scratch, DAY)
+    assert spark.read.parquet(scratch).count() == 1
+
+
+def test_open_payload_members_survive_the_ingest(spark, scratch):
+    values = [line(payload=payload("d1", keyword="jazz", mood="calm")), line(payload=payload("d1", keyword="blues"))]
+    for _ in range(2):
+        jobs.ingest_log_days(
+            spark, lines_df(spark, values, DAY), ranges_df(spark, RANGE_LINES), f"{scratch}/events", attributes=f"{scratch}/members"
+        )
+    members = {r.name: r.value for r in spark.read.parquet(f"{scratch}/members").where("name in ('keyword', 'mood')").collect()}
+    assert members == {"keyword": "blues", "mood": "calm"}

@@ -3,10 +3,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soundtrail.operators.geo import load_ip_ranges
 from soundtrail.schemas import KV_STORE, LOG_STREAM
 from soundtrail.sources.tables import read_log_stream_files
 from soundtrail.streaming import jobs as S
-from tests.helpers import line
+from tests.helpers import RANGE_LINES, line, ranges_df
 
 T0 = dt.datetime(2024, 3, 21, 16, 0, 0)
 
@@ -176,3 +177,24 @@ def test_live_counters_add_each_batch_once(spark, scratch):
         assert got == {("albumId_7", "album_play_count"): "12", ("albumId_7", "programId_70"): "1",
                        ("albumId_7", "programId_71"): "1", ("albumId_9", "album_play_count"): "4"}
         drop_last_commit(spark, ck)
+
+
+def test_event_ingest_merges_across_batches_and_replays(spark, scratch):
+    table, checkpoint = f"{scratch}/events", f"{scratch}/ck"
+    ranges = load_ip_ranges(ranges_df(spark, RANGE_LINES))
+    start = lambda: S.start_event_ingest(read_log_stream_files(spark, f"{scratch}/src"), ranges, table, f"{scratch}/aside", checkpoint)
+    msgs = messages(spark, [("7", "70"), ("8", None)])
+    msgs.unionByName(msgs.limit(1).withColumn("value", F.lit("junk"))).write.parquet(f"{scratch}/src")
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    drop_last_commit(spark, checkpoint)
+    query = start()
+    query.processAllAvailable()
+    # The same device and second again, without a program.
+    messages(spark, [("9", None)], start_offset=50).write.mode("append").parquet(f"{scratch}/src")
+    query.processAllAvailable()
+    query.stop()
+    got = {(r.device_id, r.album_id, r.program_id, r.messages) for r in S.read_streamed_events(spark, table).collect()}
+    assert got == {("d0", "9", "70", 2), ("d1", "8", None, 1)}
+    assert [r.value for r in spark.read.parquet(f"{scratch}/aside").collect()] == ["junk"]
