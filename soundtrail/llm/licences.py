@@ -47,6 +47,7 @@ def licence_lines(
     becomes one space. A line gets the best matching template, the first in
     name order among equals. Lines of fewer than two words, empty and null
     texts match nothing.
+    A notice wrapped over several lines is not found.
     """
     known = [(name, _bigrams(text)) for name, text in (TEMPLATES if templates is None else templates)]
     known = sorted((name, grams) for name, grams in known if grams)
