@@ -216,6 +216,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without those that repeat one with a smaller id."""
-    gone = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """One row of each group of near-duplicates: the one with the smallest id, rows without an id last.
+
+    Every row counts for itself, so a document that was loaded twice stays
+    once, and different texts under one id don't share their fate.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = near_duplicates(rows, "_row").select("_row", "component_id")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

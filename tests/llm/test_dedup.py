@@ -57,6 +57,14 @@ def test_repeated_ids_and_no_rows(spark):
     assert lines.dedup_lines(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(7, a, "x", ""), (7, a, "x", ""), (1, b, "x", ""), (2, b, "x", ""), (2, c, "y", ""), (None, c, "z", ""), (None, "", "", ""), (9, None, "", "")]
+    got = near_duplicates.keep_one_of_each(spark, spark.createDataFrame(rows, DOCS).repartition(3), "")
+    assert got.columns == ["doc_id", "text", "id", "root"]
+    assert sorted(map(str, got.collect())) == sorted(map(str, spark.createDataFrame([rows[i] for i in (0, 2, 4, 6, 7)], DOCS).collect()))
+
+
 @pytest.mark.parametrize("part", [10_000, 2])
 def test_repeated_substrings_match_every_start(spark, monkeypatch, part):
     monkeypatch.setattr(substrings, "PART", part)
