@@ -72,18 +72,26 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: float = MOST_COPIES)
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = MOST_COPIES, keys: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: ``doc_id size source_size target copies taken``.
 
     ``size`` counts the words, runs without ASCII white space; null and empty
     texts have none and are taken 0 times. The same input and seed always
-    give the same mix. Ids are meant to be unique; rows that share one are
-    taken equally often.
+    give the same mix. Every row has its own count, also where rows share an
+    id or have none. Columns named in ``keys`` are passed on.
     """
     words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    sizes = staged(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.greatest(words, F.lit(0)).cast("long").alias("size")), "sizes"
+    sizes = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "source",
+        F.greatest(words, F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", "source", "text").alias("mark"),
+        *keys,
     )
+    # Equal rows are numbered, so that each is drawn for itself; which of them
+    # gets which number makes no difference to the mix.
+    nth = F.row_number().over(Window.partitionBy("mark").orderBy("size"))
+    sizes = staged(sizes.withColumn("mark", F.xxhash64("mark", nth)), "sizes")
     targets = staged(source_targets(sizes, weights, most), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     planned = (
@@ -92,8 +100,8 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = M
         .withColumn("whole", F.floor(ratio + 1e-9).cast("int"))
         .withColumn("share", F.greatest(F.lit(0.0), ratio - F.floor(ratio + 1e-9)))
     )
-    open_docs = planned.where("size > 0 and share > 0 and doc_id is not null")
-    rest = open_docs.groupBy("source", F.col("doc_id").alias("id"), "n_docs").agg(
+    open_docs = planned.where("size > 0 and share > 0")
+    rest = open_docs.groupBy("source", F.col("mark").alias("id"), "n_docs").agg(
         F.max("size").alias("s"), F.max("share").alias("p")
     )
     largest = targets.agg(F.max("n_docs")).first()[0] or 0
@@ -118,9 +126,9 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = M
     extra = settled.union(last).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "more")
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("more", F.lit(0))).otherwise(0)
     return (
-        planned.join(extra, (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")), "left")
+        planned.join(extra, (F.col("mark") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("copies", copies.cast("int"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), *keys)
     )
 
 
@@ -131,9 +139,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it."""
-    copies = mix_sources(docs).select(F.col("doc_id").alias("_id"), "copies").where("copies > 0").distinct()
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    copies = mix_sources(rows, keys=("_row",)).select("_row", "copies").where("copies > 0")
     return (
-        docs.join(copies, F.col("doc_id") == F.col("_id"))
+        rows.join(copies, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(*docs.columns)
     )

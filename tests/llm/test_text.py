@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
@@ -48,6 +49,18 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_each_row_of_the_mix_has_its_own_count(spark):
+    # Ids are missing or shared within and across sources.
+    rows = [(i % 5 or None, f"{i // 2 * 2} w w", "abc"[i % 3]) for i in range(300)] + [(1, "same w w", "a")] * 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(tuple(r) for r in mixing.take_mix(spark, docs, "").collect())
+    there = Counter(rows)
+    assert all(n <= 3 * there[row] for row, n in taken.items())
+    assert any(row[0] is None for row in taken)
+    targets = {r.source: r.target for r in mixing.source_targets(docs.selectExpr("source", "3L as size")).collect()}
+    assert all(abs(3 * sum(n for row, n in taken.items() if row[2] == s) - t) <= 3 for s, t in targets.items())
+
+
 def test_targets_stop_at_the_cap(spark):
     sizes = spark.createDataFrame([(1, "a", 10), (2, "b", 500), (3, "c", 490), (4, None, 0)], "doc_id long, source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
