@@ -3,9 +3,11 @@
 A neighbour graph starts from vectors that random hyperplanes sort next to
 each other and improves by comparing neighbours of neighbours. Equal vectors
 take part as one, however many they are. Lists hold
-the ``LIST`` best neighbours only; where a list is full of links, the vector's
-whole group is searched in blocks instead. An audit against all vectors
-measures the recall and asks for another start while it is too low.
+the ``LIST`` best neighbours only. Where a list is full of links, which may
+hide others, the search goes on with a second list for neighbours outside the
+vector's group, until no such list is full of links; each group is then
+searched in blocks. An audit against all vectors measures the recall and asks
+for another start while it is too low.
 """
 
 from __future__ import annotations
@@ -20,8 +22,6 @@ from pyspark.sql import functions as F
 from soundtrail.llm.common import components, forest, group_starts, in_blocks, staged, table, whole_groups
 
 THRESHOLD = 0.98
-# Neighbours further away than this can't lead from one end of a link to the other.
-NEARBY = 0.9
 LIST = 10
 STARTS = 10
 PLANES = 24
@@ -30,6 +30,7 @@ PART = 4_000
 SETTLED = 0.001
 AUDITED = 400
 RECALL = 0.95
+PAIRS = "a long, b long, cos double, inside boolean"
 
 
 def unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -52,46 +53,53 @@ def _scatter(seed: int):
                     planes = np.random.default_rng((seed, start, int(own))).normal(size=(v.shape[1], PLANES))
                     code = (v @ planes > 0) @ (1 << np.arange(PLANES))[::-1]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(v), start)), pa.array(code), *(part.column(c) for c in ("label", "size", "id", "v"))],
-                        names=["start", "code", "label", "size", "id", "v"],
+                        [pa.array(np.full(len(v), start)), pa.array(code), *(part.column(c) for c in ("label", "size", "id", "home", "v"))],
+                        names=["start", "code", "label", "size", "id", "home", "v"],
                     )
 
     return run
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, cos: np.ndarray) -> pa.RecordBatch:
-    good = (cos >= NEARBY) & (a != b)
+def _pairs(a: np.ndarray, b: np.ndarray, cos: np.ndarray, inside: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.minimum(a, b)[good]), pa.array(np.maximum(a, b)[good]), pa.array(cos[good])], names=["a", "b", "cos"]
+        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(cos), pa.array(inside)], names=["a", "b", "cos", "inside"]
     )
 
 
 def _next_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each vector with those that follow it in the order of the hyperplanes."""
+    """Compare each vector with those that follow it, and its group, in the order of the hyperplanes."""
     for rows in batches:
-        ids = rows["id"].to_numpy()
+        ids, homes = rows["id"].to_numpy(), rows["home"].to_numpy()
         starts = np.append(group_starts(rows, ["start", "label", "size"]), len(ids))
         for begin, end in zip(starts[:-1], starts[1:]):
-            v, own = unit(rows["v"].slice(begin, end - begin)), ids[begin:end]
-            for step in range(1, min(LIST, len(own) - 1) + 1):
-                yield _pairs(own[:-step], own[step:], (v[:-step] * v[step:]).sum(1))
+            v, own, home = unit(rows["v"].slice(begin, end - begin)), ids[begin:end], homes[begin:end]
+            ends = np.append(np.flatnonzero(home[1:] != home[:-1]) + 1, len(own))
+            after = ends[np.searchsorted(ends, np.arange(len(own)), "right")]
+            for step in range(LIST):
+                a = np.flatnonzero(after + step < len(own))
+                b = after[a] + step
+                if len(a):
+                    yield _pairs(own[a], own[b], (v[a] * v[b]).sum(1), home[a] == home[b])
 
 
 def _among_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the neighbours of one vector with each other."""
     for rows in whole_groups(batches, ["of", "part"]):
-        ids, floor = rows["id"].to_numpy(), rows["floor"].to_numpy()
+        ids, homes, inner, outer = (rows[c].to_numpy() for c in ("id", "home", "inner", "outer"))
         starts = np.append(group_starts(rows, ["of", "part"]), len(ids))
-        a, b, cos = [], [], []
+        a, b, cos, inside = [], [], [], []
         for begin, end in zip(starts[:-1], starts[1:]):
             v = unit(rows["v"].slice(begin, end - begin))
             i, j = np.triu_indices(end - begin, 1)
             c = (v @ v.T)[i, j]
-            better = (c > floor[begin + i]) | (c > floor[begin + j])
-            a.append(ids[begin + i[better]])
-            b.append(ids[begin + j[better]])
+            i, j = begin + i, begin + j
+            same = homes[i] == homes[j]
+            better = c > np.where(same, np.minimum(inner[i], inner[j]), np.minimum(outer[i], outer[j]))
+            a.append(ids[i[better]])
+            b.append(ids[j[better]])
             cos.append(c[better])
-        yield _pairs(np.concatenate(a), np.concatenate(b), np.concatenate(cos))
+            inside.append(same[better])
+        yield _pairs(*map(np.concatenate, (a, b, cos, inside)))
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +126,18 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _best(pairs: DataFrame) -> DataFrame:
-    """The nearest neighbours of every vector: ``id``, ``of``, ``cos``."""
-    both = pairs.select(F.col("a").alias("id"), F.col("b").alias("of"), "cos").union(pairs.select("b", "a", "cos"))
-    both = both.groupBy("id", "of").agg(F.max("cos").alias("cos"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cos"), "of"))
+    """The nearest neighbours of every vector inside and outside its group: ``id``, ``of``, ``cos``, ``inside``."""
+    both = pairs.select(F.col("a").alias("id"), F.col("b").alias("of"), "cos", "inside").union(pairs.select("b", "a", "cos", "inside"))
+    both = both.groupBy("id", "of", "inside").agg(F.max("cos").alias("cos")).select("id", "of", "cos", "inside")
+    rank = F.row_number().over(Window.partitionBy("id", "inside").orderBy(F.desc("cos"), "of"))
     return both.withColumn("rank", rank).where(F.col("rank") <= LIST).drop("rank")
 
 
 def _descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     """One round: neighbours of neighbours join, and better ones enter the lists."""
-    floor = graph.groupBy("id").agg(F.when(F.count(F.lit(1)) >= LIST, F.min("cos")).otherwise(NEARBY).alias("floor"))
+    # The worst neighbour of a full list; anything is better than a free place.
+    worst = lambda own: F.when(F.count_if(own) >= LIST, F.min(F.when(own, F.col("cos")))).otherwise(-2.0)
+    floor = graph.groupBy("id").agg(worst(F.col("inside")).alias("inner"), worst(~F.col("inside")).alias("outer"))
     around = graph.select("of", "id").union(graph.select("id", "of")).distinct()
     # A vector that is in very many lists has its neighbours dealt into parts.
     degree = around.groupBy("of").agg(F.count(F.lit(1)).alias("degree"))
@@ -136,20 +146,34 @@ def _descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("id", "of"), F.ceil(F.col("degree") / (4 * LIST))))
         .select("of", "part", "id")
         .join(floor, "id")
-        .join(vectors.select("id", "v"), "id")
+        .join(vectors.select("id", "home", "v"), "id")
     )
     found = (
         around.repartition("of", "part")
         .sortWithinPartitions("of", "part")
-        .mapInArrow(_among_neighbours, "a long, b long, cos double")
-        .union(graph.select("id", "of", "cos"))
+        .mapInArrow(_among_neighbours, PAIRS)
+        .union(graph)
     )
     return staged(_best(found), "neighbours")
 
 
 def _closeness(graph: DataFrame) -> float:
     """The sum of all cosines in the lists, which grows as they fill and improve."""
-    return graph.agg(F.sum("cos")).first()[0] or 0.0
+    return graph.agg(F.sum(F.col("cos") + 1)).first()[0] or 0.0
+
+
+def _at_home(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """The vectors with the group that each is in; one without links is its own."""
+    return staged(
+        vectors.drop("home").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("home", F.coalesce("root", "id")).drop("root"),
+        "at-home",
+    )
+
+
+def _hides_links(graph: DataFrame) -> bool:
+    """Whether any list of neighbours outside the group is full of links."""
+    links = graph.where(~F.col("inside") & (F.col("cos") >= THRESHOLD))
+    return not links.groupBy("id").count().where(F.col("count") >= LIST).isEmpty()
 
 
 def near_duplicate_vectors(
@@ -179,31 +203,39 @@ def near_duplicate_vectors(
     vectors = staged(
         every.groupBy("h1", "h2")
         .agg(F.min(F.struct("id", "label", "size", "v")).alias("c"), F.count(F.lit(1)).alias("copies"))
-        .select("h1", "h2", "copies", "c.*"),
+        .select("h1", "h2", "copies", "c.*", F.col("c.id").alias("home")),
         "vectors",
     )
-    graph, seed = None, 0
+    graph, seed, audits = None, 0, 0
     while True:
-        order = ["start", "label", "size", "code", "id"]
+        order = ["start", "label", "size", "code", F.xxhash64("id")]
         pairs = (
-            vectors.mapInArrow(_scatter(seed), "start long, code long, label long, size int, id long, v " + dict(vectors.dtypes)["v"])
+            vectors.mapInArrow(_scatter(seed), "start long, code long, label long, size int, id long, home long, v " + dict(vectors.dtypes)["v"])
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .mapInArrow(_next_in_order, "a long, b long, cos double")
+            .mapInArrow(_next_in_order, PAIRS)
         )
         if graph is not None:
-            pairs = pairs.union(graph.select("id", "of", "cos"))
+            home = vectors.select("id", "home")
+            known = graph.drop("inside").join(home, "id").join(home.toDF("of", "home_of"), "of")
+            pairs = pairs.union(known.select("id", "of", "cos", F.col("home") == F.col("home_of")))
         graph = staged(_best(pairs), "neighbours")
         was, now = -1.0, _closeness(graph)
         while now - was > SETTLED * now:
             graph = _descend(graph, vectors)
             was, now = now, _closeness(graph)
-        counted = _links(graph, vectors)
         seed += 1
-        if _recall(counted, vectors) >= RECALL:
-            break
-        if seed == 10:
-            raise RuntimeError("the neighbour graph stays incomplete after ten starts")
+        # Groups only grow: the lists may have lost links inside them.
+        links = graph.where(F.col("cos") >= THRESHOLD).select("id", "of").union(vectors.where("home != id").select("id", "home"))
+        groups = components(links.toDF("a", "b"))
+        if not _hides_links(graph):
+            counted = _links(groups, vectors)
+            audits += 1
+            if _recall(counted, vectors) >= RECALL:
+                break
+            if audits == 10:
+                raise RuntimeError("the neighbour graph stays incomplete after ten starts")
+        vectors = _at_home(vectors, groups)
     found = counted.groupBy("id").agg(F.sum("n").alias("n"))
     roots = components(counted.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = (
@@ -226,9 +258,8 @@ def near_duplicate_vectors(
     )
 
 
-def _links(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def _links(groups: DataFrame, vectors: DataFrame) -> DataFrame:
     """Count every linked vector's links in its group: ``id``, ``n``, ``root`` per block."""
-    groups = components(graph.where(F.col("cos") >= THRESHOLD).select(F.col("id").alias("a"), F.col("of").alias("b")))
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("total"))
     members = groups.join(sizes, "root").withColumn("parts", F.ceil(F.col("total") / PART))
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))

@@ -1,5 +1,6 @@
 """Deduplication operators against plain versions, on small made-up texts."""
 
+import math
 import random
 
 import pytest
@@ -97,3 +98,15 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, part):
     rows += [(900, None, 1), (901, [0.0] * 16, 1), (902, [None] * 16, 1), (903, [inf] * 16, 1), (904, [], 1), (905, [1.0, 2.0], 1), (906, [2.0, 4.0], 1)]
     got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == brute.vectors(rows)
+
+
+def test_links_between_tight_clusters(spark):
+    rnd = random.Random(9)
+    rows = []
+    for cluster in range(3):
+        # Neighbouring clusters lie at a cosine of about 0.985, the outer two at 0.94.
+        angle = 0.173 * cluster
+        centre = [math.cos(angle), math.sin(angle)] + [0.0] * 14
+        rows += [(100 * cluster + i, [x + rnd.gauss(0, 0.003) for x in centre], 1) for i in range(25)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == brute.vectors(rows)
