@@ -28,7 +28,8 @@ PLANES = 24
 PART = 4_000
 # The lists have settled when a round adds less than this share to their cosines.
 SETTLED = 0.001
-AUDITED = 400
+# Audited vectors of groups that outgrow a list, and of all others, of which few have links.
+AUDITED, AUDITED_APART = 400, 2_000
 RECALL = 0.95
 PAIRS = "a long, b long, cos double, inside boolean"
 
@@ -231,7 +232,7 @@ def near_duplicate_vectors(
         if not _hides_links(graph):
             counted = _links(groups, vectors)
             audits += 1
-            if _recall(counted, vectors) >= RECALL:
+            if _recall(counted, groups, vectors) >= RECALL:
                 break
             if audits == 10:
                 raise RuntimeError("the neighbour graph stays incomplete after ten starts")
@@ -269,29 +270,45 @@ def _links(groups: DataFrame, vectors: DataFrame) -> DataFrame:
     return staged(blocks.mapInArrow(_count_links, "id long, n long, root long"), "links")
 
 
-def _recall(counted: DataFrame, vectors: DataFrame) -> float:
-    """Share of the links found, over ``AUDITED`` vectors compared with all others."""
-    asked = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toArrow()
-    if not asked.num_rows:
-        return 1.0
-    sizes = asked["size"].to_numpy()
-    queries = {int(s): asked.filter(pa.array(sizes == s)) for s in np.unique(sizes)}
-    queries = {s: (q["id"].to_numpy(), q["label"].to_numpy(), unit(q["v"])) for s, q in queries.items()}
+def _recall(counted: DataFrame, groups: DataFrame, vectors: DataFrame) -> float:
+    """Share of its links that an audited vector has on average, in large groups or apart from them, whichever is less.
+
+    Audited vectors are compared with all others; those without links don't count.
+    """
+    large = groups.join(groups.groupBy("root").count().where(F.col("count") > LIST), "root").select(F.col("node").alias("id"))
+    choice = [F.xxhash64("id"), F.col("id")]
+    own = vectors.select("id", "label", "size", "v")
+    asked = [
+        own.join(large, "id", how).orderBy(*choice).limit(n).toArrow() for how, n in (("left_semi", AUDITED), ("left_anti", AUDITED_APART))
+    ]
+    inside = set(asked[0]["id"].to_pylist())
+    queries = []
+    for part in asked:
+        sizes = part["size"].to_numpy()
+        for s in np.unique(sizes):
+            same = part.filter(pa.array(sizes == s))
+            for at in range(0, same.num_rows, AUDITED):
+                q = same.slice(at, AUDITED)
+                queries.append((int(s), q["id"].to_numpy(), q["label"].to_numpy(), unit(q["v"])))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = np.asarray(batch.column("size"))
-            for s, (ids, labels, q) in queries.items():
-                part = batch.filter(pa.array(size == s))
-                if part.num_rows:
-                    own, label = np.asarray(part.column("id")), np.asarray(part.column("label"))
-                    linked = (q @ unit(part.column("v")).T >= THRESHOLD) & (labels[:, None] == label) & (ids[:, None] != own)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ np.asarray(part.column("copies")))], names=["id", "n"])
+            parts = {int(s): batch.filter(pa.array(size == s)) for s in np.unique(size)}
+            units = {s: unit(part.column("v")) for s, part in parts.items()}
+            for s, ids, labels, q in queries:
+                if s in parts:
+                    own, label, copies = (np.asarray(parts[s].column(c)) for c in ("id", "label", "copies"))
+                    linked = (q @ units[s].T >= THRESHOLD) & (labels[:, None] == label) & (ids[:, None] != own)
+                    n = linked @ copies
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[n > 0]), pa.array(n[n > 0])], names=["id", "n"])
 
     truth = vectors.mapInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("all"))
     known = counted.groupBy("id").agg(F.sum("n").alias("n"))
-    found, there = truth.join(known, "id", "left").agg(F.sum("n"), F.sum("all")).first()
-    return (found or 0) / there if there else 1.0
+    shares: dict[bool, list[float]] = {True: [], False: []}
+    for row in truth.join(known, "id", "left").collect():
+        shares[row["id"] in inside].append((row["n"] or 0) / row["all"])
+    return min((sum(own) / len(own) for own in shares.values() if own), default=1.0)
 
 
 def document_vectors(spark: SparkSession, folder: str) -> DataFrame:

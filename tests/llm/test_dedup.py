@@ -110,3 +110,16 @@ def test_links_between_tight_clusters(spark):
         rows += [(100 * cluster + i, [x + rnd.gauss(0, 0.003) for x in centre], 1) for i in range(25)]
     got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == brute.vectors(rows)
+
+
+def test_recall_is_not_hidden_by_a_large_group(spark):
+    rnd = random.Random(10)
+    near = lambda v: [x + rnd.gauss(0, 0.01) for x in v]
+    fresh = lambda: [rnd.gauss(0, 1) for _ in range(16)]
+    centre = fresh()
+    vecs = [near(centre) for _ in range(60)] + [v for _ in range(20) for c in [fresh()] for v in (c, near(c))]
+    table = spark.createDataFrame([(i, 1, 16, v, 1) for i, v in enumerate(vecs)], "id long, label long, size int, v array<double>, copies long")
+    groups = spark.createDataFrame([(i, 0) for i in range(60)], "node long, root long")
+    # All links of the large group are known, and none of the twenty pairs.
+    counted = spark.createDataFrame([(i, 59, 0) for i in range(60)], "id long, n long, root long")
+    assert vectors._recall(counted, groups, table) == 0
