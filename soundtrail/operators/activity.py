@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundtrail.functions.columns import half_up_rate
@@ -326,3 +326,31 @@ def album_retention(plays: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as
 def anchor_retention(plays: DataFrame, cycles: Iterable[int] = DEFAULT_CYCLES, as_of=None) -> DataFrame:
     """Return rate of each anchor's listeners (see :func:`return_rate`)."""
     return return_rate(plays, "anchor_id", cycles, as_of)
+
+
+def device_lifetimes(events: DataFrame, silence: int = 28) -> DataFrame:
+    """Share of devices still in use after each number of days (the Kaplan-Meier estimate).
+
+    A device has left when it was not active in the last ``silence`` days; its
+    age then is the number of days from its first to its last active day. The
+    others are followed until the cutoff before those days and count as at risk
+    up to their age there, so they neither shorten nor lengthen the estimate.
+    Devices first seen after the cutoff are left aside.
+    """
+    devices = events.groupBy("device_id").agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    cutoff = F.date_sub(F.lit(events.agg(F.max("event_date")).scalar()), silence)
+    left = F.col("last") <= cutoff
+    age = F.date_diff(F.when(left, F.col("last")).otherwise(cutoff), F.col("first"))
+    ages = (
+        devices.where(F.col("first") <= cutoff)
+        .groupBy(age.alias("age_days"))
+        .agg(F.count(F.lit(1)).alias("devices"), F.count_if(left).alias("left_devices"))
+    )
+    # One row per age in days is left here, so a single task can add them up.
+    at_risk = F.sum("devices").over(Window.orderBy(F.desc("age_days")))
+    stay = 1 - F.col("left_devices") / F.col("at_risk")
+    return (
+        ages.withColumn("at_risk", at_risk)
+        .where("left_devices > 0")
+        .select("age_days", "at_risk", "left_devices", F.product(stay).over(Window.orderBy("age_days")).alias("survival"))
+    )

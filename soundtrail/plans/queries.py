@@ -12,11 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.operators import activity, audit, churn, events, geo, kv, parsing, plays, sessions, tagging
+from soundtrail.operators import (
+    activity,
+    audit,
+    churn,
+    events,
+    geo,
+    kv,
+    load,
+    parsing,
+    paths,
+    plays,
+    sessions,
+    similarity,
+    summaries,
+    suspects,
+    tagging,
+)
 from soundtrail.operators.ranking import top_n_per_group
 from soundtrail.plans import jobs
 from soundtrail.schemas import EVENT_TABLE_COLUMNS
 from soundtrail.session import work_dir
+from soundtrail.sinks.writers import written_once
 from soundtrail.sources import tables
 
 PARSE_LOG_COLUMNS = ["file_path", "line_no", "log_date", "reject_reason", *parsing.PARSED_COLUMNS]
@@ -287,6 +304,43 @@ def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sessions.listening_sessions(_plays(spark, sf_dir))
 
 
+def _audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return written_once(similarity.album_audiences(_plays(spark, sf_dir)), "audiences")
+
+
+def similar_albums(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten albums whose audiences overlap most with each album's."""
+    return similarity.similar_albums(_audiences(spark, sf_dir))
+
+
+def album_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Up to ten albums for each device that listeners of its albums also play."""
+    heard = _audiences(spark, sf_dir)
+    return similarity.album_recommendations(heard, similarity.similar_albums(heard))
+
+
+def listening_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders of albums that at least three devices went through in one sitting."""
+    return paths.listening_paths(_plays(spark, sf_dir))
+
+
+def heavy_senders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Devices and addresses that send at least a thousandth of all events."""
+    return suspects.heavy_senders(_valid(spark, sf_dir, only=("device_id", "ip")))
+
+
+def location_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Devices seen in two countries within two hours."""
+    merged = events.merge_events(_valid(spark, sf_dir, with_geo=True), value_columns=["country"])
+    return suspects.location_jumps(merged)
+
+
+def peak_concurrent_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most plays running at one moment of each day, and when that was."""
+    merged = events.merge_events(_valid(spark, sf_dir), value_columns=["behavior_key", "play_time_s"])
+    return load.peak_concurrent_plays(merged)
+
+
 # ----------------------------------------------------------- event table
 
 
@@ -422,6 +476,23 @@ def churn_risk(spark: SparkSession, sf_dir: str, cutoff: str = "2024-02-22") ->
     return churn.churn_risk(typed_store(spark, sf_dir), cutoff)
 
 
+def device_lifetimes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of devices still in use after each number of days."""
+    return activity.device_lifetimes(typed_store(spark, sf_dir))
+
+
+def range_active_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct devices of every span of days, from one stored summary per day."""
+    table = work_dir(spark, "device-summaries")
+    jobs.write_days(spark, summaries.device_summaries(typed_store(spark, sf_dir)), table)
+    return summaries.range_active_devices(summaries.read_device_summaries(spark, table))
+
+
+def unusual_album_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours in which an album is played far more or less than at this time on the 28 days before."""
+    return load.unusual_album_hours(typed_store(spark, sf_dir))
+
+
 def weekly_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each week's change in active devices is made of."""
     return activity.weekly_growth(typed_store(spark, sf_dir).select("device_id", "event_date"))

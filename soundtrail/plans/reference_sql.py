@@ -734,3 +734,96 @@ SELECT row_key, device_id, to_timestamp(CAST(access_time AS BIGINT) / 1000.0) AS
   anchor_id, CASE WHEN regexp_full_match(play_time, '[+-]?[0-9]+') THEN TRY_CAST(play_time AS INTEGER) END AS play_time_s,
   os_name, os_version, model_num
 FROM event_store WHERE regexp_full_match(access_time, '[+-]?[0-9]+')"""
+
+_AUDIENCES = _LOGS_NOGEO + """, heard AS (SELECT DISTINCT album_id, device_id FROM plays WHERE device_id IS NOT NULL),
+sizes AS (SELECT album_id, count(*) AS n FROM heard GROUP BY 1),
+shared AS (
+  SELECT a.album_id, b.album_id AS similar_album_id, count(*) AS shared_listeners
+  FROM heard a JOIN heard b ON a.device_id = b.device_id AND a.album_id <> b.album_id GROUP BY ALL HAVING count(*) >= 2
+), compared AS (
+  SELECT s.*, shared_listeners / (x.n + y.n - shared_listeners) AS similarity
+  FROM shared s JOIN sizes x USING (album_id) JOIN sizes y ON y.album_id = s.similar_album_id
+), similar_albums AS (
+  SELECT album_id, CAST(row_number() OVER (PARTITION BY album_id ORDER BY similarity DESC, similar_album_id) AS INTEGER) AS rank,
+    similar_album_id, shared_listeners, similarity
+  FROM compared QUALIFY rank <= 10
+)"""
+REFERENCE_SQL["similar_albums"] = _AUDIENCES + "SELECT * FROM similar_albums"
+REFERENCE_SQL["album_recommendations"] = _AUDIENCES + """
+SELECT device_id, CAST(row_number() OVER (PARTITION BY device_id ORDER BY votes DESC, album_id) AS INTEGER) AS rank, album_id, votes
+FROM (
+  SELECT h.device_id, s.similar_album_id AS album_id, count(*) AS votes
+  FROM heard h JOIN similar_albums s USING (album_id) GROUP BY ALL
+) v ANTI JOIN heard USING (device_id, album_id)
+QUALIFY rank <= 10"""
+
+REFERENCE_SQL["listening_paths"] = _LOGS_NOGEO + """, played AS (
+  SELECT DISTINCT device_id, epoch(access_ts) AS sec, album_id FROM plays WHERE device_id IS NOT NULL
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY sec, album_id) AS sitting FROM (
+    SELECT *, CAST(coalesce(sec - lag(sec) OVER w > 1800, true) AS INTEGER) AS starts, lag(album_id) OVER w AS last
+    FROM played WINDOW w AS (PARTITION BY device_id ORDER BY sec, album_id)
+  )
+), sittings AS (
+  SELECT device_id, sitting, list(album_id ORDER BY sec, album_id) AS albums
+  FROM numbered WHERE starts = 1 OR album_id <> last GROUP BY ALL
+), a AS (SELECT *, unnest(range(1, len(albums))) AS i FROM sittings),
+b AS (SELECT *, unnest(range(i + 1, len(albums) + 1)) AS j FROM a)
+SELECT albums[i:j] AS path, count(DISTINCT device_id) AS devices, count(DISTINCT (device_id, sitting)) AS sittings
+FROM b GROUP BY 1 HAVING count(DISTINCT device_id) >= 3"""
+
+REFERENCE_SQL["heavy_senders"] = _LOGS_NOGEO + """, senders AS (
+  SELECT 'device' AS kind, device_id AS value, ip AS other FROM valid UNION ALL SELECT 'ip', ip, device_id FROM valid
+)
+SELECT kind, value, count(*) AS events, count(DISTINCT other) AS counterparts
+FROM senders GROUP BY ALL HAVING count(*) * 1000 >= (SELECT count(*) FROM valid)"""
+
+REFERENCE_SQL["location_jumps"] = _LOGS + """, placed AS (
+  SELECT device_id, access_ts, arg_max(country, (log_date, file_path, line_no)) AS country FROM valid GROUP BY ALL
+), ordered AS (
+  SELECT *, lag(access_ts) OVER w AS from_ts, lag(country) OVER w AS from_country
+  FROM placed WHERE country <> 'unknown' WINDOW w AS (PARTITION BY device_id ORDER BY access_ts)
+)
+SELECT *, CAST(epoch(access_ts) - epoch(from_ts) AS BIGINT) AS gap_s
+FROM ordered WHERE country <> from_country AND epoch(access_ts) - epoch(from_ts) <= 7200"""
+
+REFERENCE_SQL["peak_concurrent_plays"] = _LOGS_NOGEO + """, m AS (
+  SELECT epoch(access_ts) AS until, arg_max(behavior_key, (log_date, file_path, line_no)) FILTER (behavior_key IS NOT NULL) AS k,
+    arg_max(play_time_s, (log_date, file_path, line_no)) FILTER (play_time_s IS NOT NULL) AS t
+  FROM valid GROUP BY device_id, access_ts
+), runs AS (SELECT until - t AS since, until FROM m WHERE k = 'DFSJ400' AND t > 0),
+days AS (SELECT unnest(range(CAST(floor((min(since) + 28800) / 86400) AS BIGINT), CAST(floor((max(until) + 28800) / 86400) AS BIGINT) + 1)) AS d FROM runs),
+seconds AS (SELECT since AS s FROM runs UNION SELECT d * 86400 - 28800 FROM days),
+running AS (SELECT s, count(*) AS n FROM seconds JOIN runs ON since <= s AND s < until GROUP BY 1)
+SELECT DATE '1970-01-01' + CAST(floor((s + 28800) / 86400) AS INTEGER) AS event_date, max(n) AS peak_plays,
+  to_timestamp(arg_max(s, (n, -s))) AS peak_ts
+FROM running GROUP BY 1"""
+
+REFERENCE_SQL["device_lifetimes"] = _TYPED_STORE + """, cut AS (SELECT max(event_date) - 28 AS c FROM active),
+d AS (SELECT device_id, min(event_date) AS a, max(event_date) AS b FROM active GROUP BY 1),
+ages AS (SELECT b <= c AS gone, CASE WHEN b <= c THEN b - a ELSE CAST(c AS DATE) - a END AS age FROM d, cut WHERE a <= c),
+counts AS (
+  SELECT x.age AS age_days, (SELECT count(*) FROM ages y WHERE y.age >= x.age) AS at_risk, count(*) AS left_devices
+  FROM ages x WHERE gone GROUP BY 1
+)
+SELECT CAST(age_days AS INTEGER) AS age_days, at_risk, left_devices,
+  (SELECT product(1 - y.left_devices / y.at_risk) FROM counts y WHERE y.age_days <= x.age_days) AS survival
+FROM counts x"""
+
+REFERENCE_SQL["unusual_album_hours"] = _TYPED_STORE + f""", n AS (
+  SELECT album_id, CAST(floor(epoch(access_ts) / 3600) AS BIGINT) AS h, count(*) AS plays FROM typed
+  WHERE behavior_key = 'DFSJ400' AND regexp_matches(album_id, '{_WS}') GROUP BY ALL
+), span AS (SELECT min(event_date) AS a, max(event_date) AS b FROM typed),
+hours AS (
+  SELECT album_id, unnest(range(CAST(epoch(a + 28) / 3600 AS BIGINT) - 8, CAST(epoch(b + 1) / 3600 AS BIGINT) - 8)) AS h
+  FROM (SELECT DISTINCT album_id FROM n), span
+), past AS (
+  SELECT t.album_id, t.h, coalesce(p.plays, 0) AS x FROM (SELECT *, unnest(range(1, 29)) AS back FROM hours) t
+  LEFT JOIN n p ON p.album_id = t.album_id AND p.h = t.h - 24 * back
+), e AS (SELECT album_id, h, quantile_cont(x, 0.5) AS expected FROM past GROUP BY ALL),
+s AS (
+  SELECT album_id, h, expected, greatest(quantile_cont(abs(x - expected), 0.5), 1.0) AS spread
+  FROM past JOIN e USING (album_id, h) GROUP BY ALL
+)
+SELECT album_id, to_timestamp(h * 3600) AS hour_start, coalesce(plays, 0) AS plays, expected, spread
+FROM s LEFT JOIN n USING (album_id, h) WHERE abs(coalesce(plays, 0) - expected) > 4 * spread"""

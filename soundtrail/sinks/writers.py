@@ -34,6 +34,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new working folder and read it back, so that later steps don't compute it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_day(
     df: DataFrame,
     table: str,
