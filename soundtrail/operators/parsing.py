@@ -61,15 +61,27 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# The JSON reader rewrites numbers (1.50 becomes 1.5), so those with a fraction
-# or an exponent are handed to it as strings that begin with this noncharacter.
+# The JSON reader rewrites numbers (1.50 becomes 1.5, -0 becomes 0), so those it
+# would change are handed to it as strings that begin with this noncharacter.
 _MARK = "\uffff"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _FRACTION = (
-    rf'\G((?:[^"0-9-]++|{_STRING}|-?[0-9]++(?![.eE0-9]))*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*[,}\]])"
+    rf'\G((?:[^"0-9-]++|{_STRING}|(?!-0(?![.eE0-9]))-?[0-9]++(?![.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|-0)(?=\s*[,}\]])"
 )
 
+
+def _bracketed(depth: int) -> str:
+    """Pattern of an object or array with at most ``depth`` levels inside it."""
+    inner = f"|{_bracketed(depth - 1)}" if depth else ""
+    return rf'[\[{{](?:[^"{{}}\[\]]++|{_STRING}{inner})*+[\]}}]'
+
+
+# A text that is one object and nothing else; one nested more deeply may be so too.
+_ONE_OBJECT = rf"^\s*+{_bracketed(3)}\s*+\z"
+# What comes before the next nested member of an object, and that member's value.
+_NESTED = rf'\G((?:^\s*+\{{)?+(?:[^"{{}}\[\]]++|{_STRING})*+)({_bracketed(3)})'
+
 REJECT_REASONS = ["no_marker", "field_count", "bad_time", "bad_payload", "no_device"]
 
 PARSED_COLUMNS = [
@@ -232,20 +244,21 @@ def with_payload_text(df: DataFrame, request_col: str = "request") -> DataFrame:
 def _nothing_follows(json_text: Column) -> Column:
     """Whether a text that begins with a JSON value ends with it.
 
-    The reader stops after the first value. Put into a list and into an
-    object, a text with anything behind its value breaks one of the two.
+    The reader stops after the first value. Most texts show by their brackets
+    that it is the only one. The others are put into a list and into an object:
+    anything behind the value breaks one of the two.
     """
     listed = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<string>", {"mode": "PERMISSIVE"})
     member = F.from_json(
         F.concat(F.lit('{"v":'), json_text, F.lit("}")), f"v string, {CORRUPT} string", _JSON_OPTIONS
     )
-    return (F.size(listed) == 1) & member[CORRUPT].isNull()
+    return F.when(json_text.rlike(_ONE_OBJECT), True).otherwise((F.size(listed) == 1) & member[CORRUPT].isNull())
 
 
 def _mark_numbers(json_text: Column) -> Column:
     """Quote and mark the numbers that the JSON reader would rewrite."""
     marked = F.regexp_replace(json_text, _FRACTION, f'$1"{_MARK}$2"')
-    return F.when(json_text.rlike("[0-9][.eE][0-9+-]"), marked).otherwise(json_text)
+    return F.when(json_text.rlike("[0-9][.eE][0-9+-]|-0"), marked).otherwise(json_text)
 
 
 def _as_written(value: Column) -> Column:
@@ -254,13 +267,14 @@ def _as_written(value: Column) -> Column:
     return F.when(value.contains(_MARK), plain).otherwise(value)
 
 
-def with_payload(df: DataFrame) -> DataFrame:
+def with_payload(df: DataFrame, keep_attrs: bool = False) -> DataFrame:
     """Parse ``payload_json`` and lift its members into the event columns.
 
     ``decoded`` is true when the payload is a JSON object. Members of
-    ``behaviorData`` (an object, or a string holding one) override outer
-    members of the same name. JSON null and empty strings count as absent;
-    numbers keep the text they are written with.
+    ``behaviorData`` (an object, or a string holding one and nothing else)
+    override outer members of the same name. JSON null and empty strings count
+    as absent; numbers keep the text they are written with. ``keep_attrs`` adds
+    all members as ``attrs`` (see :func:`_attrs_stages`).
     """
     def build():
         decoded = (
@@ -268,60 +282,78 @@ def with_payload(df: DataFrame) -> DataFrame:
             & F.col(f"_outer.{CORRUPT}").isNull()
             & _nothing_follows(F.col("payload_json"))
         )
-        inner_ok = F.col("_inner").isNotNull() & F.col(f"_inner.{CORRUPT}").isNull()
+        inner_ok = F.col("_inner").isNotNull() & F.col(f"_inner.{CORRUPT}").isNull() & _nothing_follows(F.col("_behavior"))
         values = {}
         for member, column in PAYLOAD_COLUMNS.items():
-            inner_value = F.when(inner_ok, _absent_if_empty(F.col(f"_inner.{member}")))
+            inner_value = F.when(F.col("_inner_ok"), _absent_if_empty(F.col(f"_inner.{member}")))
             outer_value = _absent_if_empty(F.col(f"_outer.{member}"))
             values[column] = F.when(F.col("decoded"), _as_written(F.coalesce(inner_value, outer_value)))
         return [
             {"_outer": F.from_json(_mark_numbers(F.col("payload_json")), _OUTER_SCHEMA, _JSON_OPTIONS)},
             {
                 "decoded": F.coalesce(decoded, F.lit(False)),
-                "_inner": F.from_json(
-                    _mark_numbers(_absent_if_empty(F.col("_outer.behaviorData"))), _INNER_SCHEMA, _JSON_OPTIONS
-                ),
+                "_behavior": _mark_numbers(_absent_if_empty(F.col("_outer.behaviorData"))),
             },
+            {"_inner": F.from_json(F.col("_behavior"), _INNER_SCHEMA, _JSON_OPTIONS)},
+            {"_inner_ok": F.coalesce(inner_ok, F.lit(False))},
             values,
             {"play_time_s": digits_to_int(F.col("play_time_raw"))},
+            *(_attrs_stages() if keep_attrs else []),
         ]
 
-    return _apply(df, _cached("payload", build), ["_outer", "_inner", "play_time_raw"])
+    helpers = ["_outer", "_inner", "_behavior", "_inner_ok", "play_time_raw"]
+    if keep_attrs:
+        helpers += [f"_{level}_{part}" for level in ("out", "in") for part in ("text", "nested", "entries", "names", "members")]
+    return _apply(df, _cached(("payload", keep_attrs), build), helpers)
 
 
-def _last_members(json_text: Column) -> Column:
-    """Top-level members as a map: last repeat wins, null and empty values absent."""
-    entries = F.map_entries(F.from_json(_mark_numbers(json_text), "map<string,string>", {"allowSingleQuotes": "false"}))
-    keys = F.transform(entries, lambda e: e["key"])
-    last = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys) - i - 1), e["key"]),
-    )
-    present = F.filter(last, lambda e: e["value"].isNotNull() & (e["value"] != F.lit("")))
-    return F.map_from_entries(present)
+def _member_stages(level: str, text: Column) -> list[dict]:
+    """Stages that read an object's members into the map ``_<level>_members``.
 
+    The last of repeated names wins, and null and empty values are absent.
+    Objects and arrays are set aside before the text is read, so that they keep
+    their own text; those nested more than three levels deep come as the reader
+    writes them.
+    """
+    col = lambda part: F.col(f"_{level}_{part}")
+    marked = F.when(F.size(col("nested")) > 0, F.regexp_replace(col("text"), _NESTED, f'$1"{_MARK}{{"')).otherwise(col("text"))
+    aside = F.lit(f"{_MARK}{{")
 
-def payload_attrs(json_text: Column) -> Column:
-    """Every payload member as text, ``behaviorData`` members overriding outer ones.
+    def own_text(e: Column, i: Column) -> Column:
+        before = F.filter(F.slice(col("entries"), 1, i + 1), lambda x: x["value"] == aside)
+        value = F.when(e["value"] == aside, F.get(col("nested"), F.size(before) - 1)).otherwise(_as_written(e["value"]))
+        return F.struct(e["key"].alias("key"), value.alias("value"))
 
-    The open attribute map of an event: keys such as ``zongKey`` or a
-    client-sent ``accessTime`` that have no column of their own stay here.
-    Nested objects and arrays are kept as JSON text. ``behaviorData`` itself
-    is left out when it is, or holds, an object.
-    """
-    outer = _last_members(json_text)
-    nested = _last_members(F.element_at(outer, F.lit("behaviorData")))
-    inner = F.coalesce(nested, F.create_map())
-    replaced = F.when(nested.isNotNull(), F.array_append(F.map_keys(inner), F.lit("behaviorData"))).otherwise(F.array())
-    outer_only = F.map_filter(outer, lambda k, v: ~F.array_contains(replaced, k))
-    return F.transform_values(F.map_concat(outer_only, inner), lambda k, v: _as_written(v))
-
-
-def with_payload_attrs(df: DataFrame) -> DataFrame:
-    """Add ``attrs`` (see :func:`payload_attrs`) for lines whose payload decoded."""
-    return df.withColumn(
-        "attrs", F.when(F.col("decoded"), payload_attrs(F.col("payload_json")))
+    last = F.filter(
+        F.transform(col("entries"), own_text),
+        lambda e, i: ~F.array_contains(F.slice(col("names"), i + 2, F.size(col("names"))), e["key"]) & (e["value"] != F.lit("")),
     )
+    return [
+        {f"_{level}_text": text},
+        {f"_{level}_nested": F.regexp_extract_all(col("text"), F.lit(_NESTED), F.lit(2))},
+        {f"_{level}_entries": F.map_entries(F.from_json(_mark_numbers(marked), "map<string,string>", {"allowSingleQuotes": "false"}))},
+        {f"_{level}_names": F.transform(col("entries"), lambda e: e["key"])},
+        {f"_{level}_members": F.map_from_entries(last)},
+    ]
+
+
+def _attrs_stages() -> list[dict]:
+    """Stages that add ``attrs``: every payload member as text.
+
+    Members of ``behaviorData`` override outer ones. Keys such as ``zongKey`` or
+    a client-sent ``accessTime`` that have no column of their own stay here.
+    ``behaviorData`` itself is left out when it is, or holds, an object. Each
+    value is a column of its own, since an expression used inside a lambda
+    would be computed for every member again.
+    """
+    inner, outer = F.col("_in_members"), F.col("_out_members")
+    without = F.map_filter(outer, lambda k, v: ~F.map_contains_key(inner, k) & (k != F.lit("behaviorData")))
+    attrs = F.when(F.col("_inner_ok"), F.map_concat(without, inner)).otherwise(outer)
+    return [
+        *_member_stages("out", F.when(F.col("decoded"), F.col("payload_json"))),
+        *_member_stages("in", F.when(F.col("_inner_ok"), F.element_at("_out_members", F.lit("behaviorData")))),
+        {"attrs": attrs},
+    ]
 
 
 def decode_payloads(split_lines: DataFrame) -> DataFrame:
@@ -338,7 +370,9 @@ def decode_payloads(split_lines: DataFrame) -> DataFrame:
 
 def flatten_behavior(split_lines: DataFrame) -> DataFrame:
     """Decoded lines with the payload members lifted into event columns."""
-    return with_payload(with_payload_text(split_lines)).where(F.col("decoded"))
+    lifted = with_payload(with_payload_text(split_lines))
+    # The generator keeps the filter from being pushed down with copies of the decoding.
+    return lifted.select(F.inline(F.array(F.struct(*lifted.columns)))).where(F.col("decoded"))
 
 
 def member_names(json_text: Column) -> Column:
@@ -403,7 +437,7 @@ def parse_logs(
     rows get country, province and city; without, those are null and no join
     is planned. Rows rejected before ``no_device`` carry only the kept
     columns and the reason. With ``keep_attrs`` the open attribute map of
-    every payload member (:func:`payload_attrs`) is added as ``attrs``.
+    every payload member is added as ``attrs``.
     ``only`` names the parsed columns to build, for reports that need few;
     the others are never computed.
     """
@@ -416,10 +450,8 @@ def parse_logs(
     df = with_access_time(df)
     df = with_request_type(df)
     df = with_payload_text(df)
-    df = with_payload(df)
+    df = with_payload(df, keep_attrs)
     df = with_device_info(df)
-    if keep_attrs:
-        df = with_payload_attrs(df)
     df = _apply(df, _cached("reason", lambda: [{"reject_reason": reject_reason()}]))
 
     def barrier_fields():

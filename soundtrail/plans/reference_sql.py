@@ -827,3 +827,24 @@ s AS (
 )
 SELECT album_id, to_timestamp(h * 3600) AS hour_start, coalesce(plays, 0) AS plays, expected, spread
 FROM s LEFT JOIN n USING (album_id, h) WHERE abs(coalesce(plays, 0) - expected) > 4 * spread"""
+
+REFERENCE_SQL["unique_play_counts"] = _STREAM + """, once AS (
+  SELECT DISTINCT value, album_id, program_id FROM plays WHERE epoch_us(arrival_ts) - epoch_us(access_ts) <= 86400000000
+)
+SELECT album_id, program_id, count(*) AS play_count FROM once GROUP BY ALL
+UNION ALL SELECT album_id, NULL, count(*) FROM once GROUP BY ALL"""
+
+REFERENCE_SQL["live_search_conversion"] = (
+    _STREAM
+    + REFERENCE_SQL["event_attributes"].removeprefix(_LOGS_NOGEO).partition("\nSELECT p.device_id")[0]
+    + """, searches AS (
+  SELECT DISTINCT p.device_id, epoch(p.access_tz) AS sec, t.txt AS keyword FROM p JOIN texts t USING (_rid)
+  WHERE p.has_marker AND p.eight_fields AND p.access_tz IS NOT NULL AND p.device_id IS NOT NULL AND t.key = 'keyword'
+    AND epoch_us(p.arrival_ts) - epoch_us(p.access_tz) <= 3600000000
+), listens AS (
+  SELECT device_id, epoch(access_ts) AS sec FROM plays WHERE epoch_us(arrival_ts) - epoch_us(access_ts) <= 3600000000
+)
+SELECT keyword, count(*) AS searches, count(DISTINCT device_id) AS devices, count(*) FILTER (WHERE EXISTS (
+  SELECT 1 FROM listens l WHERE l.device_id = s.device_id AND l.sec BETWEEN s.sec AND s.sec + 1800)) AS played
+FROM searches s GROUP BY 1"""
+)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from soundtrail import PLAY_KEY
 from soundtrail.functions.columns import local_date
 from soundtrail.operators import kv, parsing, plays
 from soundtrail.operators.events import merge_events
@@ -130,6 +131,78 @@ def windowed_plays(
     )
 
 
+def unique_play_counts(messages: DataFrame, copies_within: str = "24 hours") -> DataFrame:
+    """Running album and program counts in which a play counts once, however often it is delivered.
+
+    Messages with equal text are copies of one play. Those that arrive more
+    than ``copies_within`` after their access time are ignored, so a text needs
+    to be remembered for that long after it first arrives; the state therefore
+    grows with the traffic of that span, not with all of it.
+    """
+    marked = messages.withColumn("copy_of", F.unhex(F.sha2("value", 256)))
+    parsed = parsing.parse_logs(marked, None, keep=("arrival_ts", "copy_of"), only=plays.PARSED_FOR_PLAYS)
+    in_time = F.col("arrival_ts") <= F.col("access_ts") + F.expr(f"interval {copies_within}")
+    found = plays.play_events(parsed, keep=("access_ts", "arrival_ts", "copy_of")).where(in_time)
+    once = found.withWatermark("arrival_ts", copies_within).dropDuplicatesWithinWatermark(["copy_of"])
+    return plays.album_play_counts(once)
+
+
+# Searches are followed for half an hour, and messages may be an hour late.
+FOLLOWED_S, LATE_S = 1800, 3600
+
+
+def search_slots(messages: DataFrame) -> DataFrame:
+    """Per device and half hour: its searches, its last play there, and its first play in the next half hour.
+
+    A search is followed by a play when that last play isn't before it or that
+    next play isn't more than half an hour after it. Sets, latest and earliest
+    values stay the same when a message comes again or in another batch, and a
+    device with very many plays keeps two numbers per half hour. A half hour is
+    forgotten when no message that counts can still belong to it. That is told
+    from the latest access time so far, so messages dated more than ten minutes
+    after they arrive, by a wrong clock, are left out.
+    """
+    only = ("access_ts", "device_id", "behavior_key", "album_id", "program_id")
+    parsed = parsing.valid_events(parsing.parse_logs(messages, None, keep=("arrival_ts",), keep_attrs=True, only=only))
+    at = F.unix_seconds("access_ts")
+    late = F.unix_micros("arrival_ts") - F.unix_micros("access_ts")
+    slot = F.floor(at / FOLLOWED_S)
+    none = F.lit(None).cast("long")
+
+    def entry(slot, search, last, following):
+        return F.struct(slot.alias("slot"), search.alias("search"), last.alias("last"), following.alias("following"))
+
+    search = F.struct(at.alias("at"), F.col("attrs")["keyword"].alias("keyword"))
+    is_play = (F.col("behavior_key") == PLAY_KEY) & F.col("album_id").isNotNull() & F.col("program_id").isNotNull()
+    nothing = F.lit(None).cast("struct<at:long,keyword:string>")
+    entries = F.array(
+        F.when(search["keyword"].isNotNull(), entry(slot, search, none, none)),
+        F.when(is_play, entry(slot, nothing, at, none)),
+        F.when(is_play, entry(slot - 1, nothing, none, at)),
+    )
+    rows = parsed.where(late.between(-600_000_000, LATE_S * 1_000_000)).select("device_id", F.inline(F.array_compact(entries)))
+    return (
+        rows.withColumn("slot_start", F.timestamp_seconds(F.col("slot") * FOLLOWED_S))
+        .withWatermark("slot_start", f"{2 * FOLLOWED_S + LATE_S + 600} seconds")
+        .groupBy("slot_start", "device_id")
+        .agg(F.collect_set("search").alias("searches"), F.max("last").alias("last"), F.min("following").alias("following"))
+        .where(F.size("searches") > 0)
+    )
+
+
+def searches_from(slots: DataFrame) -> DataFrame:
+    """Per keyword: searches, searching devices, and searches that led to a play, from published slots."""
+    at = F.col("search.at")
+    led = F.coalesce((F.col("last") >= at) | (F.col("following") <= at + FOLLOWED_S), F.lit(False))
+    return (
+        slots.withColumn("search", F.explode("searches"))
+        .groupBy(F.col("search.keyword").alias("keyword"), "device_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(led).alias("led"))
+        .groupBy("keyword")
+        .agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("devices"), F.sum("led").alias("played"))
+    )
+
+
 def batch_play_counts(batch: DataFrame) -> DataFrame:
     """Plays per (album, program) within one micro-batch of messages."""
     return plays.program_play_counts(_plays(batch))

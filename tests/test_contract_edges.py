@@ -1,6 +1,7 @@
 """Odd input that the parser, the writers and the newer reports must treat exactly."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,31 @@ def test_payloads_must_be_one_json_object(spark):
     assert [r.device_id for r in rows.collect()] == ["d1", *[None] * 6, "d1"]
 
 
+def test_behaviour_text_must_be_one_json_object(spark):
+    """Made-up payloads: a string member counts as behaviour data only if it holds one object and nothing else."""
+    inner = ['{"albumId":"9"}', '{"albumId":"9"} trailing', '{"albumId":"9"}{"a":1}', '[{"albumId":"9"}]', '{"albumId":"9","x":[[[[{}]]]]}', '{"albumId":"9","x":[[[[{}]]]]} y']
+    texts = [json.dumps({"deviceId": "d", "albumId": "1", "behaviorData": t}) for t in inner]
+    rows = parsing.parse_logs(helpers.lines_df(spark, [helpers.line(payload=t) for t in texts]), keep_attrs=True).orderBy("line_no").collect()
+    assert [r.album_id for r in rows] == ["9", "1", "1", "1", "9", "1"]
+    assert [r.attrs.get("albumId") for r in rows] == ["9", "1", "1", "1", "9", "1"]
+    assert [r.attrs.get("behaviorData") for r in rows] == [None, *inner[1:4], None, inner[5]]
+
+
+def test_members_keep_their_text(spark):
+    """Made-up payloads with spaces, escapes, repeats and numbers that a JSON reader would write differently."""
+    texts = [
+        r'{"deviceId":"d", "a": {"b" : 1.0,  "c": "\u00e9}"}, "n":-0, "t":"{\"x\": 1}", "l":[1,  {"z":[]}], "m":-0.0, "behaviorData": {"p": [ 1e2 ], "a":"", "n": -05e}}',
+        r'{"deviceId":"d", "a": {"b" : 1.0,  "c": "\u00e9}"}, "n":-0, "t":"{\"x\": 1}", "l":[1,  {"z":[]}], "m":-0.0, "behaviorData": {"p": [ 1e2 ], "a":"", "q":-0}}',
+        '{"deviceId":"d","a":[1],"a":[ 2 ],"b":{"c":1},"b":"x","e":{}, "f":null}',
+    ]
+    rows = parsing.parse_logs(helpers.lines_df(spark, [helpers.line(payload=t) for t in texts]), keep_attrs=True).orderBy("line_no").collect()
+    assert rows[0].reject_reason == "bad_payload"
+    assert rows[1].attrs == {
+        "deviceId": "d", "a": r'{"b" : 1.0,  "c": "\u00e9}"}', "n": "-0", "t": '{"x": 1}', "l": '[1,  {"z":[]}]', "m": "-0.0", "p": "[ 1e2 ]", "q": "-0"
+    }
+    assert rows[2].attrs == {"deviceId": "d", "a": "[ 2 ]", "b": "x", "e": "{}"}
+
+
 def test_text_checks(spark):
     rows = spark.createDataFrame([("90",), ("90\n",), ("　",), ("-5",)], "x string")
     got = rows.select(digits_to_int(F.col("x")), not_blank(F.col("x"))).collect()

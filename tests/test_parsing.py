@@ -164,16 +164,16 @@ def test_every_line_gives_one_row(spark):
 def test_filter_does_not_duplicate_json_decoding(spark):
     valid = parsing.valid_events(parsing.parse_logs(lines_df(spark, [line()])))
     plan = valid._jdf.queryExecution().executedPlan().toString()
-    # Two decode the members, two check that nothing follows the object.
-    assert plan.count("from_json(") == 4
+    # Two decode the members; two each check what follows a deeply nested object.
+    assert plan.count("from_json(") == 6
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_payload_attrs_map(spark):
     payload = ('{"deviceId":"d0","deviceId":"d1","zongKey":"","accessTime":"1",'
                '"albumId":"7","behaviorData":{"albumId":"8","x":{"y":1}}}')
-    df = parsing.with_payload(parsing.with_payload_text(parsing.split_log_lines(lines_df(spark, [line(payload=payload)]))))
-    attrs = parsing.with_payload_attrs(df).collect()[0].attrs
+    df = parsing.with_payload(parsing.with_payload_text(parsing.split_log_lines(lines_df(spark, [line(payload=payload)]))), keep_attrs=True)
+    attrs = df.collect()[0].attrs
     assert attrs["deviceId"] == "d1" and attrs["albumId"] == "8" and attrs["accessTime"] == "1"
     assert "zongKey" not in attrs and attrs["x"] == '{"y":1}'
 
