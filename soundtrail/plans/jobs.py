@@ -13,11 +13,12 @@ from soundtrail.operators.events import event_attributes, merge_events, stored_m
 from soundtrail.operators.geo import load_ip_ranges
 from soundtrail.operators.kv import retention_kv_view
 from soundtrail.operators.parsing import parse_logs, valid_events
+from soundtrail.operators.summaries import device_summaries
 from soundtrail.operators.tagging import DEFAULT_PROFILE_TAGGERS, tag_profiles
 from soundtrail.schemas import EVENT_TABLE
 from soundtrail.session import work_dir
-from soundtrail.sinks.writers import by_folder, path_exists, remove_own_folder, replace_day, write_by_keys
-from soundtrail.sources.tables import parse_day, read_event_table
+from soundtrail.sinks.writers import by_folder, path_exists, remove_own_folder, replace_day, write_by_keys, written_once
+from soundtrail.sources.tables import list_log_files, parse_day, read_event_table, read_log_folders
 
 
 RATES_SCHEMA = (
@@ -44,6 +45,7 @@ def ingest_log_days(
     quarantine: str | None = None,
     merge: bool = True,
     attributes: str | None = None,
+    summaries: str | None = None,
 ) -> IngestReport:
     """Parse, place, validate, merge and write folder days of raw logs.
 
@@ -56,7 +58,8 @@ def ingest_log_days(
     replacing whatever an earlier run wrote for the same folder day. Rejected
     lines go to ``quarantine`` the same way when it is given, and every
     payload member, those without a column in the event table too, to
-    ``attributes``, one row per device, second and name.
+    ``attributes``, one row per device, second and name. A small summary of
+    each day's active devices goes to ``summaries``.
 
     The lines are parsed once into a staging table in the shared checkpoint
     folder; the audit counts, the events and the quarantine are all read from
@@ -103,6 +106,8 @@ def ingest_log_days(
         if attributes is not None:
             members = event_attributes(valid_events(staged), ("log_date", "device_id", "access_ts"))
             write_days(spark, members, attributes, wanted)
+        if summaries is not None:
+            write_days(spark, device_summaries(valid_events(staged), "log_date"), summaries, wanted)
     finally:
         remove_own_folder(spark, staging)
     return IngestReport(audit, table, quarantine)
@@ -150,6 +155,35 @@ def ingest_log_day(
     return ingest_log_days(spark, lines, range_lines, table, [parse_day(day)], quarantine, attributes=attributes)
 
 
+def ingest_log_folders(
+    spark: SparkSession, root: str, range_lines: DataFrame, table: str, ledger: str, **outputs
+) -> IngestReport | None:
+    """Ingest every ``yyyy/MM/dd`` folder below ``root`` that holds files not ingested yet.
+
+    ``ledger`` remembers each ingested file and its length. A folder with a new
+    or longer file is ingested as a whole and replaces its day, so late lines
+    merge with the earlier ones as if all had come together; other folders
+    aren't read. The ledger is written last: a run that fails is simply
+    repeated by the next. None when there is nothing new. ``outputs`` are those
+    of :func:`ingest_log_days`.
+    """
+    files = list_log_files(spark, root)
+    new = files
+    if path_exists(spark, ledger):
+        new = files.join(spark.read.schema(files.schema).parquet(ledger), ["log_date", "file_path", "length"], "left_anti")
+    days = sorted(r.log_date for r in new.select("log_date").distinct().collect())
+    if not days:
+        return None
+    # Listed before the lines are read: a file that arrives in between is new to the next run.
+    seen = written_once(new, "new-files")
+    lines = read_log_folders(spark, root, days)
+    report = IngestReport([], table, outputs.get("quarantine"))
+    if not lines.isEmpty():
+        report = ingest_log_days(spark, lines, range_lines, table, **outputs)
+    seen.coalesce(1).write.mode("append").parquet(ledger)
+    return report
+
+
 def load_event_store(store: DataFrame, table: str, aside: str) -> None:
     """Load the stored text events into a typed table with one folder per ``event_date``.
 

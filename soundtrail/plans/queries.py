@@ -67,20 +67,21 @@ def range_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_ip_range_file(spark, _path(sf_dir, "ip_range_file"))
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """What changes when a file or a table's files change, or in another session."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = ((st.getPath().toString(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(hpath))
+    return (spark.sparkContext.applicationId, path, *files)
+
+
 _VALIDATED: dict = {}
+_LOADED: dict = {}
 
 
 def ranges(spark: SparkSession, sf_dir: str) -> geo.RangeTable:
     """The validated IP ranges; an unchanged range file is validated once per session."""
-    path = _path(sf_dir, "ip_range_file")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stamp = tuple(
-        (st.getPath().toString(), st.getLen(), st.getModificationTime())
-        for st in fs.listStatus(hpath)
-    )
-    key = (spark.sparkContext.applicationId, path, stamp)
+    key = _version(spark, _path(sf_dir, "ip_range_file"))
     if key not in _VALIDATED:
         _VALIDATED[key] = geo.load_ip_ranges(range_lines(spark, sf_dir))
     return _VALIDATED[key]
@@ -90,6 +91,20 @@ def typed_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return events.type_event_store(tables.read_event_store(spark, _path(sf_dir, "event_store")))
 
 
+def stored_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored events in a table with one folder per day, for reports on a few days.
+
+    An unchanged store is loaded once per session; filters on ``event_date``
+    then choose the folders that are read.
+    """
+    key = _version(spark, _path(sf_dir, "event_store"))
+    if key not in _LOADED:
+        table = work_dir(spark, "stored-events")
+        jobs.load_event_store(tables.read_event_store(spark, key[1]), table, work_dir(spark, "stored-events-aside"))
+        _LOADED[key] = table
+    return tables.read_stored_events(spark, _LOADED[key])
+
+
 def kv_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read_kv_store(spark, _path(sf_dir, "kv_store"))
 
@@ -400,7 +415,7 @@ def scan_events(
     spark: SparkSession, sf_dir: str, start: str = DEFAULT_PROFILE_START, days: int = 7
 ) -> DataFrame:
     """Default event columns of seven local days of the stored table."""
-    return events.scan_events(typed_store(spark, sf_dir), start, days)
+    return events.scan_events(stored_days(spark, sf_dir), start, days)
 
 
 # --------------------------------------------------------------- activity
@@ -425,7 +440,7 @@ def retained_devices(
     spark: SparkSession, sf_dir: str, day: str = DEFAULT_RETAINED_DAY, n: int = 1
 ) -> DataFrame:
     """Devices active on a base day and again exactly n days later."""
-    return activity.retained_devices(typed_store(spark, sf_dir), day, n)
+    return activity.retained_devices(stored_days(spark, sf_dir), day, n)
 
 
 def retention_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -468,7 +483,7 @@ def retention_day(
 ) -> DataFrame:
     """The daily retention run for one base day and delay."""
     table = f"{work_dir(spark, 'retention')}/rates"
-    return jobs.retention_day_job(spark, typed_store(spark, sf_dir), table, day, n, as_of)
+    return jobs.retention_day_job(spark, stored_days(spark, sf_dir), table, day, n, as_of)
 
 
 def churn_risk(spark: SparkSession, sf_dir: str, cutoff: str = "2024-02-22") -> DataFrame:
@@ -561,7 +576,7 @@ def apply_taggers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tag_profiles(spark: SparkSession, sf_dir: str, start: str = DEFAULT_PROFILE_START) -> DataFrame:
     """Weekly interest profiles of every device."""
-    return tagging.tag_profiles(typed_store(spark, sf_dir), start)
+    return tagging.tag_profiles(stored_days(spark, sf_dir), start)
 
 
 def tag_profile_map(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -592,7 +607,7 @@ def tag_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tagging_job(spark: SparkSession, sf_dir: str, start: str = DEFAULT_PROFILE_START) -> DataFrame:
     """Weekly profiles written to a new profile table; returns its rows."""
-    return jobs.tagging_job(spark, typed_store(spark, sf_dir), start, work_dir(spark, "profiles"))
+    return jobs.tagging_job(spark, stored_days(spark, sf_dir), start, work_dir(spark, "profiles"))
 
 
 def logs_tag_profiles(

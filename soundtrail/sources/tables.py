@@ -58,7 +58,7 @@ def parse_day(day) -> dt.date:
     raise ValueError(f"not a valid yyyy-MM-dd day: {day!r}")
 
 
-def _positioned_lines(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+def _positioned_lines(spark: SparkSession, path: str | list[str], recursive: bool) -> DataFrame:
     """Text lines with their file path and a position key increasing within a file."""
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
     lines = reader.text(path).select(
@@ -103,6 +103,32 @@ def read_daily_logs(spark: SparkSession, root: str, day) -> DataFrame:
     )
 
 
+# The day folder and the rest of a log file's path.
+_LOG_FILE = r"^.*/(\d{4}/\d{2}/\d{2}/[^/].*)$"
+
+
+def _folder_day(file_path) -> F.Column:
+    return F.to_date(F.left(file_path, F.lit(10)), "yyyy/MM/dd")
+
+
+def list_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file in the day folders below ``root``: log_date, file_path below the root, and its length."""
+    _require(spark, root, "log root")
+    # Only the listing is used; the contents aren't read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = files.select(F.regexp_extract("path", _LOG_FILE, 1).alias("file_path"), "length")
+    return files.where("file_path <> ''").select(_folder_day("file_path").alias("log_date"), "file_path", "length")
+
+
+def read_log_folders(spark: SparkSession, root: str, days) -> DataFrame:
+    """The raw lines of several day folders at once, in the layout of :func:`read_daily_logs`."""
+    folders = [f"{root.rstrip('/')}/{parse_day(d):%Y/%m/%d}" for d in days]
+    for folder in folders:
+        _require(spark, folder, "log folder")
+    lines = _positioned_lines(spark, folders, recursive=True).withColumn("file_path", F.regexp_extract("_path", _LOG_FILE, 1))
+    return lines.select(_folder_day("file_path").alias("log_date"), "file_path", "line_no", "value")
+
+
 def read_ip_range_text(spark: SparkSession, path: str) -> DataFrame:
     """The IP range file as plain text: one (line_no, value) row per line."""
     _require(spark, path, "IP range file")

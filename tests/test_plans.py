@@ -8,7 +8,7 @@ from soundtrail.plans import queries
 
 WRITES = {"ingest_log_day", "backfill_log_days", "rerun_log_day", "retention_job", "tagging_job",
           "publish_retention_rates", "quarantine_rejected_lines", "load_event_store"}
-HELPERS = {"access_log", "range_lines", "ranges", "typed_store", "kv_store", "parsed_lines"}
+HELPERS = {"access_log", "range_lines", "ranges", "typed_store", "stored_days", "kv_store", "parsed_lines"}
 REPORTS = sorted(
     n for n, f in inspect.getmembers(queries, inspect.isfunction)
     if f.__module__ == queries.__name__ and not n.startswith("_") and n not in WRITES | HELPERS
@@ -29,7 +29,7 @@ def test_plan_is_jvm_only(spark, data_root, name):
     [
         ("daily_active_devices", {"device_id", "access_time"}),
         ("retention_rate", {"device_id", "access_time"}),
-        ("tag_profiles", {"device_id", "access_time", "album_id", "anchor_id", "play_time"}),
+        ("tag_profiles", {"device_id", "album_id", "anchor_id", "play_time_s"}),
         ("classify_request_type", {"file_path", "line_no", "value"}),
     ],
 )
@@ -43,3 +43,12 @@ def test_scans_read_only_needed_columns(spark, data_root, name, columns):
     for schema in schemas:
         read = {field.split(":")[0] for field in schema.split(",")}
         assert read <= columns, f"{name} reads {read - columns}"
+
+
+@pytest.mark.parametrize("name", ["scan_events", "retained_devices", "tag_profiles"])
+def test_reports_on_a_few_days_read_only_those(spark, data_root, name):
+    import re
+
+    plan = getattr(queries, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert filters and all("event_date" in f for f in filters)
