@@ -5,8 +5,13 @@ three tenths of them twice. Which ones is decided by pivotal rounding: two
 documents with open copy shares meet, a random transfer of words makes one
 share 0 or 1, and the other goes on with the rest. Blocks of documents are
 settled in parallel; what each leaves open meets in the next, smaller level.
-Large documents meet first, so that a small one is left open at the end; its
-share is rounded to the nearest whole copy.
+The one left open at the end is rounded to the nearest whole copy.
+
+A document that holds more than a thousandth of its source could trade with no
+other and would be left open. Such documents, of which a source has fewer than
+a thousand, are drawn first, one after another from the largest. The others
+then supply the words still missing, so a source misses its target by less than
+one small document wherever that is possible.
 """
 
 from __future__ import annotations
@@ -21,6 +26,23 @@ from soundtrail.llm.common import staged, table
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK = 200
+LARGE = 1000  # documents above this fraction of their source are drawn first
+
+# Draw copies x by x: t words are still to be taken from documents of s words in
+# all. Luck decides between the two whole numbers of copies around t / s, unless
+# the rest couldn't make up for that choice and could for the other.
+_DRAW = """
+aggregate(docs, struct(cast(target as double) as t, cast(source_size as double) as s, array_repeat(struct(0L as id, 0 as more), 0) as done),
+  (a, x) -> transform(array(struct(
+        cast(floor(least(a.t / a.s, {most} - 1)) as int) as low, a.t / a.s as r, a.s - x.s as rest,
+        pmod(xxhash64(x.id, {seed}), 1048576) / 1048576D as luck)), d ->
+    transform(array(struct(
+        greatest(0D, a.t - d.low * x.s - {most} * d.rest, d.low * x.s - a.t) as fewer,
+        greatest(0D, a.t - (d.low + 1) * x.s - {most} * d.rest, (d.low + 1) * x.s - a.t) as more)), miss ->
+      transform(array(d.low + case when d.luck < d.r - d.low then cast(miss.more <= miss.fewer as int) else cast(miss.more < miss.fewer as int) end), c ->
+        struct(greatest(0D, least(a.t - c * x.s, {most} * d.rest)) as t, d.rest as s, array_append(a.done, struct(x.id as id, c as more)) as done)
+      )[0])[0])[0])
+"""
 
 # One meeting: a = the open document so far, x = the next one. `up` words can
 # go from x to a, `down` words from a to x; the chances keep both expected
@@ -93,12 +115,27 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = M
     nth = F.row_number().over(Window.partitionBy("mark").orderBy("size"))
     sizes = staged(sizes.withColumn("mark", F.xxhash64("mark", nth)), "sizes")
     targets = staged(source_targets(sizes, weights, most), "targets")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+
+    def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+        per_source = F.broadcast(per_source) if targets.count() <= 10_000 else per_source
+        return rows.join(per_source, rows["source"].eqNullSafe(per_source["source"])).drop(per_source["source"])
+
+    large = F.col("size") * LARGE > F.col("source_size")
+    entry = F.struct((-F.col("size")).alias("o"), F.xxhash64("mark", F.lit(seed)).alias("u"), F.col("mark").alias("id"), F.col("size").alias("s"))
+    drawn = (
+        with_source(sizes, targets).where(large).groupBy("source", "target", "source_size")
+        .agg(F.sort_array(F.collect_list(entry)).alias("docs"))
+        .select(F.col("source").alias("_source"), F.expr(_DRAW.format(seed=seed, most=int(most))).alias("m"))
+    )
+    drawn = staged(drawn, "large")
+    left = targets.join(drawn, targets["source"].eqNullSafe(drawn["_source"]), "left").select(
+        *targets.columns, F.coalesce("m.t", "target").alias("to_take"), F.coalesce("m.s", "source_size").alias("of")
+    )
+    ratio = F.when(F.col("of") > 0, F.col("to_take") / F.col("of")).otherwise(0.0)
     planned = (
-        sizes.join(F.broadcast(targets) if targets.count() <= 10_000 else targets, sizes["source"].eqNullSafe(targets["source"]))
-        .drop(targets["source"])
-        .withColumn("whole", F.floor(ratio + 1e-9).cast("int"))
-        .withColumn("share", F.greatest(F.lit(0.0), ratio - F.floor(ratio + 1e-9)))
+        with_source(sizes, staged(left, "left"))
+        .withColumn("whole", F.when(large, 0).otherwise(F.floor(ratio + 1e-9)).cast("int"))
+        .withColumn("share", F.when(large, 0.0).otherwise(F.greatest(F.lit(0.0), ratio - F.floor(ratio + 1e-9))))
     )
     open_docs = planned.where("size > 0 and share > 0")
     rest = open_docs.groupBy("source", F.col("mark").alias("id"), "n_docs").agg(
@@ -123,7 +160,8 @@ def mix_sources(docs: DataFrame, seed: int = 7, weights=WEIGHTS, most: float = M
         settled = done if settled is None else settled.union(done)
         rest = met.select("source", F.col("m.id").alias("id"), "n_docs", F.col("m.s").alias("s"), F.col("m.p").alias("p")).where("id is not null")
     last = rest.select("source", "id", F.round("p").cast("int").alias("more"))
-    extra = settled.union(last).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "more")
+    first = drawn.select(F.col("_source").alias("source"), F.explode("m.done").alias("d")).select("source", "d.id", "d.more")
+    extra = settled.union(last).union(first).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "more")
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("more", F.lit(0))).otherwise(0)
     return (
         planned.join(extra, (F.col("mark") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")), "left")

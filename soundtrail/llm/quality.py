@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from soundtrail.llm.common import table
 
-# Frequent short words of English, French, German and Spanish. Running text
-# holds many of them; tables, keyword lists and generated junk hold few.
+# Frequent words of English, French, German and Spanish. Running text holds many
+# of them; tables, keyword lists and generated junk hold few. Whatever the
+# language, most frequent words are short, so words of up to three characters
+# that are no numbers count as stop words too.
 STOP_WORDS = (
     "the of and to in is that for it on was with as be by at this are from or an not have "
     "le la les de des et un une du en que qui est dans pour pas sur au par il elle ne ce "
@@ -20,7 +22,11 @@ STOP_WORDS = (
     "el los las y que se del una por con no para su al lo como es"
 ).split()
 
-# Figure, least and most allowed value; None leaves a side open.
+# Scripts that don't part words by spaces; their "words" are whole clauses.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+
+# Figure, least and most allowed value; None leaves a side open. Texts in
+# unspaced scripts are exempt from the figures about words.
 RULES: list[tuple[str, float | None, float | None]] = [
     ("mean_word_chars", 2.0, 15.0),
     ("symbols_per_word", None, 0.2),
@@ -28,6 +34,7 @@ RULES: list[tuple[str, float | None, float | None]] = [
     ("stop_word_share", 0.04, None),
     ("repeated_line_share", None, 0.5),
 ]
+WORD_FIGURES = ("mean_word_chars", "symbols_per_word", "shouts_per_word", "stop_word_share")
 
 _SPACE = " \t\n\x0b\f\r"
 
@@ -69,7 +76,9 @@ def quality_figures(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
                 "n_repeat_words": covered,
                 "_shouts": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
-                "_stops": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+                "_stops": F.size(
+                    F.filter(words, lambda w: ((F.length(w) <= 3) & w.try_cast("int").isNull()) | F.lower(w).isin(STOP_WORDS))
+                ),
                 "_n_lines": F.size(lines),
             }
         )
@@ -90,15 +99,18 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.when(b > 0, a / b).otherwise(F.lit(0.0))
 
 
-def passes(rules=None) -> Column:
+def passes(rules=None, text_col: str = "text") -> Column:
     """The rule table as one condition over the figures."""
-    good = F.lit(True)
+    good, good_words = F.lit(True), F.lit(True)
     for name, least, most in RULES if rules is None else rules:
-        if least is not None:
-            good = good & (F.col(name) >= least)
-        if most is not None:
-            good = good & (F.col(name) <= most)
-    return good
+        within = (F.lit(True) if least is None else F.col(name) >= least) & (F.lit(True) if most is None else F.col(name) <= most)
+        if name in WORD_FIGURES:
+            good_words = good_words & within
+        else:
+            good = good & within
+    # The script is looked at only where the figures about words fail.
+    unspaced = F.regexp_count(F.col(text_col), F.lit(_UNSPACED)) * 2 > F.col("word_chars")
+    return good & F.when(good_words, True).otherwise(F.coalesce(unspaced & (F.col("symbols_per_word") <= 2), F.lit(False)))
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", rules=None) -> DataFrame:
@@ -113,7 +125,7 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", rules=None) -> Dat
     return (
         quality_figures(docs, text_col)
         .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~F.col("base_failed") & passes(rules))
+        .withColumn("kept", ~F.col("base_failed") & passes(rules, text_col))
     )
 
 

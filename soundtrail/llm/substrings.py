@@ -152,7 +152,7 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Rows with a ``key`` are open: one start each, to be compared with other
     parts. Those without an id stand for strings already known to repeat.
     """
-    for batch in whole_groups(batches, ["anchor", "part"], 5_000):
+    for batch in whole_groups(batches, ["anchor", "part"], 2_500):
         data, offsets = text_bytes(batch["text"])
         count = np.diff(offsets) - LENGTH + 1
         first = np.cumsum(count) - count
@@ -268,4 +268,6 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut may fall inside a character; what is left of it is replaced here.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
