@@ -14,7 +14,7 @@ from soundtrail.llm.common import table
 # Frequent words of English, French, German and Spanish. Running text holds many
 # of them; tables, keyword lists and generated junk hold few. Whatever the
 # language, most frequent words are short, so words of up to three characters
-# that are no numbers count as stop words too.
+# count as stop words too, unless they begin with a digit or a sign before "A".
 STOP_WORDS = (
     "the of and to in is that for it on was with as be by at this are from or an not have "
     "le la les de des et un une du en que qui est dans pour pas sur au par il elle ne ce "
@@ -77,7 +77,7 @@ def quality_figures(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 "n_repeat_words": covered,
                 "_shouts": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
                 "_stops": F.size(
-                    F.filter(words, lambda w: ((F.length(w) <= 3) & w.try_cast("int").isNull()) | F.lower(w).isin(STOP_WORDS))
+                    F.filter(words, lambda w: ((F.length(w) <= 3) & (w >= F.lit("A"))) | F.lower(w).isin(STOP_WORDS))
                 ),
                 "_n_lines": F.size(lines),
             }
