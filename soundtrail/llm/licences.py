@@ -1,110 +1,154 @@
-"""Licence scan: which licence notice a document carries.
+"""Licence scan: which licences a document's notices or licence texts name.
 
-Lines are compared with notice templates by the Dice coefficient over word
-bigrams. The coefficient can only reach the threshold when the two bigram
-sets are of similar size, so most lines are never compared with anything.
+A template is compared with stretches of its own length anywhere in the text,
+across line breaks, by the Dice coefficient over word bigrams. A stretch that
+reaches the threshold must hold one of the template's few longest bigrams, so
+only the places where one occurs are compared at all.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.llm.common import table
+from soundtrail.llm.licence_templates import TEMPLATES
 
-# SPDX identifier and the wording of common licence notices.
-TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-]
 THRESHOLD = 0.8
 
 
-def _bigrams(text: str) -> list[str]:
-    words = re.sub(r"[^\w]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def _words(text: str) -> list[str]:
+    return re.sub(r"[^\w]+", " ", text.lower()).split()
 
 
-def licence_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, templates=None
-) -> DataFrame:
-    """One row per line that matches a template: id, ``line_no``, ``licence``, ``dice``.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _bigrams(words: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
+    pairs = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))
+    )
+    return F.array_distinct(pairs)
+
+
+def _overlap_best(found: Column) -> Column:
+    """Of notices that overlap, the best; ``found`` is sorted by where they start.
 
-    Text is lower-cased and everything but letters, digits and underscores
-    becomes one space. A line gets the best matching template, the first in
-    name order among equals. Lines of fewer than two words, empty and null
-    texts match nothing.
-    A notice wrapped over several lines is not found.
+    Gives the distinct licences and the best notice. Only the last notice is
+    held back for comparison, so a text may hold any number of them.
     """
-    known = [(name, _bigrams(text)) for name, text in (TEMPLATES if templates is None else templates)]
-    known = sorted((name, grams) for name, grams in known if grams)
-    least, most = threshold / (2 - threshold), (2 - threshold) / threshold
-    words, grams = F.col("_words"), F.col("_grams")
-    scores = [
-        F.when(
-            F.size(grams).between(least * len(own), most * len(own)),
+    notice = "struct<start:int,end:int,dice:double,rank:int,licence:string>"
+    empty = F.struct(
+        F.lit(None).cast(notice).alias("last"), F.array().cast("array<string>").alias("licences"), F.lit(None).cast(notice).alias("best")
+    )
+
+    def settle(state: Column, then: Column) -> Column:
+        """Accept the notice held back and hold back ``then``."""
+        last, best = state["last"], state["best"]
+        better = best.isNull() | (last["dice"] > best["dice"])
+        return F.when(last.isNull(), F.struct(then.alias("last"), state["licences"].alias("licences"), best.alias("best"))).otherwise(
             F.struct(
-                (2 * F.size(F.array_intersect(grams, F.array(*map(F.lit, own)))) / (F.size(grams) + len(own))).alias("dice"),
-                F.lit(-rank).alias("rank"),
-                F.lit(name).alias("licence"),
-            ),
-        )
-        for rank, (name, own) in enumerate(known)
-    ]
-    none = F.lit(None).cast("struct<dice:double,rank:int,licence:string>")
-    best = F.greatest(*scores, none) if scores else none
-    # Exploding a filtered array, rather than filtering rows, keeps the bigrams
-    # from being computed again inside the filter.
-    good = F.filter(F.array("_best"), lambda m: m["dice"] >= threshold)
-    return (
-        docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "_line"))
-        .withColumn("_words", F.split(F.btrim(F.regexp_replace(F.lower("_line"), r"[^\p{L}\p{N}_]+", " ")), " "))
-        .withColumn(
-            "_grams",
-            F.array_distinct(
-                F.transform(
-                    F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                    lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)),
-                )
-            ),
+                then.alias("last"),
+                F.array_union(state["licences"], F.array(last["licence"])).alias("licences"),
+                F.when(better, last).otherwise(best).alias("best"),
+            )
         )
-        .withColumn("_best", best)
-        .select(F.col("_id").alias(id_col), "line_no", F.explode(good).alias("_m"))
-        .select(id_col, "line_no", "_m.licence", "_m.dice")
-    )
+
+    def step(state: Column, new: Column) -> Column:
+        last = state["last"]
+        # Equal coefficients: the longer notice, then the earlier template.
+        order = [F.struct(n["dice"], n["end"] - n["start"], -n["rank"]) for n in (new, last)]
+        held = F.struct(F.when(order[0] > order[1], new).otherwise(last).alias("last"), state["licences"].alias("licences"), state["best"].alias("best"))
+        return F.when(new["start"] < last["end"], held).otherwise(settle(state, new))
+
+    return F.aggregate(found, empty, step, lambda state: settle(state, F.lit(None).cast(notice)))
 
 
-def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def licence_scan(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    threshold: float = THRESHOLD,
+    templates: Iterable[tuple[str, str]] = TEMPLATES,
+) -> DataFrame:
     """One row per document row: id, ``licences`` (sorted names), ``licence`` and ``dice`` of the best match.
 
-    A document without a match has an empty list and nulls. Rows that share
-    an id share their matches.
+    Text is lower-cased and cut into words at everything but letters, digits
+    and underscores. A template matches a stretch of as many words as it has,
+    placed where one of its bigrams puts it. Where matches overlap, the one
+    with the highest coefficient counts. Null and empty texts and those without
+    a match have an empty list and nulls; rows may share an id or have none.
     """
-    found = licence_lines(docs, id_col, text_col).groupBy(id_col).agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.max(F.struct("dice", "licence")).alias("_best"),
-    )
-    return docs.select(id_col).join(found, id_col, "left").select(
-        id_col,
-        F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
-        F.col("_best.licence").alias("licence"),
-        F.col("_best.dice").alias("dice"),
+    known = [(name, _words(text)) for name, text in sorted(set(templates))]
+    known = [(name, words) for name, words in known if len(words) > 1]
+    # The smallest and largest bigram set, relative to the template's, that can reach the threshold.
+    least, most = threshold / (2 - threshold), (2 - threshold) / threshold
+    places, rows = defaultdict(list), []
+    for rank, (name, words) in enumerate(known):
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        own = sorted(set(pairs), key=lambda p: (-len(p), p))
+        rows.append({"licence": name, "n": len(words), "pairs": own})
+        # A match lacks at most a share of 1 - least of them, so it holds one of these.
+        needed = set(own[: int((1 - least) * len(own) + 1e-9) + 1])
+        for at, pair in enumerate(pairs):
+            if pair in needed:
+                places[pair].append({"rank": rank, "at": at})
+    all_templates = F.from_json(F.lit(json.dumps(rows)), "array<struct<licence:string,n:int,pairs:array<string>>>")
+    all_places = F.from_json(F.lit(json.dumps(places)), "map<string,array<struct<rank:int,at:int>>>")
+    first_words = sorted({pair.split()[0] for pair in places})
+
+    def starts(words: Column) -> Column:
+        """Where in the text which template would start."""
+
+        def here(word: Column, i: Column) -> Column:
+            pair = F.concat_ws(" ", word, F.get(words, i + 1))
+            return F.when(
+                word.isin(first_words) & pair.isin(list(places)),
+                F.transform(all_places[pair], lambda p: F.struct((i - p["at"]).alias("start"), p["rank"].alias("rank"))),
+            )
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(words, here))))
+
+    def match(words: Column, place: Column) -> Column:
+        """The comparison of one template with the stretch at its place."""
+
+        def compare(template: Column) -> Column:
+            begin, end = F.greatest(place["start"], F.lit(0)), place["start"] + template["n"]
+
+            def score(pairs: Column) -> Column:
+                own = F.size(template["pairs"])
+                dice = 2 * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + own)
+                return F.struct(
+                    begin.alias("start"),
+                    end.alias("end"),
+                    F.when(F.size(pairs).between(least * own, most * own), dice).otherwise(0.0).alias("dice"),
+                    place["rank"].alias("rank"),
+                    template["licence"].alias("licence"),
+                )
+
+            return _let(F.slice(words, begin + 1, end - begin), lambda stretch: _let(_bigrams(stretch), score))
+
+        return _let(F.get(all_templates, place["rank"]), compare)
+
+    def scan(words: Column) -> Column:
+        found = F.transform(starts(words), lambda place: match(words, place))
+        return _overlap_best(F.array_sort(F.filter(found, lambda m: m["dice"] >= threshold)))
+
+    text = F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}_]+")
+    # Unpacking an array keeps the scan from being repeated for each of its fields.
+    return docs.select(F.col(id_col), F.explode(F.array(_let(text, scan))).alias("_found")).select(
+        id_col, F.sort_array("_found.licences").alias("licences"), "_found.best.licence", "_found.best.dice"
     )
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence notices that every document carries."""
+    """The licences that every document names or contains."""
     return licence_scan(table(spark, folder, "documents"))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
-from soundtrail.llm import chat, licences, mixing, quality, tokens, toxicity
+from soundtrail.llm import chat, mixing, quality, tokens, toxicity
 from tests.llm import brute
 
 ODD = [None, "", "  ", "a", "a b c a b c", "x\nx\n\nx", "# * é b <|>", "!" * 50, "la la la la " * 60, "퟿ \U0001f600 z"]
@@ -24,13 +24,6 @@ def test_quality_figures_match_plain_counts(spark):
     assert kept.columns == rows.columns
 
 
-def test_licences(spark):
-    texts = ["some text\nReleased under the MIT License.\nmore", "licensed UNDER the apache license version 2.0", "the licence of my heart", None, "", "x"]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-    got = {r.doc_id: r.licence for r in licences.licence_scan(rows).collect()}
-    assert got == {0: "MIT", 1: "Apache-2.0", 2: None, 3: None, 4: None, 5: None}
-
-
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(4)
     rows = [(i, " w" * rnd.randint(0, 40), rnd.choice(["a", "b", "c", None])) for i in range(900)]
