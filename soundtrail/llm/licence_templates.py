@@ -83,6 +83,7 @@ Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each
 contributes to the creation of, or owns Covered Software.
 """),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *(
         (licence, notice.format(name=name, kind=kind, version=version, date=date))
