@@ -48,8 +48,9 @@ def test_notices_and_texts(spark):
 def test_same_as_comparing_every_stretch(spark):
     rnd = random.Random(3)
     texts, chosen = [], []
-    for _ in range(120):
-        name, text = rnd.choice(TEMPLATES)
+    some = rnd.sample(TEMPLATES, 8)
+    for _ in range(80):
+        name, text = rnd.choice(some)
         words = re.findall(r"\w+", text)
         for _ in range(rnd.randint(0, max(1, len(words) // 5))):
             words[rnd.randrange(len(words))] = "changed"
@@ -58,7 +59,7 @@ def test_same_as_comparing_every_stretch(spark):
         texts.append(" ".join(filler[:cut] + words + filler[cut:]))
         chosen.append((name, text))
     for template in set(chosen):
-        mine = [i for i, c in enumerate(chosen) if c == template][:4]
+        mine = [i for i, c in enumerate(chosen) if c == template]
         got = scan(spark, [texts[i] for i in mine], templates=[template])
         for row, i in enumerate(mine):
             best = plain_scan(texts[i], template[1])
