@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.llm.common import staged, table
-from soundtrail.llm.textbytes import slices
 
 # Cyrillic and Greek letters that look like Latin ones, then digits and
 # symbols used in place of letters.
@@ -34,6 +33,7 @@ STAND_INS = dict(zip("0134578@$", "oieastbas"))
 LEARN_TOXIC, LEARN_CLEAN = 6_000, 12_000
 #: Shortest and longest beginnings of words that can be entries.
 PREFIXES = range(4, 10)
+#: At most so many entries, harmless words and harmless phrases, the strongest or most common first.
 ENTRIES = 20_000
 PREDICTED = 0.7
 
@@ -119,20 +119,40 @@ def evidence(text: str | None, automaton: ahocorasick.Automaton) -> tuple[float,
     return math.log1p(total), math.log1p(100 * total / folded.count(" "))
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of this task each possible entry occurs."""
-    counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    for batch in batches:
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = set(fold(text or "").split())
-            counts[toxic].update({f" {w} " for w in words} | {f" {w[:k]}" for w in words for k in PREFIXES if len(w) >= k})
-    terms = [t for t in counts[0].keys() | counts[1].keys() if counts[1][t]]
-    clean = [t for t in counts[0] if not counts[1][t]]
-    for own in (terms, clean):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(own, pa.string()), *(pa.array([counts[k][t] for t in own], pa.int64()) for k in (1, 0))],
-            names=["term", "toxic", "clean"],
-        )
+def _beginnings(word: str) -> list[str]:
+    """The entries that ``word`` could be found by: itself and its beginnings."""
+    return [f" {word} ", *(f" {word[:k]}" for k in PREFIXES if len(word) >= k)]
+
+
+def _phrases_around(words: list[str], entries: dict[str, float]) -> set[str]:
+    """Two and three words in a row that hold a word of the lexicon."""
+    found = set()
+    for i, word in enumerate(words):
+        if any(map(entries.__contains__, _beginnings(word))):
+            for size in (2, 3):
+                for at in range(max(0, i - size + 1), min(i, len(words) - size) + 1):
+                    found.add(f" {' '.join(words[at : at + size])} ")
+    return found
+
+
+def _counted(texts: DataFrame, terms_of: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` texts each ``term`` that ``terms_of`` finds occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                counts[toxic].update(set(terms_of(fold(text or "").split())))
+        terms = [t for t in counts[0].keys() | counts[1].keys() if counts[1][t]]
+        clean = [t for t in counts[0] if not counts[1][t]]
+        for own in (terms, clean):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.string()), *(pa.array([counts[k][t] for t in own], pa.int64()) for k in (1, 0))],
+                names=["term", "toxic", "clean"],
+            )
+
+    counted = texts.mapInArrow(count, "term string, toxic long, clean long")
+    return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def learn_lexicon(texts: DataFrame) -> Lexicon:
@@ -140,24 +160,23 @@ def learn_lexicon(texts: DataFrame) -> Lexicon:
 
     A term's weight is the logarithm of how much more often toxic texts hold
     it. Whole words that clean texts hold as often become exceptions where a
-    beginning of theirs is an entry. Without toxic or clean rows the lexicon
+    beginning of theirs is an entry, and so do phrases of two or three words
+    around an entry that are commoner in clean texts. Without toxic or clean rows the lexicon
     is empty and every score is low.
     """
     n = {int(r["toxic"]): r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return Lexicon({})
     share = F.log((F.col("toxic") + 0.5) / (n[1] + 1)) - F.log((F.col("clean") + 0.5) / (n[0] + 1))
-    terms = (
-        texts.mapInArrow(_terms, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("weight", share)
-    )
-    terms = staged(terms.where("toxic >= 4 or clean >= 8"), "terms")
+    terms = _counted(texts, lambda words: (term for word in set(words) for term in _beginnings(word)))
+    terms = staged(terms.withColumn("weight", share).where("toxic >= 4 or clean >= 8"), "terms")
     chosen = terms.where("toxic >= 4 and weight >= 1.5").orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term")
     entries = {r["term"]: r["weight"] for r in chosen.limit(ENTRIES).collect()}
     common = terms.where("term like '% ' and clean >= 8 and weight < 1").orderBy(F.desc("clean"), "term").limit(ENTRIES)
     exceptions = [r["term"] for r in common.collect() if any(r["term"][: k + 1] in entries for k in PREFIXES)]
+    phrases = _counted(texts, lambda words: _phrases_around(words, entries)).withColumn("weight", share)
+    harmless = phrases.where("clean >= 8 and weight < 0").orderBy(F.desc("clean"), "term").limit(ENTRIES)
+    exceptions += [r["term"] for r in harmless.collect()]
     lexicon = Lexicon(entries, exceptions)
     sample = texts.select("toxic", _evidence_column(lexicon, "text").alias("e")).toArrow()
     x = np.array(sample["e"].to_pylist(), float).reshape(-1, 2)

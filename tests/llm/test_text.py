@@ -98,6 +98,16 @@ def test_exceptions_are_harmless():
     assert toxicity.evidence(None, found) == (0.0, 0.0)
 
 
+def test_harmless_phrases_are_learned(spark):
+    # Texts made up for this test.
+    rows = [(f"what a clown {i}", 1) for i in range(60)] + [(f"the clown fish of reef {i}", 0) for i in range(10)]
+    rows += [(f"a quiet day {i}", 0) for i in range(90)] + [(None, 0), ("", 1)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert " clown " in lexicon.entries and " clown fish " in lexicon.exceptions and " a clown " not in lexicon.exceptions
+    docs = spark.createDataFrame([("my clown fish",), ("you clown",), (None,)], "text string")
+    assert [r.predicted for r in toxicity.score_toxicity(docs, lexicon).collect()] == [0, 1, 0]
+
+
 def test_scores_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
