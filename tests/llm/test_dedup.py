@@ -2,7 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from soundtrail.llm import lines, near_duplicates, substrings, vectors
@@ -77,6 +80,23 @@ def test_repeated_substrings_match_every_start(spark, monkeypatch, part):
         assert (row.n_bytes, removed, len(row.spans), len(row.kept)) == (*want[:3], want[0] - want[1])
 
 
+@pytest.mark.parametrize("anchors", [10_000, 1])
+def test_memory_for_sorting_stretches(anchors):
+    """A full Arrow batch of stretches, under anchors of their own or all under one."""
+    noise = np.random.default_rng(1).integers(97, 123, 10_000 * 550, dtype=np.uint8).tobytes()
+    texts = [noise[i * 550 : (i + 1) * 550] for i in range(9_999)] + [noise[:550]]
+    number = np.arange(10_000)
+    columns = {"id": number, "h": number, "anchor": (number + 1) % 9_999 % anchors, "part": number * 0, "split": number < 0, "start": number * 0}
+    order = np.argsort(columns["anchor"], kind="stable")
+    rows = pa.RecordBatch.from_pydict({k: v[order] for k, v in columns.items()} | {"text": pa.array([texts[i] for i in order], pa.binary())})
+    tracemalloc.start()
+    found = [(r["id"], r["start"], r["size"]) for out in substrings._sort_bucket([rows]) for r in out.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1] / 1e6
+    tracemalloc.stop()
+    assert sorted(found) == [(0, 0, 151), (9_999, 0, 151)]
+    assert peak < 150
+
+
 def test_line_windows(spark):
     texts = ["a\nb\nc\nd", "x\n\n a \nb\nc\ny", "a\nb", "r\nr\nr\nr\nr\nr\nr", None, "", "c\nd\ne", "b\nc\nd\ne"]
     got = {r.doc_id: r.text for r in lines.dedup_lines(frame(spark, texts)).collect()}
