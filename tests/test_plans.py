@@ -1,9 +1,11 @@
 """Plan checks over the ready-made reports: no Python on the hot path, no nested loops."""
 
 import inspect
+import re
 
 import pytest
 
+from soundtrail.operators.parsing import parse_logs
 from soundtrail.plans import queries
 
 WRITES = {"ingest_log_day", "backfill_log_days", "rerun_log_day", "retention_job", "tagging_job",
@@ -34,8 +36,6 @@ def test_plan_is_jvm_only(spark, data_root, name):
     ],
 )
 def test_scans_read_only_needed_columns(spark, data_root, name, columns):
-    import re
-
     df = getattr(queries, name)(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
@@ -47,8 +47,19 @@ def test_scans_read_only_needed_columns(spark, data_root, name, columns):
 
 @pytest.mark.parametrize("name", ["scan_events", "retained_devices", "tag_profiles"])
 def test_reports_on_a_few_days_read_only_those(spark, data_root, name):
-    import re
-
     plan = getattr(queries, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert filters and all("event_date" in f for f in filters)
+
+
+def test_the_jvm_compiles_the_parser(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes far longer."""
+    lines = spark.range(1).selectExpr("date'2024-03-01' log_date", "'f' || id file_path", "id line_no", "string(id) value")
+    plain = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parse_logs(lines).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", plain)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
