@@ -17,7 +17,7 @@ from soundtrail.operators.summaries import device_summaries
 from soundtrail.operators.tagging import DEFAULT_PROFILE_TAGGERS, tag_profiles
 from soundtrail.schemas import EVENT_TABLE
 from soundtrail.session import work_dir
-from soundtrail.sinks.writers import by_folder, path_exists, remove_own_folder, replace_day, write_by_keys, written_once
+from soundtrail.sinks.writers import by_folder, path_exists, remove_own_folder, replace_day, replace_days, write_by_keys, written_once
 from soundtrail.sources.tables import list_log_files, parse_day, read_event_table, read_log_folders
 
 
@@ -77,11 +77,7 @@ def ingest_log_days(
             "value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))
         )
     staging = work_dir(spark, "ingest-staging")
-    # Partition the staging table only when it is read back one day at a time
-    # (several days into an existing table); otherwise fewer, larger files.
-    per_day_reads = path_exists(spark, table) and (wanted is None or len(wanted) > 1)
-    writer = parsed.write.partitionBy("log_date") if per_day_reads else parsed.write
-    writer.parquet(staging)
+    parsed.write.parquet(staging)
     try:
         staged = spark.read.schema(parsed.schema).parquet(staging)
         audit = [
@@ -97,44 +93,40 @@ def ingest_log_days(
         missing = sorted(set(wanted) - set(present))
         if missing:
             raise ValueError(f"no log lines for folder day(s) {[d.isoformat() for d in missing]}")
+        # The audit has listed the days of all staged rows, so the writers needn't look for others.
         events = merge_events(
             valid_events(staged), keys=("log_date", "device_id", "access_ts"), merge=merge
         )
-        write_events(spark, events, table, wanted)
+        write_events(spark, events, table, wanted, checked=True)
         if quarantine is not None:
-            write_days(spark, quarantine_lines(staged), quarantine, wanted, ())
+            write_days(spark, quarantine_lines(staged), quarantine, wanted, checked=True)
         if attributes is not None:
             members = event_attributes(valid_events(staged), ("log_date", "device_id", "access_ts"))
-            write_days(spark, members, attributes, wanted)
+            write_days(spark, members, attributes, wanted, checked=True)
         if summaries is not None:
-            write_days(spark, device_summaries(valid_events(staged), "log_date"), summaries, wanted)
+            write_days(spark, device_summaries(valid_events(staged), "log_date"), summaries, wanted, checked=True)
     finally:
         remove_own_folder(spark, staging)
     return IngestReport(audit, table, quarantine)
 
 
-def write_days(spark: SparkSession, df: DataFrame, table: str, days=None, sub_partitions=()) -> None:
+def write_days(spark: SparkSession, df: DataFrame, table: str, days=None, sub_partitions=(), checked: bool = False) -> None:
     """Write rows partitioned by log_date, replacing the given folder days.
 
     Without ``days`` the days of the rows are replaced. Rows outside the
-    given days raise, rather than being left out.
+    given days raise, rather than being left out; ``checked`` says that there
+    are none, which saves computing the rows to find out.
     """
     if days is None:
         days = [r[0] for r in df.select("log_date").distinct().orderBy("log_date").collect()]
-    elif not df.where(~F.coalesce(F.col("log_date").isin(list(days)), F.lit(False))).isEmpty():
+    elif not checked and not df.where(~F.coalesce(F.col("log_date").isin(list(days)), F.lit(False))).isEmpty():
         raise ValueError("some rows lie outside the days to write")
-    if not path_exists(spark, table):
-        # A fresh table: one write of every day, nothing stale to replace.
-        folders = ("log_date", *sub_partitions)
-        by_folder(df, *folders).write.partitionBy(*folders).parquet(table)
-        return
-    for day in days:
-        replace_day(df.where(F.col("log_date") == F.lit(day)), table, day, "log_date", sub_partitions)
+    replace_days(df, table, days, "log_date", sub_partitions)
 
 
-def write_events(spark: SparkSession, events: DataFrame, table: str, days) -> None:
+def write_events(spark: SparkSession, events: DataFrame, table: str, days, checked: bool = False) -> None:
     """Write merged events to ``table/log_date=<day>/event_date=<day>``, replacing those folder days."""
-    write_days(spark, events, table, [parse_day(d) for d in days], ("event_date",))
+    write_days(spark, events, table, [parse_day(d) for d in days], ("event_date",), checked)
 
 
 def write_retention(rates: DataFrame, table: str) -> None:
@@ -171,11 +163,11 @@ def ingest_log_folders(
     new = files
     if path_exists(spark, ledger):
         new = files.join(spark.read.schema(files.schema).parquet(ledger), ["log_date", "file_path", "length"], "left_anti")
-    days = sorted(r.log_date for r in new.select("log_date").distinct().collect())
-    if not days:
-        return None
     # Listed before the lines are read: a file that arrives in between is new to the next run.
     seen = written_once(new, "new-files")
+    days = sorted(r.log_date for r in seen.select("log_date").distinct().collect())
+    if not days:
+        return None
     lines = read_log_folders(spark, root, days)
     report = IngestReport([], table, outputs.get("quarantine"))
     if not lines.isEmpty():

@@ -56,12 +56,39 @@ def replace_day(
     fails leaves the day as it was.
     """
     spark, rows = df.sparkSession, df.drop(day_column)
-    target = f"{table.rstrip('/')}/{day_column}={day.isoformat()}"
+    target = _day_folder(table, day, day_column)
     if path_exists(spark, target):
         content = work_dir(spark, "day")
         rows.write.parquet(content)
         rows = spark.read.schema(rows.schema).parquet(content)
-    writer = by_folder(rows, *sub_partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    _overwrite(by_folder(rows, *sub_partitions), target, sub_partitions)
+
+
+def replace_days(df: DataFrame, table: str, days, day_column: str = "log_date", sub_partitions: tuple[str, ...] = ()) -> None:
+    """Replace the folders of several days like :func:`replace_day`, computing ``df`` once for all of them.
+
+    All rows must lie in ``days``. When the table holds none of these days,
+    the rows go there directly. Otherwise every day is complete in the working
+    folder, laid out like the table, before the first old file goes.
+    """
+    spark, folders = df.sparkSession, (day_column, *sub_partitions)
+    writer = by_folder(df, *folders).write.partitionBy(*folders)
+    if not path_exists(spark, table) or not any(path_exists(spark, _day_folder(table, day, day_column)) for day in days):
+        writer.mode("append").parquet(table)
+        return
+    content = work_dir(spark, "days")
+    writer.parquet(content)
+    rows = spark.read.schema(df.schema).parquet(content)
+    for day in days:
+        _overwrite(rows.where(F.col(day_column) == F.lit(day)).drop(day_column), _day_folder(table, day, day_column), sub_partitions)
+
+
+def _day_folder(table: str, day: dt.date, day_column: str) -> str:
+    return f"{table.rstrip('/')}/{day_column}={day.isoformat()}"
+
+
+def _overwrite(rows: DataFrame, target: str, sub_partitions: tuple[str, ...]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if sub_partitions:
         writer = writer.partitionBy(*sub_partitions)
     writer.parquet(target)

@@ -85,6 +85,26 @@ def test_writes_never_leave_rows_out(spark, scratch):
         jobs.write_days(spark, day(3, 1), table, [dt.date(2024, 1, 1)])
 
 
+def test_replacing_several_days_computes_their_rows_once(spark, scratch):
+    """Days without new rows are emptied, days not named are kept."""
+    table, computed = f"{scratch}/t", spark.sparkContext.accumulator(0)
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    schema = "log_date date, event_date date, x int"
+    made = lambda *rows: spark.createDataFrame([(days[d], days[e], x) for d, e, x in rows], schema)
+    jobs.write_days(spark, made((0, 0, 1), (0, 1, 2), (1, 1, 3), (2, 2, 4)), table, days[:3], ("event_date",))
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    new = made((0, 0, 5), (0, 0, 6), (3, 0, 7)).mapInArrow(counted, schema)
+    jobs.write_days(spark, new, table, [days[0], days[1], days[3]], ("event_date",), checked=True)
+    assert computed.value == 3
+    rows = spark.read.schema(schema).parquet(table).select("log_date", "event_date", "x").collect()
+    assert sorted(map(tuple, rows)) == [(days[0], days[0], 5), (days[0], days[0], 6), (days[2], days[2], 4), (days[3], days[0], 7)]
+
+
 ACTIVE = [("a", 1), ("a", 8), ("b", 1), ("c", 15), ("a", 29), ("b", 29)]
 
 
