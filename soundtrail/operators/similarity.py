Similar albums: size matrices by the devices they hold

Symptom: similar_albums cost more CPU per GB the more albums and devices there were.
Evidence: CPU seconds grew as the input to the power 1.16, with 1,148 task CPU seconds a GB on 0.04 GB; thread dumps showed Spark passing over null lists again for every row it sent to Python, and each product had 4,096 columns for a handful of devices.
Fix: a matrix has one column per device present, groups of devices are filled whatever the partitions, rows without devices carry an empty list, and only an album's best rows are picked instead of sorting all.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1309 -> 756 s, shuffle 0.54 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.44 GB, longest task 73 -> 30 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 28849 -> 12078 s, shuffle 8.81 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.70 GB, longest task 363 -> 152 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1502 -> 780 s, shuffle 0.54 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.44 GB, longest task 85 -> 34 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from soundtrail.sinks.writers import written_once
 # Devices with more albums than this are counted by matrix products.
 MANY_ALBUMS = 100
 BLOCK = 1000
-_GROUP = 4096  # devices in one matrix product
+_GROUP = 2048  # devices in one matrix product, on average
 _PAIRS = 1 << 62  # sorts behind all groups
 
 
@@ -54,9 +55,11 @@ class _Block:
             if self.key[0] == self.key[1]:
                 np.add.at(self.shared, (second, first), rows["n"].to_numpy())
         else:
-            heard = [np.zeros((len(a), _GROUP), np.float32) for a in self.albums]
+            # One column for each device that played any of these albums.
+            numbers = np.sort(pc.unique(pc.list_flatten(rows["devices"])).to_numpy())
+            heard = [np.zeros((len(a), len(numbers)), np.float32) for a in self.albums]
             for side, name, devices in zip(sides, names, rows["devices"]):
-                heard[side][self.albums[side][name], devices.values.to_numpy()] = 1
+                heard[side][self.albums[side][name], np.searchsorted(numbers, devices.values.to_numpy())] = 1
             self.shared += np.rint(heard[0] @ heard[1].T).astype(np.int64)
 
     def best(self, top: int, least: int) -> Iterator[pa.RecordBatch]:
@@ -68,12 +71,11 @@ class _Block:
             similar = np.where(shared >= least, shared / np.maximum(either, 1), -1.0)
             if self.key[0] == self.key[1]:
                 np.fill_diagonal(similar, -1.0)
-            # Columns are sorted by name, so a stable sort settles ties.
-            at = np.argsort(-similar, 1, "stable")[:, :top]
-            row = np.repeat(np.arange(len(mine)), at.shape[1])
-            at = at.ravel()
-            kept = similar[row, at] >= 0
-            row, at = row[kept], at[kept]
+            # What is better than an album's last place stays; of what equals it, the first by name, as columns are sorted.
+            last = np.maximum(np.partition(similar, -top, 1)[:, -top, None], 0) if top < len(others) else 0
+            better, equal = similar > last, similar == last
+            equal &= np.cumsum(equal, 1, np.int32) <= top - better.sum(1, keepdims=True)
+            row, at = np.nonzero(better | equal)
             columns = [pa.array(mine[row], pa.string()), pa.array(others[at], pa.string()), pa.array(shared[row, at]), pa.array(similar[row, at])]
             yield pa.RecordBatch.from_arrays(columns, names=["album_id", "similar_album_id", "shared_listeners", "similarity"])
 
@@ -117,6 +119,8 @@ def similar_albums(audiences: DataFrame, top: int = 10, least: int = 2, many: in
     albums = audiences.groupBy("album_id").agg(F.count(F.lit(1)).alias("n"))
     parts = max(1, -(-albums.count() // block))
     part = lambda album: F.pmod(F.xxhash64(album), F.lit(parts)).cast("int")
+    # Not null: with each row added to a batch for Python, Spark passes over all nulls since the last list again.
+    nobody = F.array().cast("array<long>")
 
     # An album's listeners are shared out by device; a device's albums are at most the catalogue.
     chosen = audiences.groupBy("device_id").agg(F.array_sort(F.collect_set("album_id")).alias("albums"))
@@ -131,14 +135,16 @@ def similar_albums(audiences: DataFrame, top: int = 10, least: int = 2, many: in
     )
     pairs = pairs.select(
         part("album_id").alias("part_a"), part("other_id").alias("part_b"), F.lit(_PAIRS).alias("device_group"), F.lit(0).alias("side"),
-        "album_id", "other_id", "n", F.lit(None).cast("array<int>").alias("devices"),
+        "album_id", "other_id", "n", nobody.alias("devices"),
     )
 
     # Numbers of devices with many albums, staged since they must not change between tasks.
+    # Groups are filled whatever the partitions, as each costs a row per album and block.
     loyal = written_once(chosen.where(F.size("albums") > many).select(F.monotonically_increasing_id().alias("d"), "albums"), "many-albums")
-    members = loyal.select(F.floor(F.col("d") / _GROUP).alias("device_group"), (F.col("d") % _GROUP).cast("int").alias("d"), F.explode("albums").alias("album_id"))
+    groups = max(1, -(-loyal.count() // _GROUP))
+    members = loyal.select(F.pmod(F.xxhash64("d"), F.lit(groups)).alias("device_group"), "d", F.explode("albums").alias("album_id"))
     members = members.groupBy("device_group", "album_id").agg(F.lit(0).cast("long").alias("n"), F.collect_list("d").alias("devices"))
-    info = albums.select(F.lit(-1).cast("long").alias("device_group"), "album_id", "n", F.lit(None).cast("array<int>").alias("devices"))
+    info = albums.select(F.lit(-1).cast("long").alias("device_group"), "album_id", "n", nobody.alias("devices"))
     own = part("album_id")
     sent = info.unionByName(members).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other"))
     # An album stands on both sides of the block of its own part.

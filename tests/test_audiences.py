@@ -3,9 +3,12 @@
 import collections
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from soundtrail.operators import similarity
 from soundtrail.operators.paths import listening_paths
 from soundtrail.operators.sequences import carry_forward
 from soundtrail.operators.similarity import album_recommendations, similar_albums
@@ -48,6 +51,18 @@ def test_similar_albums_and_recommendations(spark, many, block):
         assert sorted(map(tuple, album_recommendations(audiences, similar).collect())) == sorted(rows)
 
 
+def test_matrices_are_as_wide_as_their_devices(monkeypatch):
+    """Numbers of devices may be far apart; memory and work follow how many there are."""
+    widths, zeros = [], np.zeros
+    monkeypatch.setattr(similarity.np, "zeros", lambda shape, *kind: widths.append(shape[1]) or zeros(shape, *kind))
+    block = similarity._Block((0, 0))
+    rows = lambda n, devices: pa.table({"side": [0, 0, 1, 1], "album_id": ["a", "b"] * 2, "n": n, "devices": pa.array(devices * 2, pa.list_(pa.int64()))})
+    block.add(-1, rows([3, 2] * 2, [[], []]))
+    block.add(0, rows([0] * 4, [[5, 1 << 40, 7], [1 << 40, 5]]))
+    assert block.shared.tolist() == [[3, 2], [2, 2]] and widths == [2, 3, 3]
+    assert [b.to_pylist() for b in block.best(10, 2)][0][0] == {"album_id": "a", "similar_album_id": "b", "shared_listeners": 2, "similarity": 2 / 3}
+
+
 def test_no_audiences(spark):
     assert similar_albums(spark.createDataFrame([], "album_id string, device_id string")).count() == 0
 
