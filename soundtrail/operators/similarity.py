@@ -123,8 +123,10 @@ def similar_albums(audiences: DataFrame, top: int = 10, least: int = 2, many: in
     nobody = F.array().cast("array<long>")
 
     # An album's listeners are shared out by device; a device's albums are at most the catalogue.
-    chosen = audiences.groupBy("device_id").agg(F.array_sort(F.collect_set("album_id")).alias("albums"))
-    few = chosen.where(F.size("albums").between(2, many)).select("albums", F.posexplode("albums").alias("i", "album_id"))
+    chosen = audiences.groupBy("device_id").agg(F.array_sort(F.collect_set("album_id")).alias("albums")).where(F.size("albums") > 1)
+    # Staged, since both kinds of devices are read from it and their numbers must not change between tasks.
+    chosen = written_once(chosen.select(F.monotonically_increasing_id().alias("d"), "albums"), "albums-by-device")
+    few = chosen.where(F.size("albums") <= many).select("albums", F.posexplode("albums").alias("i", "album_id"))
     rest = F.slice("albums", F.col("i") + 2, F.size("albums"))
     pairs = few.select("album_id", F.explode(rest).alias("other_id")).groupBy("album_id", "other_id").agg(F.count(F.lit(1)).alias("n"))
     swapped = part("album_id") > part("other_id")
@@ -138,9 +140,8 @@ def similar_albums(audiences: DataFrame, top: int = 10, least: int = 2, many: in
         "album_id", "other_id", "n", nobody.alias("devices"),
     )
 
-    # Numbers of devices with many albums, staged since they must not change between tasks.
     # Groups are filled whatever the partitions, as each costs a row per album and block.
-    loyal = written_once(chosen.where(F.size("albums") > many).select(F.monotonically_increasing_id().alias("d"), "albums"), "many-albums")
+    loyal = chosen.where(F.size("albums") > many)
     groups = max(1, -(-loyal.count() // _GROUP))
     members = loyal.select(F.pmod(F.xxhash64("d"), F.lit(groups)).alias("device_group"), "d", F.explode("albums").alias("album_id"))
     members = members.groupBy("device_group", "album_id").agg(F.lit(0).cast("long").alias("n"), F.collect_list("d").alias("devices"))

@@ -63,6 +63,23 @@ def test_matrices_are_as_wide_as_their_devices(monkeypatch):
     assert [b.to_pylist() for b in block.best(10, 2)][0][0] == {"album_id": "a", "similar_album_id": "b", "shared_listeners": 2, "similarity": 2 / 3}
 
 
+def test_albums_are_gathered_by_device_once(spark):
+    """Whether a device has few albums or many, and with devices of a single album."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    heard = made_up_audiences()
+    audiences = spark.createDataFrame(heard, "album_id string, device_id string").mapInArrow(counted, "album_id string, device_id string")
+    similar = similar_albums(audiences, many=5)
+    read.value = 0
+    assert sorted(map(tuple, similar.collect())) == most_similar(heard)
+    assert read.value == len(heard)  # for the number of listeners alone
+
+
 def test_no_audiences(spark):
     assert similar_albums(spark.createDataFrame([], "album_id string, device_id string")).count() == 0
 
